@@ -77,10 +77,13 @@ ARCHIVE_NAME_REGEX = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})-([0-9]{1,2})\.json$"
 def archive_hour_index(source_file) -> Column:
     """Hours since the epoch of the UTC hour an archive covers, from its name."""
     name = _col(source_file)
-    day = F.try_to_date(F.regexp_extract(name, ARCHIVE_NAME_REGEX, 1), F.lit("yyyy-MM-dd"))
+    day = F.regexp_extract(name, ARCHIVE_NAME_REGEX, 1)
     hour = F.regexp_extract(name, ARCHIVE_NAME_REGEX, 2).try_cast("int")
+    midnight = F.try_make_timestamp(F.substring(day, 1, 4).cast("int"), F.substring(day, 6, 2).cast("int"),
+                                    F.substring(day, 9, 2).cast("int"), F.lit(0), F.lit(0),
+                                    F.lit(0).cast("decimal(8,6)"), F.lit("UTC"))
     ok = name.rlike(ARCHIVE_NAME_REGEX) & (hour < 24)
-    return F.when(ok, F.unix_date(day).cast("long") * 24 + hour)
+    return F.when(ok, hour_index(midnight) + hour)
 
 
 def archive_hour_start(source_file) -> Column:

@@ -8,7 +8,7 @@ operators; the work itself lives in ``hourglass.operators``,
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourglass.operators import activity, gold, silver
+from hourglass.operators import activity, approx, gold, graph, quality, sequence, silver
 from hourglass.sources.tables import read_raw_events
 
 
@@ -187,3 +187,63 @@ def pr_actions_per_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def org_activity(spark: SparkSession, folder: str) -> DataFrame:
     return activity.org_activity(_kept_raw(spark, folder))
+
+
+# --- feed quality -------------------------------------------------------------
+
+
+def duplicate_event_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_event_report(read_raw_events(spark, folder))
+
+
+def archive_event_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.archive_event_counts(read_raw_events(spark, folder))
+
+
+def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.late_arrival_report(read_raw_events(spark, folder))
+
+
+def null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.null_profile(read_raw_events(spark, folder))
+
+
+def time_format_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.time_format_report(read_raw_events(spark, folder))
+
+
+# --- approximate --------------------------------------------------------------
+
+def approx_distinct_actors_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_actors_per_day(_silver(spark, folder))
+
+
+def approx_commits_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_commits_quantiles(_silver(spark, folder))
+
+
+def approx_arrival_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_arrival_lag_quantiles(quality.arrival_lags(read_raw_events(spark, folder)))
+
+
+def approx_top_repos(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_top_repos(_silver(spark, folder))
+
+
+# --- sequences and graphs -------------------------------------------------------
+
+def actor_sessions(spark: SparkSession, folder: str, gap_seconds: int = 1800) -> DataFrame:
+    out = sequence.sessions(_silver(spark, folder), "actor_id", "event_time", gap_seconds)
+    return out.select("actor_id", "session_start", "session_end", "events")
+
+
+def actor_login_history(spark: SparkSession, folder: str) -> DataFrame:
+    return sequence.value_history(_silver(spark, folder), "actor_id", "actor_login", "event_time", "event_id")
+
+
+def repo_name_history(spark: SparkSession, folder: str) -> DataFrame:
+    return sequence.value_history(_silver(spark, folder), "repo_id", "repo_name", "event_time", "event_id")
+
+
+def actor_repo_components(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.actor_repo_components(_silver(spark, folder))

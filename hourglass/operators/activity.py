@@ -164,7 +164,7 @@ def sample_events_by_type(silver: DataFrame, fraction: float = 0.1, seed: int =
     it does not depend on row order or partitioning after a shuffle: the same
     seed and input always give the same rows.
     """
-    u = (F.xxhash64(F.lit(seed), F.col("event_id")) & F.lit(0x7FFFFFFFFFFFFFFF)) / F.lit(float(2 ** 63))
+    u = F.xxhash64(F.lit(seed), F.col("event_id")).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)) / F.lit(float(2 ** 63))
     p = F.lit(float(fraction))
     if fractions:
         p = F.coalesce(F.create_map(*[x for t, f in fractions.items() for x in (F.lit(t), F.lit(float(f)))])[F.col("event_type")], p)
