@@ -9,7 +9,13 @@ operators; the work itself lives in ``hourglass.operators``,
 from pyspark.sql import DataFrame, SparkSession
 
 from hourglass.operators import activity, approx, gold, graph, quality, sequence, silver
-from hourglass.sources.tables import read_raw_events
+from hourglass.operators import ingest_log
+from hourglass.plans import gold_build as gold_build_plan
+from hourglass.plans import merge, silver_build, storage
+from hourglass.plans.lake import Lake, new_run_root
+from hourglass.sources import lines, listing
+from hourglass.sources.tables import (read_archive_lines, read_fetch_log, read_layer_listing,
+                                      read_raw_events)
 
 
 def _silver(spark: SparkSession, folder: str) -> DataFrame:
@@ -247,3 +253,92 @@ def repo_name_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def actor_repo_components(spark: SparkSession, folder: str) -> DataFrame:
     return graph.actor_repo_components(_silver(spark, folder))
+
+
+# --- raw archive lines ------------------------------------------------------------
+
+def parse_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return lines.parse_raw_lines(read_archive_lines(spark, folder))
+
+
+def sample_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return lines.sample_raw_lines(read_archive_lines(spark, folder))
+
+
+def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    return lines.schema_drift_report(read_archive_lines(spark, folder))
+
+
+def infer_schema(spark: SparkSession, folder: str) -> DataFrame:
+    return lines.infer_schema(read_archive_lines(spark, folder))
+
+
+# --- download log and listings -------------------------------------------------
+
+# The span of hourly archives this lake covers (UTC days, inclusive).
+SPAN_FIRST_DAY = "2025-02-03"
+SPAN_LAST_DAY = "2025-02-17"
+
+
+def ingest_report(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest_log.ingest_report(read_fetch_log(spark, folder))
+
+
+def resume_fetch_plan(spark: SparkSession, folder: str) -> DataFrame:
+    archives = ingest_log.span_archives(spark, SPAN_FIRST_DAY, SPAN_LAST_DAY)
+    return ingest_log.resume_fetch_plan(read_fetch_log(spark, folder), archives)
+
+
+def archive_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    archives = ingest_log.span_archives(spark, SPAN_FIRST_DAY, SPAN_LAST_DAY)
+    return ingest_log.archive_coverage(archives, read_fetch_log(spark, folder), read_layer_listing(spark, folder),
+                                       read_raw_events(spark, folder), read_archive_lines(spark, folder))
+
+
+def list_layer_files(spark: SparkSession, folder: str, prefix: str = "lake/bronze/") -> DataFrame:
+    return listing.list_layer_files(read_layer_listing(spark, folder), prefix)
+
+
+def layer_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return listing.layer_summary(spark, read_layer_listing(spark, folder))
+
+
+# --- stored layers ----------------------------------------------------------------
+
+def silver_build_from_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean landed events into silver, stored partitioned by event_date."""
+    lake = Lake(new_run_root(spark, "silver-from-events"))
+    return silver_build.build_silver_from_events(spark, read_raw_events(spark, folder), lake)
+
+
+def silver_build_from_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse raw archive lines with the fixed schema, quarantine, clean and store silver."""
+    lake = Lake(new_run_root(spark, "silver-from-lines"))
+    return silver_build.build_silver_from_lines(spark, read_archive_lines(spark, folder), lake)
+
+
+def gold_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Store silver, then the nine gold tables built from it; returns row counts."""
+    lake = Lake(new_run_root(spark, "gold"))
+    stored = silver_build.build_silver_from_events(spark, read_raw_events(spark, folder), lake)
+    return gold_build_plan.build_gold(spark, stored, lake)
+
+
+def silver_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver from the landed events, then the archive-line batch upserted into it."""
+    lake = Lake(new_run_root(spark, "merge"))
+    silver_build.build_silver_from_events(spark, read_raw_events(spark, folder), lake)
+    return merge.merge_lines_into_silver(spark, read_archive_lines(spark, folder), lake)
+
+
+def export_silver_json(spark: SparkSession, folder: str, single_file: bool = True) -> DataFrame:
+    """Silver exported as JSON lines into a fresh folder, then read back."""
+    out = new_run_root(spark, "silver-json")
+    storage.export_json(_silver(spark, folder), out, single_file)
+    return storage.read_json_lines(spark, out)
+
+
+def parquet_round_trip(spark: SparkSession, folder: str, options: dict | None = None) -> DataFrame:
+    """Silver written to a Parquet folder (replacing it) and read back."""
+    out = new_run_root(spark, "silver-parquet")
+    return storage.parquet_round_trip(spark, _silver(spark, folder), out, options or {"compression": "zstd"})

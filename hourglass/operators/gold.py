@@ -62,10 +62,12 @@ def avg_commits_per_push(silver: DataFrame) -> DataFrame:
     """Mean listed commits per push; a NULL list is left out, never counted as -1.
 
     ``array_size`` is NULL for a NULL list under every ANSI setting, unlike
-    ``size``.  Always exactly one row (NULL when there are no pushes).
+    ``size``.  Always exactly one row (NULL when there are no pushes).  A
+    precomputed ``num_commits`` column is used when present.
     """
+    sizes = F.col("num_commits") if "num_commits" in silver.columns else F.array_size("commits")
     return (silver.where(F.col("event_type") == "PushEvent")
-                  .agg(F.avg(F.array_size("commits")).cast("double").alias("avg_commits")))
+                  .agg(F.avg(sizes).cast("double").alias("avg_commits")))
 
 
 def events_by_visibility(silver: DataFrame) -> DataFrame:
