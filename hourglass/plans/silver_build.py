@@ -10,7 +10,7 @@ for every day.
 from pyspark.sql import DataFrame, SparkSession
 
 from hourglass.functions.times import utc_date
-from hourglass.operators.silver import clean_events, quarantine_bad_events
+from hourglass.operators.silver import EVENT_TIME_SQL, SILVER_CTE_SQL, clean_events, quarantine_bad_events
 from hourglass.plans.lake import Lake
 from hourglass.schemas import SILVER_BY_DATE
 from hourglass.sources.lines import bad_lines, parse_events
@@ -53,3 +53,37 @@ def build_silver_from_lines(spark: SparkSession, lines: DataFrame, lake: Lake) -
     quarantine_bad_events(parse_events(lines)).write.mode("overwrite").parquet(lake.quarantine_events)
     write_silver(silver_from_lines(lines), lake.silver)
     return read_silver(spark, lake.silver)
+
+
+# Reference SQL (DuckDB).  Silver with its UTC date, from landed events.
+
+SILVER_BUILD_FROM_EVENTS_SQL = SILVER_CTE_SQL + "SELECT *, CAST(event_time AS DATE) AS event_date FROM silver"
+
+# Silver from raw lines: a field of the wrong JSON type is NULL, as in the
+# Spark parser; ties after the time go to the smallest (source_file, line_no).
+SILVER_BUILD_FROM_LINES_SQL = """
+WITH t AS (SELECT source_file, line_no, regexp_replace(line, '^\\s+|\\s+$', '', 'g') AS s
+           FROM archive_lines WHERE regexp_matches(line, '\\S')),
+v AS (SELECT * FROM t WHERE CASE WHEN json_valid(s) THEN json_type(s) = 'OBJECT' ELSE false END),
+f AS (
+  SELECT source_file, line_no,
+         CASE WHEN json_type(s, '$.id') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE') THEN s ->> '$.id' END AS event_id,
+         CASE WHEN json_type(s, '$.type') = 'VARCHAR' THEN s ->> '$.type' END AS event_type,
+         CASE WHEN json_type(s, '$.actor.id') IN ('BIGINT', 'UBIGINT') THEN CAST(s ->> '$.actor.id' AS BIGINT) END AS actor_id,
+         lower(CASE WHEN json_type(s, '$.actor.login') = 'VARCHAR' THEN s ->> '$.actor.login' END) AS actor_login,
+         CASE WHEN json_type(s, '$.actor.display_login') = 'VARCHAR' THEN s ->> '$.actor.display_login' END AS actor_display_login,
+         CASE WHEN json_type(s, '$.repo.id') IN ('BIGINT', 'UBIGINT') THEN CAST(s ->> '$.repo.id' AS BIGINT) END AS repo_id,
+         lower(CASE WHEN json_type(s, '$.repo.name') = 'VARCHAR' THEN s ->> '$.repo.name' END) AS repo_name,
+         CASE WHEN json_type(s, '$.created_at') = 'VARCHAR' THEN s ->> '$.created_at' END AS created_at,
+         CASE WHEN json_type(s, '$.public') = 'BOOLEAN' THEN CAST(s ->> '$.public' AS BOOLEAN) END AS is_public,
+         CASE WHEN json_type(s, '$.payload.push_id') IN ('BIGINT', 'UBIGINT') THEN CAST(s ->> '$.payload.push_id' AS BIGINT) END AS push_id,
+         CASE WHEN json_type(s, '$.payload.commits') = 'ARRAY' THEN json_transform(s -> '$.payload.commits',
+              '[{"sha": "VARCHAR", "author": {"name": "VARCHAR", "email": "VARCHAR"}, "message": "VARCHAR", "distinct": "BOOLEAN"}]') END AS commits
+  FROM v),
+timed AS (SELECT * EXCLUDE (created_at), """ + EVENT_TIME_SQL + """ AS event_time FROM f)
+SELECT event_id, event_type, actor_id, actor_login, actor_display_login, repo_id, repo_name, event_time,
+       is_public, push_id, commits, CAST(event_time AS DATE) AS event_date
+FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY event_time, source_file, line_no) AS rn
+      FROM timed WHERE event_time IS NOT NULL)
+WHERE rn = 1
+"""

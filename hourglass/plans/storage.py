@@ -36,8 +36,9 @@ def export_json(df: DataFrame, path: str, single_file: bool = False) -> None:
     inputs never picks the export up.
     """
     for f in df.inputFiles():
-        if is_inside(f, path):
-            raise ValueError(f"export folder {path} holds an input file {f}")
+        folder = f.rsplit("/", 1)[0]
+        if is_inside(f, path) or is_inside(path, folder):
+            raise ValueError(f"export folder {path} overlaps the input {f}")
     out = df.repartition(1) if single_file else df
     out.write.mode("overwrite").options(**JSON_TIME_OPTIONS).json(path)
 
