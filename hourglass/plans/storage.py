@@ -1,9 +1,11 @@
 """Writers and readers with storage options: Parquet and JSON lines."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hourglass.plans.lake import is_inside
 from hourglass.schemas import SILVER
+from hourglass.sources.listing import list_files
 
 # Times are written as UTC ISO-8601 text with offset, to the microsecond.
 JSON_TIME_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -50,6 +52,17 @@ def read_json_lines(spark: SparkSession, path: str, schema=SILVER) -> DataFrame:
 def read_json_documents(spark: SparkSession, paths: list[str], schema, multi_line: bool = True) -> DataFrame:
     """Read files that each hold one JSON document (a top-level array gives one
     row per element), tagging rows with their file name."""
-    from pyspark.sql import functions as F
     return (spark.read.schema(schema).option("multiLine", multi_line).json(paths)
                  .withColumn("file_name", F.col("_metadata.file_name")))
+
+
+def documents_per_file(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """Elements read from each whole-document JSON file in ``folder``.
+
+    Files are listed first, so a file holding an empty array still reports 0.
+    """
+    files = list_files(spark, folder).select(F.substring_index("path", "/", -1).alias("file_name"))
+    counts = (read_json_documents(spark, folder, schema).groupBy("file_name")
+              .agg(F.count(F.lit(1)).alias("events")))
+    return (files.join(counts, "file_name", "left")
+                 .select("file_name", F.coalesce("events", F.lit(0)).cast("long").alias("events")))
