@@ -18,6 +18,8 @@ from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourglass.plans.lake import arrow_filesystem
+
 
 FETCH_STATUS = "url string, file_name string, ok boolean, lines bigint, bytes_fetched bigint, error string, path string"
 
@@ -100,7 +102,7 @@ def fetch_archives(spark: SparkSession, urls: DataFrame, staging: str, paralleli
     n = parallelism or spark.sparkContext.defaultParallelism
 
     def run(batches):
-        filesystem, root = pafs.FileSystem.from_uri(staging)
+        filesystem, root = arrow_filesystem(staging)
         filesystem.create_dir(root, recursive=True)
         for pdf in batches:
             rows = [_fetch_one(u, staging, filesystem, root) for u in pdf["url"]]

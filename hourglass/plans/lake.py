@@ -78,3 +78,13 @@ def is_inside(path: str, folder: str) -> bool:
         return os.path.normpath(p.replace("///", "/")) if "://" not in p else p.rstrip("/")
     a, b = norm(path), norm(folder)
     return a == b or a.startswith(b.rstrip("/") + "/")
+
+
+def arrow_filesystem(uri: str):
+    """A pyarrow filesystem and path for a Hadoop-style URI or a plain path."""
+    from pyarrow import fs as pafs
+    if uri.startswith("file:") and not uri.startswith("file://"):
+        uri = "file://" + uri[len("file:"):]
+    elif "://" not in uri:
+        uri = "file://" + os.path.abspath(uri)
+    return pafs.FileSystem.from_uri(uri)
