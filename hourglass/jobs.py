@@ -8,7 +8,7 @@ operators; the work itself lives in ``hourglass.operators``,
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourglass.operators import activity, approx, gold, graph, quality, sequence, silver
+from hourglass.operators import activity, approx, forecast, gold, graph, quality, sequence, silver
 from hourglass.operators import ingest_log
 from hourglass.plans import gold_build as gold_build_plan
 from hourglass.plans import merge, silver_build, storage
@@ -342,3 +342,10 @@ def parquet_round_trip(spark: SparkSession, folder: str, options: dict | None =
     """Silver written to a Parquet folder (replacing it) and read back."""
     out = new_run_root(spark, "silver-parquet")
     return storage.parquet_round_trip(spark, _silver(spark, folder), out, options or {"compression": "zstd"})
+
+
+# --- forecasting ------------------------------------------------------------------
+
+def hourly_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly history with expected counts and anomaly flags, plus the next day forecast."""
+    return forecast.hourly_volume_forecast(_silver(spark, folder))
