@@ -12,7 +12,7 @@ from hourglass.operators import activity, approx, forecast, gold, graph, quality
 from hourglass.operators import ingest_log
 from hourglass.plans import gold_build as gold_build_plan
 from hourglass.plans import merge, silver_build, storage
-from hourglass.plans.lake import Lake, new_run_root
+from hourglass.plans.lake import Lake, materialize, new_run_root
 from hourglass.sources import lines, listing
 from hourglass.sources.tables import (read_archive_lines, read_fetch_log, read_layer_listing,
                                       read_raw_events)
@@ -117,7 +117,11 @@ def top_repos(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
 
 
 def fact_enriched(spark: SparkSession, folder: str) -> DataFrame:
-    s = _silver(spark, folder)
+    """The fact table and both dimensions come from one materialised silver
+    projection, so the raw events are cleaned once, not three times."""
+    s = materialize(_silver(spark, folder).select(
+        "event_id", "event_time", "event_type", "actor_id", "actor_login", "actor_display_login",
+        "repo_id", "repo_name", "push_id"))
     return gold.fact_enriched(gold.fact_events(s), gold.dim_actor(s), gold.dim_repo(s))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourglass.functions.times import utc_date
+from hourglass.plans.lake import materialize
 
 
 def approx_distinct_actors_per_day(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -45,10 +46,10 @@ def approx_top_repos(silver: DataFrame, share: float = 0.01) -> DataFrame:
     """Repository names holding at least ``share`` of all rows, with counts.
 
     Counts come from a hash aggregation that combines on every task before
-    the shuffle, so a hot name costs one row per task.  The total is a scalar
-    subquery, planned as a separate small job; nothing is collected.
+    the shuffle, so a hot name costs one row per task.  The counts are stored
+    once and the total (a scalar subquery over them) is their sum, so silver
+    is computed a single time; nothing is collected.
     """
-    total = silver.select(F.count(F.lit(1))).scalar()
-    counts = (silver.where(F.col("repo_name").isNotNull())
-                    .groupBy("repo_name").agg(F.count(F.lit(1)).alias("events_estimate")))
-    return counts.where(F.col("events_estimate") >= F.lit(share) * total)
+    counts = materialize(silver.groupBy("repo_name").agg(F.count(F.lit(1)).alias("events_estimate")))
+    total = counts.select(F.sum("events_estimate")).scalar()
+    return counts.where(F.col("repo_name").isNotNull() & (F.col("events_estimate") >= F.lit(share) * total))

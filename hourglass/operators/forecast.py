@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourglass.functions.times import MICROS_PER_HOUR, hour_index, iso_weekday, utc_hour_of_day
+from hourglass.plans.lake import materialize
 
 FORECAST_COLUMNS = ["hour_start", "kind", "events", "expected", "lower", "upper", "is_anomaly"]
 
@@ -81,5 +82,6 @@ def forecast_next_day(series: DataFrame, horizon_hours: int = 24, z: float = 3.0
 
 
 def hourly_volume_forecast(silver: DataFrame, horizon_hours: int = 24, z: float = 3.0) -> DataFrame:
-    return forecast_next_day(hourly_series(silver), horizon_hours, z)
+    """Silver is aggregated once into the hour series, which the fit reads several times."""
+    return forecast_next_day(materialize(hourly_series(silver)), horizon_hours, z)
 

@@ -5,6 +5,8 @@ single task; one busy account can own a large share of the feed.  Instead rows
 are ordered inside (key, time bucket) partitions, and only a small summary with
 one row per (key, bucket) is ordered per key to carry values across bucket
 edges.  The largest unit any task sorts is one key's rows in one bucket.
+The narrow rows, and the flagged rows each summary is built from, are
+materialised once so the summaries and the row passes do not recompute them.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hourglass.functions.times import MICROS_PER_HOUR
 from hourglass.operators.silver import SILVER_CTE_SQL
+from hourglass.plans.lake import materialize
 
 
 def _bucket(ts: str, bucket_micros: int) -> Column:
@@ -26,8 +29,8 @@ def sessions(df: DataFrame, key: str, ts: str, gap_seconds: int = 1800,
     Equal times never split a session.
     """
     gap = gap_seconds * 1_000_000
-    rows = df.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).select(
-        key, ts, _bucket(ts, bucket_micros).alias("_b"))
+    rows = materialize(df.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).select(
+        key, ts, _bucket(ts, bucket_micros).alias("_b")))
 
     # Latest time of the nearest earlier bucket of the same key.
     last_per_bucket = rows.groupBy(key, "_b").agg(F.max(ts).alias("_last"))
@@ -36,7 +39,7 @@ def sessions(df: DataFrame, key: str, ts: str, gap_seconds: int = 1800,
 
     w = Window.partitionBy(key, "_b").orderBy(ts)
     prev = F.coalesce(F.lag(ts).over(w), F.col("_carry"))
-    flagged = (rows.join(carry, [key, "_b"])
+    flagged = materialize(rows.join(carry, [key, "_b"])
                    .withColumn("_start", prev.isNull() | ((F.unix_micros(F.col(ts)) - F.unix_micros(prev)) > gap)))
 
     # Start time of the session each row belongs to: latest start at or before it,
@@ -60,8 +63,8 @@ def value_history(df: DataFrame, key: str, value: str, ts: str, tie: str,
     later starts a new run.  Returns key, value, valid_from, valid_to (the next
     run's start, NULL for the last) and is_current.
     """
-    rows = df.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).select(
-        key, value, ts, tie, _bucket(ts, bucket_micros).alias("_b"))
+    rows = materialize(df.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).select(
+        key, value, ts, tie, _bucket(ts, bucket_micros).alias("_b")))
 
     # Value of the last row of the nearest earlier bucket (wrapped so that a
     # NULL value is told apart from "no earlier row").
@@ -72,7 +75,7 @@ def value_history(df: DataFrame, key: str, value: str, ts: str, tie: str,
 
     w = Window.partitionBy(key, "_b").orderBy(ts, tie)
     prev = F.coalesce(F.lag(F.struct(F.col(value).alias("v"))).over(w), F.col("_carry"))
-    changes = (rows.join(carry, [key, "_b"])
+    changes = materialize(rows.join(carry, [key, "_b"])
                    .withColumn("_prev", prev)
                    .where(F.col("_prev").isNull() | ~F.col("_prev.v").eqNullSafe(F.col(value)))
                    .select(key, value, F.col(ts).alias("valid_from"), tie, "_b"))

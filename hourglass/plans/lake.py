@@ -88,3 +88,15 @@ def arrow_filesystem(uri: str):
     elif "://" not in uri:
         uri = "file://" + os.path.abspath(uri)
     return pafs.FileSystem.from_uri(uri)
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used where a plan reads the same intermediate result several times (a
+    per-key summary joined back to its rows, say): without it each branch
+    would rescan the input and repeat its shuffles.  Reliable checkpoints
+    survive lost executors; local ones would not.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
