@@ -159,6 +159,14 @@ def watch_growth_per_repo(spark: SparkSession, folder: str) -> DataFrame:
     return activity.watch_growth_per_repo(_silver(spark, folder))
 
 
+def fork_growth_per_repo(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.fork_growth_per_repo(_silver(spark, folder))
+
+
+def actor_active_days(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.actor_active_days(_silver(spark, folder))
+
+
 def login_collisions(spark: SparkSession, folder: str) -> DataFrame:
     return activity.login_collisions(_silver(spark, folder))
 

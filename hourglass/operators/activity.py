@@ -68,17 +68,45 @@ def actor_repo_edges(silver: DataFrame) -> DataFrame:
                        F.max("event_time").alias("last_event")))
 
 
-def watch_growth_per_repo(silver: DataFrame) -> DataFrame:
-    """Daily stars per repository and the running total.
+def daily_growth_per_repo(silver: DataFrame, event_type: str, count: str, total: str) -> DataFrame:
+    """Daily events of one type per repository and the running total.
 
     The running sum is a window over the already aggregated (repo, day) rows,
     so each repository's window holds at most one row per day.
     """
-    daily = (silver.where((F.col("event_type") == "WatchEvent") & F.col("repo_id").isNotNull())
+    daily = (silver.where((F.col("event_type") == event_type) & F.col("repo_id").isNotNull())
                    .groupBy("repo_id", utc_date("event_time").alias("event_date"))
-                   .agg(_rows().alias("stars")))
+                   .agg(_rows().alias(count)))
     w = Window.partitionBy("repo_id").orderBy("event_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return daily.withColumn("total_stars", F.sum("stars").over(w).cast("long"))
+    return daily.withColumn(total, F.sum(count).over(w).cast("long"))
+
+
+def watch_growth_per_repo(silver: DataFrame) -> DataFrame:
+    """Daily stars per repository and the running total."""
+    return daily_growth_per_repo(silver, "WatchEvent", "stars", "total_stars")
+
+
+def fork_growth_per_repo(silver: DataFrame) -> DataFrame:
+    """Daily forks per repository and the running total, to set reuse beside attention."""
+    return daily_growth_per_repo(silver, "ForkEvent", "forks", "total_forks")
+
+
+def actor_active_days(silver: DataFrame) -> DataFrame:
+    """Per actor: distinct active UTC days, first and last day, longest streak.
+
+    A streak is a run of consecutive calendar days with activity.  The window
+    runs over one row per (actor, day), so even the busiest account holds at
+    most one row per day of the span.
+    """
+    days = (silver.where(F.col("actor_id").isNotNull())
+                  .select("actor_id", utc_date("event_time").alias("d")).distinct())
+    w = Window.partitionBy("actor_id").orderBy("d")
+    islands = days.withColumn("_island", F.date_sub("d", F.row_number().over(w)))
+    runs = islands.groupBy("actor_id", "_island").agg(F.count(F.lit(1)).alias("_len"),
+                                                       F.min("d").alias("_from"), F.max("d").alias("_to"))
+    return runs.groupBy("actor_id").agg(
+        F.sum("_len").cast("long").alias("active_days"), F.min("_from").alias("first_day"),
+        F.max("_to").alias("last_day"), F.max("_len").cast("long").alias("longest_streak"))
 
 
 def login_collisions(silver: DataFrame) -> DataFrame:
@@ -281,3 +309,19 @@ SELECT org.id AS org_id, lower(arg_max(org.login, (event_time, id))) AS org_logi
        count(DISTINCT id) AS events, count(DISTINCT repo.id) AS repos, count(DISTINCT actor.id) AS actors
 FROM kept_raw WHERE org.id IS NOT NULL GROUP BY 1
 """
+
+FORK_GROWTH_PER_REPO_SQL = SILVER_CTE_SQL + """
+SELECT repo_id, event_date, forks,
+       CAST(sum(forks) OVER (PARTITION BY repo_id ORDER BY event_date) AS BIGINT) AS total_forks
+FROM (SELECT repo_id, CAST(event_time AS DATE) AS event_date, count(*) AS forks
+      FROM silver WHERE event_type = 'ForkEvent' AND repo_id IS NOT NULL GROUP BY 1, 2)
+"""
+
+ACTOR_ACTIVE_DAYS_SQL = SILVER_CTE_SQL + """,
+d AS (SELECT DISTINCT actor_id, CAST(event_time AS DATE) AS d FROM silver WHERE actor_id IS NOT NULL),
+i AS (SELECT actor_id, d, d - CAST(row_number() OVER (PARTITION BY actor_id ORDER BY d) AS INTEGER) AS island FROM d),
+r AS (SELECT actor_id, island, count(*) AS len, min(d) AS f, max(d) AS t FROM i GROUP BY 1, 2)
+SELECT actor_id, CAST(sum(len) AS BIGINT) AS active_days, min(f) AS first_day, max(t) AS last_day,
+       max(len) AS longest_streak
+FROM r GROUP BY 1
+"""
