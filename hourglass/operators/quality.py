@@ -10,21 +10,28 @@ from hourglass.operators.silver import EVENT_TIME_SQL, FLATTEN_EVENTS_SQL, flatt
 _CONTENT = ["type", "actor", "repo", "payload", "public", "created_at", "org"]
 
 
+def content_digest() -> F.Column:
+    """SHA-256 of a raw row's content (every field but id and the archive).
+
+    All rows share one schema, so equal JSON text means equal values, nested
+    ones included; the digest stands in for the row when copies are compared.
+    """
+    return F.sha2(F.to_json(F.struct(*_CONTENT)), 256)
+
+
 def duplicate_event_report(raw: DataFrame) -> DataFrame:
     """Ids delivered more than once: copies, distinct versions and archives.
 
-    Copies and archives come from a narrow aggregation on (id, source_file).
-    Only rows of repeated ids are then compared in full, through a semi join,
-    so the wide shuffle carries the repeated few per cent, not the whole feed.
+    Each row is reduced to (id, content digest, archive) before anything
+    moves, so the only shuffle carries about 100 bytes per row instead of the
+    whole event with its commit list.
     """
-    ided = raw.where(F.col("id").isNotNull())
-    repeated = (ided.groupBy("id")
-                    .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("source_file").alias("archives"))
-                    .where(F.col("copies") > 1))
-    versions = (ided.join(repeated.select("id"), "id", "left_semi")
-                    .groupBy("id").agg(F.count_distinct(F.struct(*_CONTENT)).alias("versions")))
-    return (repeated.join(versions, "id")
-                    .select(F.col("id").alias("event_id"), "copies", "versions", "archives"))
+    narrow = raw.where(F.col("id").isNotNull()).select("id", content_digest().alias("_v"), "source_file")
+    return (narrow.groupBy("id")
+                  .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("_v").alias("versions"),
+                       F.count_distinct("source_file").alias("archives"))
+                  .where(F.col("copies") > 1)
+                  .select(F.col("id").alias("event_id"), "copies", "versions", "archives"))
 
 
 def archive_event_counts(raw: DataFrame) -> DataFrame:
