@@ -63,7 +63,7 @@ def quarantine_bad_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """The first ``n`` silver rows by event id (code-point order, NULL first)."""
-    return _silver(spark, folder).orderBy(gold.F.col("event_id").asc_nulls_first()).limit(n)
+    return silver.preview_rows(_silver(spark, folder), n)
 
 
 def sample_events_by_type(spark: SparkSession, folder: str, fraction: float = 0.1, seed: int = 17) -> DataFrame:

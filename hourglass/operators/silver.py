@@ -113,6 +113,14 @@ def clean_events(raw: DataFrame, tie_breakers: tuple[str, ...] = ("source_file",
                 .select(*FLAT_COLUMNS))
 
 
+def preview_rows(silver: DataFrame, n: int = 5) -> DataFrame:
+    """The first ``n`` rows by event id (code-point order, NULL first), all columns.
+
+    A top-n: each task keeps its own first n rows before the final merge.
+    """
+    return silver.orderBy(F.col("event_id").asc_nulls_first()).limit(n)
+
+
 def quarantine_bad_events(raw: DataFrame) -> DataFrame:
     """Raw rows silver drops for a missing or malformed time, for audit."""
     return (raw.where(parse_event_time(F.col("created_at")).isNull())

@@ -49,11 +49,26 @@ def read_json_lines(spark: SparkSession, path: str, schema=SILVER) -> DataFrame:
     return spark.read.schema(schema).options(**JSON_TIME_OPTIONS).json(path)
 
 
+def read_json(spark: SparkSession, paths, schema, multi_line: bool = False) -> DataFrame:
+    """Read JSON files (a glob, a folder or a list of paths) with a fixed schema.
+
+    JSON lines by default: one record per line, so files split across tasks.
+    ``multi_line=True`` reads each file as one document (a top-level array gives
+    one row per element); such files cannot be split.  Unparseable lines become
+    rows of NULLs (permissive mode), which the time filter of cleaning removes.
+    """
+    return spark.read.schema(schema).option("multiLine", multi_line).option("mode", "PERMISSIVE").json(paths)
+
+
+def table_from_rows(spark: SparkSession, rows: list[tuple], schema) -> DataFrame:
+    """A small table from literal rows, such as a storage check's sample."""
+    return spark.createDataFrame(rows, schema)
+
+
 def read_json_documents(spark: SparkSession, paths: list[str], schema, multi_line: bool = True) -> DataFrame:
     """Read files that each hold one JSON document (a top-level array gives one
     row per element), tagging rows with their file name."""
-    return (spark.read.schema(schema).option("multiLine", multi_line).json(paths)
-                 .withColumn("file_name", F.col("_metadata.file_name")))
+    return read_json(spark, paths, schema, multi_line).withColumn("file_name", F.col("_metadata.file_name"))
 
 
 def documents_per_file(spark: SparkSession, folder: str, schema) -> DataFrame:
