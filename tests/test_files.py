@@ -40,6 +40,7 @@ def test_listing_skips_markers_hidden_and_empty_files(spark, tmp_path):
 
 
 def test_json_lines_by_default_and_documents_on_request(spark, tmp_path):
+    # events made up for the test
     events = [{"id": str(i), "type": "WatchEvent", "created_at": "2025-01-01T00:00:00Z"} for i in range(5)]
     lines = tmp_path / "lines.json"
     lines.write_text("\n".join(json.dumps(e) for e in events) + "\n")
@@ -65,6 +66,7 @@ def test_gzip_lines_keep_empty_lines_and_strip_carriage_returns(spark, tmp_path)
 
 
 def test_fetch_rejects_truncated_and_missing_archives(spark, tmp_path):
+    # made-up archives: one whole, one deliberately cut in half, one missing
     good = tmp_path / "2025-01-01-0.json.gz"
     with gzip.open(good, "wb") as f:
         f.write(b"x\n" * 1000)
