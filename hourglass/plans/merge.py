@@ -18,7 +18,9 @@ from hourglass.sources.lines import bad_lines
 def merge_lines_into_silver(spark: SparkSession, lines: DataFrame, lake: Lake) -> DataFrame:
     """Merge the batch's valid events into ``lake.silver``; return the merged table."""
     checkpoint_dir(spark)
-    bad_lines(lines).write.mode("append").parquet(lake.quarantine_lines)
+    # keyed by archive: landing the same batch again replaces its own rows
+    (bad_lines(lines).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("source_file").parquet(lake.quarantine_lines))
     stored = read_silver(spark, lake.silver)
     batch = silver_from_lines(lines)
 

@@ -49,7 +49,7 @@ def build_silver_from_events(spark: SparkSession, raw: DataFrame, lake: Lake) ->
 
 def build_silver_from_lines(spark: SparkSession, lines: DataFrame, lake: Lake) -> DataFrame:
     """Quarantine bad lines and timeless events, store silver, return it read back."""
-    bad_lines(lines).write.mode("overwrite").parquet(lake.quarantine_lines)
+    bad_lines(lines).write.mode("overwrite").partitionBy("source_file").parquet(lake.quarantine_lines)
     quarantine_bad_events(parse_events(lines)).write.mode("overwrite").parquet(lake.quarantine_events)
     write_silver(silver_from_lines(lines), lake.silver)
     return read_silver(spark, lake.silver)

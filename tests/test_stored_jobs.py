@@ -59,9 +59,11 @@ def test_merge_equals_cleaning_the_union_and_is_idempotent(spark, duck):
         FROM (SELECT * FROM a UNION ALL SELECT * FROM b)) WHERE rn = 1"""
     assert_same_rows(merged, duck, want_sql)
     files_before = sorted(glob.glob(lake.silver.replace("file:", "") + "/*/*.parquet"))
+    quarantined = spark.read.parquet(lake.quarantine_lines).count()
     again = merge.merge_lines_into_silver(spark, lines, lake)
     assert again.count() == merged.count()
     assert sorted(glob.glob(lake.silver.replace("file:", "") + "/*/*.parquet")) == files_before
+    assert spark.read.parquet(lake.quarantine_lines).count() == quarantined
 
 
 def test_json_export_round_trip_single_file(spark):
