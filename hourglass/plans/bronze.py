@@ -115,9 +115,11 @@ def land_bronze(lines: DataFrame, bronze: str) -> None:
     """Store archive lines in bronze as text, one folder per archive.
 
     Dynamic partition overwrite replaces the folders of the archives being
-    landed and leaves every other archive untouched.
+    landed and leaves every other archive untouched.  Range partitioning on
+    (archive, line) spreads a large archive over several tasks; each writes
+    its slice in line order, and part-file names follow the slices' order.
     """
-    (lines.repartition("source_file").sortWithinPartitions("source_file", "line_no")
+    (lines.repartitionByRange("source_file", "line_no").sortWithinPartitions("source_file", "line_no")
           .select("line", "source_file")
           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
           .partitionBy("source_file").text(bronze))

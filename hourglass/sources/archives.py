@@ -2,8 +2,8 @@
 
 Gzip files cannot be split, so Spark reads each archive in one task; plain
 text (as landed in bronze) is split into blocks.  Line positions come from
-the block offset and the row order inside a block, so numbering stays right
-either way.
+per-split line counts and the row order inside a split, so numbering stays
+right either way without moving the lines.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,17 +11,29 @@ from pyspark.sql import functions as F
 
 
 def number_lines(text: DataFrame, name: F.Column) -> DataFrame:
-    """Tag each line of a text scan with its file and 1-based position.
-
-    ``text`` must come straight from ``spark.read.text`` (the row id is taken
-    in the scan task, where rows are still in file order).  The window is per
-    file, so the largest unit one task orders is one archive.
+    """Tag each line of a text scan with its archive and 1-based position.
+
+    ``text`` must come straight from ``spark.read.text``.  Within a read split
+    the row id from ``monotonically_increasing_id`` rises by one per line, so
+    a line's position is the number of lines in earlier splits of the same
+    file plus its offset in its own split.  Only a summary with one row per
+    (file, split) is ordered and summed; the lines themselves are never
+    shuffled or sorted, so an archive holding a large share of all lines costs
+    no more than any other.  Files of one archive (bronze part files) are
+    taken in name order.
     """
-    tagged = text.select(name.alias("source_file"), F.col("_metadata.file_block_start").alias("_block"),
+    tagged = text.select(name.alias("source_file"), F.col("_metadata.file_path").alias("_file"),
+                         F.col("_metadata.file_block_start").alias("_block"),
                          F.monotonically_increasing_id().alias("_pos"),
                          F.regexp_replace("value", "\r$", "").alias("line"))
-    w = Window.partitionBy("source_file").orderBy("_block", "_pos")
-    return tagged.select("source_file", F.row_number().over(w).cast("long").alias("line_no"), "line")
+    splits = tagged.groupBy("source_file", "_file", "_block").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+    earlier = Window.partitionBy("source_file").orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("source_file", "_file", "_block", "_first",
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    return (tagged.join(offsets, ["source_file", "_file", "_block"])
+                  .select("source_file", (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("long").alias("line_no"),
+                          "line"))
 
 
 def read_gzip_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:

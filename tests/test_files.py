@@ -80,3 +80,19 @@ def test_fetch_rejects_truncated_and_missing_archives(spark, tmp_path):
     again = {r.file_name: (r.ok, r.lines) for r in bronze.fetch_archives(spark, urls, staging).collect()}
     assert again == status
     assert sorted(os.listdir(staging)) == [".2025-01-01-0.json.done", "2025-01-01-0.json.gz"]
+
+
+def test_line_numbers_survive_split_text_files(spark, tmp_path):
+    from hourglass.sources.archives import read_bronze_lines
+    folder = tmp_path / "bronze" / "source_file=2025-01-01-0.json"
+    folder.mkdir(parents=True)
+    lines = [f"line {i} " + "x" * (i % 37) for i in range(3000)]
+    (folder / "part-00000.txt").write_text("\n".join(lines[:1700]) + "\n")
+    (folder / "part-00001.txt").write_text("\n".join(lines[1700:]) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        got = read_bronze_lines(spark, str(tmp_path / "bronze")).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted((r.line_no, r.line) for r in got) == [(i + 1, t) for i, t in enumerate(lines)]
+    assert {r.source_file for r in got} == {"2025-01-01-0.json"}
