@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hourglass.functions.jsontext import is_blank
 from hourglass.functions.times import archive_hour_index, hour_index, parse_event_time
-from hourglass.operators.silver import EVENT_TIME_SQL, FLATTEN_EVENTS_SQL, flatten_events
+from hourglass.operators.silver import EVENT_TIME_SQL, flatten_events
 
 _CONTENT = ["type", "actor", "repo", "payload", "public", "created_at", "org"]
 

@@ -7,7 +7,6 @@ bucket edges, including buckets with no session start at all.
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
 
 from hourglass.operators.sequence import sessions, value_history
 

@@ -3,7 +3,6 @@
 import glob
 import os
 
-from pyspark.sql import functions as F
 
 from hourglass import jobs
 from hourglass.operators import gold, silver
