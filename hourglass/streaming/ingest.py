@@ -15,7 +15,7 @@ Two queries read the same landed archives, each with its own checkpoint:
   batch rewrites the same folders.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.functions.times import archive_hour_index, utc_date
@@ -44,12 +44,14 @@ def _null_id_side(spark: SparkSession, out: str, order: list[str], quarantine: b
         else:
             events = cleaned_rows(batch, ("source_file",))
         fields = SILVER_BY_DATE.fieldNames()
-        candidates = events.where(F.col("event_id").isNull()).select(*fields, *[c for c in order if c not in fields])
+        cols = fields + [c for c in order if c not in fields]
+        candidates = events.where(F.col("event_id").isNull()).select(*cols)
         prev = latest_done(state, before=batch_id)
         if prev is not None:
             candidates = candidates.unionByName(spark.read.parquet(f"{batch_dir(state, prev)}/row"))
-        best = (candidates.withColumn("_r", F.row_number().over(Window.orderBy(*order)))
-                          .where("_r = 1").drop("_r"))
+        # min_by combines on every task, so NULL-id rows are never gathered in one place
+        best = (candidates.agg(F.min_by(F.struct(*cols), F.struct(*order)).alias("_best"))
+                          .where(F.col("_best").isNotNull()).select("_best.*"))
         best.write.mode("overwrite").parquet(f"{batch_dir(state, batch_id)}/row")
         mark_done(state, batch_id)
     return process
