@@ -4,6 +4,8 @@ Silver is read once: the columns gold needs (not the commit arrays, only their
 sizes) are persisted and all nine tables are computed from that copy.
 """
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,12 +22,16 @@ def build_gold(spark: SparkSession, silver: DataFrame, lake: Lake, k: int = 10)
     narrow = silver.select(*GOLD_COLUMNS, F.array_size("commits").alias("num_commits"))
     narrow = narrow.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        counts = []
         for name, table in gold_tables(narrow, k).items():
             table.write.mode("overwrite").parquet(lake.gold(name))
-            counts.append((name, spark.read.parquet(lake.gold(name)).count()))
     finally:
         narrow.unpersist()
-    order = {n: i for i, n in enumerate(GOLD_TABLES)}
-    counts.sort(key=lambda c: order[c[0]])
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    return stored_row_counts(spark, {name: lake.gold(name) for name in GOLD_TABLES})
+
+
+def stored_row_counts(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
+    """Rows stored in each Parquet table, all counted in one job."""
+    parts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
+                  .select(F.lit(name).alias("table_name"), "row_count")
+             for name, path in tables.items()]
+    return reduce(DataFrame.unionByName, parts)

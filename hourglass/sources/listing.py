@@ -34,7 +34,7 @@ def list_layer_files(listing: DataFrame, prefix: str = "lake/bronze/") -> DataFr
 def layer_summary(spark: SparkSession, listing: DataFrame, root: str = "lake/",
                   layers: tuple[str, ...] = ("bronze", "silver", "gold")) -> DataFrame:
     """File count and total MiB per layer; an empty layer reports zeros."""
-    names = spark.createDataFrame([(name,) for name in layers], "layer string")
+    names = spark.range(1).select(F.explode(F.array(*[F.lit(name) for name in layers])).alias("layer"))
     layer = F.regexp_extract("path", "^" + root.replace(".", r"\.") + "([^/]+)/", 1)
     per = (data_files(listing).select(layer.alias("layer"), "size_bytes")
            .groupBy("layer").agg(F.count(F.lit(1)).alias("file_count"), F.sum("size_bytes").alias("_bytes")))
