@@ -7,11 +7,12 @@ operators; the work itself lives in ``hourglass.operators``,
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hourglass.operators import activity, approx, forecast, gold, graph, quality, sequence, silver
 from hourglass.operators import ingest_log
 from hourglass.plans import gold_build as gold_build_plan
-from hourglass.plans import merge, silver_build, storage
+from hourglass.plans import bronze, merge, silver_build, storage
 from hourglass.plans.lake import Lake, materialize, new_run_root
 from hourglass.sources import lines, listing
 from hourglass.sources.tables import (read_archive_lines, read_fetch_log, read_layer_listing,
@@ -423,3 +424,17 @@ def parquet_round_trip(spark: SparkSession, folder: str, options: dict | None =
 def hourly_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly history with expected counts and anomaly flags, plus the next day forecast."""
     return forecast.hourly_volume_forecast(_silver(spark, folder))
+
+
+# --- archive manifest -------------------------------------------------------------
+
+def archive_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every hourly archive url of the days the landed events cover, with its
+    target name; the host is the one the download log fetched from."""
+    days = (read_raw_events(spark, folder)
+            .select(F.regexp_extract("source_file", r"^([0-9]{4}-[0-9]{2}-[0-9]{2})-", 1).alias("d"))
+            .where(F.col("d") != "").distinct()
+            .select(F.to_date("d").alias("day")))
+    host = read_fetch_log(spark, folder).select(
+        F.min(F.regexp_replace("url", "/[^/]*$", ""))).scalar()
+    return bronze.manifest_for_days(days, host)

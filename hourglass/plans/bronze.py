@@ -26,6 +26,16 @@ FETCH_STATUS = "url string, file_name string, ok boolean, lines bigint, bytes_fe
 _CHUNK = 1 << 20
 
 
+def manifest_for_days(days: DataFrame, base_url, hours=range(24)) -> DataFrame:
+    """Archive ``url`` and target ``file_name`` (the name without .gz) for every
+    chosen hour of each date in ``days`` (a ``day`` date column); the hour is
+    not zero-padded.  ``base_url`` is a string or a column."""
+    base = F.lit(base_url.rstrip("/")) if isinstance(base_url, str) else base_url
+    grid = days.select("day", F.explode(F.array(*[F.lit(h) for h in hours])).alias("hour"))
+    name = F.concat(F.date_format("day", "yyyy-MM-dd"), F.lit("-"), F.col("hour").cast("string"), F.lit(".json"))
+    return grid.select(F.concat(base, F.lit("/"), name, F.lit(".gz")).alias("url"), name.alias("file_name"))
+
+
 def manifest(spark: SparkSession, base_url: str, first_day: str, last_day: str, hours=range(24)) -> DataFrame:
     """Archive urls for chosen days and hours; the hour is not zero-padded."""
     start = dt.date.fromisoformat(first_day)
