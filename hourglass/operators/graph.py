@@ -3,10 +3,15 @@
 Label propagation: every actor starts with its own id as label; each round a
 repository takes the smallest label of its actors and each actor the smallest
 label of its repositories.  Rounds repeat until no label changes, so every
-actor ends with the smallest actor id of its component.  Each round is two
-joins and two aggregations with map-side partial minimums; the labels are
-checkpointed to the cluster's checkpoint folder every round to keep the plan
-short and to survive lost executors.
+actor ends with the smallest actor id of its component.
+
+Labels are always ids of actors in the same component, so each round also
+jumps pointers: an actor takes the label of the actor its label names.  That
+halves distances along chains, so a long path converges in a logarithmic
+number of rounds instead of one per hop.  Each round is three joins and two
+aggregations with map-side partial minimums; the labels are checkpointed to
+the cluster's checkpoint folder every round to keep the plan short and to
+survive lost executors.
 """
 
 from pyspark.sql import DataFrame
@@ -26,10 +31,14 @@ def actor_repo_components(silver: DataFrame, max_rounds: int = 100) -> DataFrame
     for _ in range(max_rounds):
         repo_label = edges.join(labels, "actor_id").groupBy("repo_id").agg(F.min("label").alias("rlabel"))
         offered = edges.join(repo_label, "repo_id").groupBy("actor_id").agg(F.min("rlabel").alias("offer"))
-        updated = (labels.join(offered, "actor_id", "left")
-                         .select("actor_id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                                 (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("_changed"))
-                         .checkpoint())
+        proposed = (labels.join(offered, "actor_id", "left")
+                          .select("actor_id", F.col("label").alias("_old"),
+                                  F.least("label", F.coalesce("offer", "label")).alias("label")))
+        parents = proposed.select(F.col("actor_id").alias("label"), F.col("label").alias("_jump"))
+        updated = (proposed.join(parents, "label", "left")
+                           .select("actor_id", F.least("label", F.coalesce("_jump", "label")).alias("label"), "_old")
+                           .withColumn("_changed", F.col("label") < F.col("_old"))
+                           .drop("_old").checkpoint())
         changed = updated.where("_changed").limit(1).count() > 0
         labels = updated.drop("_changed")
         if not changed:

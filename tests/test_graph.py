@@ -40,3 +40,11 @@ def test_ids_of_actors_and_repos_are_kept_apart(spark):
     silver = spark.createDataFrame(rows, "event_id string, actor_id long, repo_id long")
     got = {r.actor_id: r.component for r in actor_repo_components(silver).collect()}
     assert got == {1: 1, 2: 2, 3: 3, 4: 3}
+
+
+def test_long_chain_converges_to_its_smallest_actor(spark):
+    # a made-up path actor 1 - repo 1 - actor 2 - repo 2 - ... - actor 60
+    rows = [(f"e{i}a", i, i) for i in range(1, 60)] + [(f"e{i}b", i + 1, i) for i in range(1, 60)]
+    silver = spark.createDataFrame(rows, "event_id string, actor_id long, repo_id long")
+    got = {r.actor_id: r.component for r in actor_repo_components(silver, max_rounds=12).collect()}
+    assert got == {a: 1 for a in range(1, 61)}
