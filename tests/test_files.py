@@ -96,3 +96,11 @@ def test_line_numbers_survive_split_text_files(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert sorted((r.line_no, r.line) for r in got) == [(i + 1, t) for i, t in enumerate(lines)]
     assert {r.source_file for r in got} == {"2025-01-01-0.json"}
+
+
+def test_command_line_runs_a_job_and_writes_parquet(spark, tmp_path):
+    from hourglass.__main__ import main
+    from tests.conftest import data_dir
+    out = str(tmp_path / "events_per_type")
+    assert main(["run", "events_per_type", data_dir("sf0.001"), "--out", out]) == 0
+    assert spark.read.parquet(out).count() > 0
