@@ -9,10 +9,9 @@ operators; the work itself lives in ``hourglass.operators``,
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourglass.operators import activity, approx, forecast, gold, graph, quality, sequence, silver
-from hourglass.operators import ingest_log
-from hourglass.plans import gold_build as gold_build_plan
+from hourglass.operators import activity, approx, forecast, gold, graph, ingest_log, quality, sequence, silver
 from hourglass.plans import bronze, merge, silver_build, storage
+from hourglass.plans import gold_build as gold_build_plan
 from hourglass.plans.lake import Lake, materialize, new_run_root
 from hourglass.sources import lines, listing
 from hourglass.sources.tables import (read_archive_lines, read_fetch_log, read_layer_listing,
