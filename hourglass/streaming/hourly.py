@@ -6,8 +6,9 @@ whose own time is below it is late.  Spark's built-in watermark drops late
 rows by window end rather than by the row's time and gives no side output of
 what it dropped, so this job tracks the watermark itself in ``foreachBatch``:
 
-* each micro-batch may hold several archives; archives inside it are put in
-  hour order and each gets the running maximum of the archives before it;
+* each micro-batch may hold several archives; their per-archive maxima (one
+  row per file of the batch) are walked in hour order on the driver, so each
+  archive gets the running maximum of the archives before it;
 * on-time rows update per-hour counts (one row per hour) and per-(hour, repo)
   counts for windows still open; a window whose end is at or below the next
   watermark can no longer change, so its top repos are written out and its
@@ -19,13 +20,13 @@ which makes a replayed batch idempotent.
 """
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.functions.times import MICROS_PER_HOUR, archive_hour_index, parse_event_time, utc_hour_start
 from hourglass.operators.gold import top_k_per_group
 from hourglass.schemas import LANDED_EVENT
-from hourglass.streaming.state import batch_dir, is_dir, latest_done, mark_done
+from hourglass.streaming.state import batch_dir, is_dir, latest_done, mark_done, read_number, write_number
 
 HOUR_COUNTS = "window_start timestamp, events long"
 REPO_COUNTS = "window_start timestamp, repo_name string, events long"
@@ -37,19 +38,11 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def _prev_max(spark: SparkSession, state: str, prev: int | None) -> int | None:
-    """Greatest valid event time seen so far, in epoch microseconds."""
-    if prev is None:
-        return None
-    row = spark.read.parquet(f"{batch_dir(state, prev)}/max").first()
-    return row["max_micros"] if row else None
-
-
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str,
                   delay_hours: int = 6, k: int = 3) -> None:
     state = f"{out}/state"
     prev = latest_done(state, before=batch_id)
-    prev_max = _prev_max(spark, state, prev)
+    prev_max = read_number(f"{batch_dir(state, prev)}/max_micros") if prev is not None else None
     delay = delay_hours * MICROS_PER_HOUR
 
     rows = batch.select(F.col("id").alias("event_id"), "source_file",
@@ -58,14 +51,18 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str
                         archive_hour_index("source_file").alias("archive_hour"))
     valid = rows.where(F.col("event_time").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        per_archive = valid.groupBy("source_file", "archive_hour").agg(F.max("event_time").alias("_amax"))
-        earlier = Window.orderBy("archive_hour", "source_file").rowsBetween(Window.unboundedPreceding, -1)
-        prior = F.max(F.unix_micros("_amax")).over(earlier)
-        if prev_max is not None:
-            prior = F.greatest(prior, F.lit(prev_max))
-        marks = per_archive.select("source_file", F.timestamp_micros(prior - delay).alias("_wm"))
-        # one row per archive of this batch, bounded by the files per trigger
-        tagged = valid.join(F.broadcast(marks), "source_file")
+        # One row per archive of this batch (at most the files per trigger):
+        # small enough to bring to the driver and walk in hour order.
+        per_archive = (valid.groupBy("source_file", "archive_hour")
+                            .agg(F.max(F.unix_micros("event_time")).alias("amax"))
+                            .orderBy("archive_hour", "source_file").collect())
+        running, marks = prev_max, []
+        for r in per_archive:
+            marks.append((r.source_file, None if running is None else running - delay))
+            running = r.amax if running is None else max(running, r.amax)
+        new_max = running
+        wm = spark.createDataFrame(marks, "source_file string, _wm_micros long")
+        tagged = valid.join(F.broadcast(wm), "source_file").withColumn("_wm", F.timestamp_micros("_wm_micros"))
         is_late = F.col("_wm").isNotNull() & (F.col("event_time") < F.col("_wm"))
 
         tagged.where(is_late).select("event_id", "source_file", "event_time") \
@@ -80,16 +77,12 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str
         hours = hours.groupBy("window_start").agg(F.sum("events").cast("long").alias("events"))
         repos = repos.groupBy("window_start", "repo_name").agg(F.sum("events").cast("long").alias("events"))
 
-        batch_max = valid.agg(F.max(F.unix_micros("event_time"))).first()[0]
-        known = [x for x in (prev_max, batch_max) if x is not None]
-        new_max = max(known) if known else None
         here = batch_dir(state, batch_id)
-        spark.createDataFrame([(new_max,)], "max_micros long").write.mode("overwrite").parquet(f"{here}/max")
+        write_number(f"{here}/max_micros", new_max)
         hours.write.mode("overwrite").parquet(f"{here}/hours")
 
         if new_max is not None:
-            next_wm = F.timestamp_micros(F.lit(new_max - delay))
-            closes = F.timestamp_micros(F.unix_micros("window_start") + MICROS_PER_HOUR) <= next_wm
+            closes = (F.unix_micros("window_start") + MICROS_PER_HOUR) <= F.lit(new_max - delay)
         else:
             closes = F.lit(False)
         repos = repos.withColumn("_closed", closes).persist(StorageLevel.MEMORY_AND_DISK)

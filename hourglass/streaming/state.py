@@ -46,3 +46,18 @@ def latest_done(root: str, before: int | None = None) -> int | None:
 def is_dir(uri: str) -> bool:
     filesystem, path = _fs(uri)
     return filesystem.get_file_info(path).type == pafs.FileType.Directory
+
+
+def write_number(uri: str, value: int | None) -> None:
+    """Store one integer (or nothing) as a small text file."""
+    filesystem, path = _fs(uri)
+    filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
+    with filesystem.open_output_stream(path) as f:
+        f.write(b"" if value is None else str(value).encode())
+
+
+def read_number(uri: str) -> int | None:
+    filesystem, path = _fs(uri)
+    with filesystem.open_input_stream(path) as f:
+        text = f.read().decode().strip()
+    return int(text) if text else None
