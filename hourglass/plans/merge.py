@@ -9,20 +9,20 @@ changes nothing the second time and no partition is rewritten.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourglass.plans.lake import Lake, checkpoint_dir
-from hourglass.plans.silver_build import read_silver, silver_from_lines
+from hourglass.plans.lake import Lake, materialize
+from hourglass.plans.silver_build import read_silver, silver_from_parsed_events
 from hourglass.schemas import SILVER_BY_DATE
-from hourglass.sources.lines import bad_lines
+from hourglass.sources.lines import bad_lines_of, events_of, parse_lines_once
 
 
 def merge_lines_into_silver(spark: SparkSession, lines: DataFrame, lake: Lake) -> DataFrame:
     """Merge the batch's valid events into ``lake.silver``; return the merged table."""
-    checkpoint_dir(spark)
+    parsed = materialize(parse_lines_once(lines))
     # keyed by archive: landing the same batch again replaces its own rows
-    (bad_lines(lines).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (bad_lines_of(parsed).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("source_file").parquet(lake.quarantine_lines))
     stored = read_silver(spark, lake.silver)
-    batch = silver_from_lines(lines)
+    batch = silver_from_parsed_events(events_of(parsed))
 
     current = stored.select(F.col("event_id").alias("_id"), F.col("event_time").alias("_old_time"),
                             F.col("event_date").alias("_old_date"))

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hourglass.functions.times import utc_date
 from hourglass.operators.silver import EVENT_TIME_SQL, SILVER_CTE_SQL, clean_events, quarantine_bad_events
-from hourglass.plans.lake import Lake
+from hourglass.plans.lake import Lake, materialize
 from hourglass.schemas import SILVER_BY_DATE
-from hourglass.sources.lines import bad_lines, parse_events
+from hourglass.sources.lines import bad_lines_of, events_of, parse_events, parse_lines_once
 
 
 def with_event_date(silver: DataFrame) -> DataFrame:
@@ -37,7 +37,11 @@ def silver_from_events(raw: DataFrame) -> DataFrame:
 def silver_from_lines(lines: DataFrame) -> DataFrame:
     """Silver rows from raw archive lines; ties after time go to the smallest
     (source_file, line_no)."""
-    return with_event_date(clean_events(parse_events(lines), tie_breakers=("source_file", "line_no")))
+    return silver_from_parsed_events(parse_events(lines))
+
+
+def silver_from_parsed_events(events: DataFrame) -> DataFrame:
+    return with_event_date(clean_events(events, tie_breakers=("source_file", "line_no")))
 
 
 def build_silver_from_events(spark: SparkSession, raw: DataFrame, lake: Lake) -> DataFrame:
@@ -48,10 +52,16 @@ def build_silver_from_events(spark: SparkSession, raw: DataFrame, lake: Lake) ->
 
 
 def build_silver_from_lines(spark: SparkSession, lines: DataFrame, lake: Lake) -> DataFrame:
-    """Quarantine bad lines and timeless events, store silver, return it read back."""
-    bad_lines(lines).write.mode("overwrite").partitionBy("source_file").parquet(lake.quarantine_lines)
-    quarantine_bad_events(parse_events(lines)).write.mode("overwrite").parquet(lake.quarantine_events)
-    write_silver(silver_from_lines(lines), lake.silver)
+    """Quarantine bad lines and timeless events, store silver, return it read back.
+
+    Lines are parsed once into the shared checkpoint folder; the quarantines
+    and silver are all derived from that copy.
+    """
+    parsed = materialize(parse_lines_once(lines))
+    bad_lines_of(parsed).write.mode("overwrite").partitionBy("source_file").parquet(lake.quarantine_lines)
+    events = events_of(parsed)
+    quarantine_bad_events(events).write.mode("overwrite").parquet(lake.quarantine_events)
+    write_silver(silver_from_parsed_events(events), lake.silver)
     return read_silver(spark, lake.silver)
 
 

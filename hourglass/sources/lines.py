@@ -40,6 +40,26 @@ def parse_events(lines: DataFrame, keep: tuple[str, ...] = ("source_file", "line
             .select(parsed.alias("_e"), *keep).select("_e.*", *keep))
 
 
+def parse_lines_once(lines: DataFrame) -> DataFrame:
+    """Every non-blank line with ``valid``, the parsed event (valid lines) and
+    the text (bad lines only), so one JSON parse feeds both silver and the
+    quarantine.  Callers that use it twice should materialise it."""
+    parsed = F.from_json(strip_space("line"), RAW_EVENT, PARSE_OPTIONS)
+    return classify_lines(lines).select(
+        "source_file", "line_no", "valid",
+        F.when(F.col("valid"), parsed).alias("event"),
+        F.when(~F.col("valid"), F.col("line")).alias("line"))
+
+
+def events_of(parsed: DataFrame) -> DataFrame:
+    """Raw nested events (with source_file, line_no) from ``parse_lines_once``."""
+    return parsed.where("valid").select("event.*", "source_file", "line_no")
+
+
+def bad_lines_of(parsed: DataFrame) -> DataFrame:
+    return parsed.where(~F.col("valid")).select("source_file", "line_no", "line")
+
+
 def bad_lines(lines: DataFrame) -> DataFrame:
     """Non-blank lines that are not one JSON object, kept for quarantine."""
     return classify_lines(lines).where(~F.col("valid")).select("source_file", "line_no", "line")
