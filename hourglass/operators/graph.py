@@ -17,6 +17,8 @@ survive lost executors.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourglass.plans.lake import materialize
+
 
 def actor_repo_components(silver: DataFrame, max_rounds: int = 100) -> DataFrame:
     """One row per actor: ``actor_id`` and ``component`` (smallest actor id).
@@ -25,9 +27,9 @@ def actor_repo_components(silver: DataFrame, max_rounds: int = 100) -> DataFrame
     diameter of real activity graphs and a RuntimeError is raised if it is hit
     before the labels are stable, so a partial answer is never returned.
     """
-    edges = (silver.where(F.col("actor_id").isNotNull() & F.col("repo_id").isNotNull())
-                   .select("actor_id", "repo_id").distinct().checkpoint())
-    labels = edges.select("actor_id").distinct().withColumn("label", F.col("actor_id")).checkpoint()
+    edges = materialize(silver.where(F.col("actor_id").isNotNull() & F.col("repo_id").isNotNull())
+                              .select("actor_id", "repo_id").distinct())
+    labels = materialize(edges.select("actor_id").distinct().withColumn("label", F.col("actor_id")))
     for _ in range(max_rounds):
         repo_label = edges.join(labels, "actor_id").groupBy("repo_id").agg(F.min("label").alias("rlabel"))
         offered = edges.join(repo_label, "repo_id").groupBy("actor_id").agg(F.min("rlabel").alias("offer"))
@@ -35,10 +37,10 @@ def actor_repo_components(silver: DataFrame, max_rounds: int = 100) -> DataFrame
                           .select("actor_id", F.col("label").alias("_old"),
                                   F.least("label", F.coalesce("offer", "label")).alias("label")))
         parents = proposed.select(F.col("actor_id").alias("label"), F.col("label").alias("_jump"))
-        updated = (proposed.join(parents, "label", "left")
-                           .select("actor_id", F.least("label", F.coalesce("_jump", "label")).alias("label"), "_old")
-                           .withColumn("_changed", F.col("label") < F.col("_old"))
-                           .drop("_old").checkpoint())
+        updated = materialize(proposed.join(parents, "label", "left")
+                                      .select("actor_id", F.least("label", F.coalesce("_jump", "label")).alias("label"), "_old")
+                                      .withColumn("_changed", F.col("label") < F.col("_old"))
+                                      .drop("_old"))
         changed = updated.where("_changed").limit(1).count() > 0
         labels = updated.drop("_changed")
         if not changed:

@@ -27,8 +27,8 @@ def merge_lines_into_silver(spark: SparkSession, lines: DataFrame, lake: Lake) -
     current = stored.select(F.col("event_id").alias("_id"), F.col("event_time").alias("_old_time"),
                             F.col("event_date").alias("_old_date"))
     compared = batch.join(current, batch["event_id"].eqNullSafe(current["_id"]), "left")
-    winners = compared.where(F.col("_id").isNull() & F.col("_old_time").isNull()
-                             | (F.col("event_time") < F.col("_old_time"))).checkpoint()
+    winners = materialize(compared.where(F.col("_id").isNull() & F.col("_old_time").isNull()
+                                         | (F.col("event_time") < F.col("_old_time"))))
 
     changed_dates = (winners.select("event_date")
                      .union(winners.where(F.col("_old_date").isNotNull()).select(F.col("_old_date").alias("event_date")))
@@ -37,7 +37,7 @@ def merge_lines_into_silver(spark: SparkSession, lines: DataFrame, lake: Lake) -
     kept = (stored.join(changed_dates, "event_date", "left_semi")
                   .join(replaced, stored["event_id"].eqNullSafe(replaced["_rid"]), "left_anti"))
     rewrite = kept.select(*SILVER_BY_DATE.fieldNames()).unionByName(winners.select(*SILVER_BY_DATE.fieldNames()))
-    rewrite = rewrite.checkpoint()
+    rewrite = materialize(rewrite)
     if not rewrite.isEmpty():
         (rewrite.repartitionByRange("event_date", "event_id").write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(lake.silver))
