@@ -51,6 +51,15 @@ def parse_lines_once(lines: DataFrame) -> DataFrame:
         F.when(~F.col("valid"), F.col("line")).alias("line"))
 
 
+PARSED_LINE = T.StructType([
+    T.StructField("source_file", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("valid", T.BooleanType()),
+    T.StructField("event", RAW_EVENT),
+    T.StructField("line", T.StringType()),
+])
+
+
 def events_of(parsed: DataFrame) -> DataFrame:
     """Raw nested events (with source_file, line_no) from ``parse_lines_once``."""
     return parsed.where("valid").select("event.*", "source_file", "line_no")

@@ -1,8 +1,11 @@
 """Streaming silver: deduplicate events by id as archives land, exactly once.
 
-Two queries read the same landed archives, each with its own checkpoint:
+Raw line archives are parsed once: a first query writes every non-blank line
+with its validity, parsed event and (for bad lines) text to a Parquet file
+sink, ``<out>/parsed_lines``.  Two queries then stream from that sink, whose
+commit log lets them see only committed files, each with its own checkpoint:
 
-* the **event query** parses, flattens and cleans rows (all stateless), then
+* the **event query** flattens and cleans rows (all stateless), then
   ``dropDuplicates("event_id")`` keeps every id it has seen in Spark's state
   store (partitioned by id across executors; use the RocksDB provider for
   large state) so an id from an earlier batch is never emitted again.  Copies
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 from hourglass.functions.times import archive_hour_index, utc_date
 from hourglass.operators.silver import drop_null_time, flatten_events_typed, normalize_names
 from hourglass.schemas import ARCHIVE_LINE, FLAT_COLUMNS, LANDED_EVENT, SILVER_BY_DATE
-from hourglass.sources.lines import bad_lines, parse_events
+from hourglass.sources.lines import PARSED_LINE, bad_lines_of, events_of, parse_lines_once
 from hourglass.streaming.state import batch_dir, is_dir, latest_done, mark_done
 
 NULL_ID = "null_id"
@@ -35,12 +38,12 @@ def cleaned_rows(raw: DataFrame, keep: tuple[str, ...]) -> DataFrame:
                 .withColumn("_archive_hour", archive_hour_index("source_file")))
 
 
-def _null_id_side(spark: SparkSession, out: str, order: list[str], quarantine: bool):
+def _null_id_side(spark: SparkSession, out: str, order: list[str], parsed_lines: bool):
     def process(batch: DataFrame, batch_id: int) -> None:
         state = f"{out}/{NULL_ID}"
-        if quarantine:
-            bad_lines(batch).write.mode("overwrite").parquet(f"{out}/quarantine_lines/batch={batch_id}")
-            events = cleaned_rows(parse_events(batch), ("source_file", "line_no"))
+        if parsed_lines:
+            bad_lines_of(batch).write.mode("overwrite").parquet(f"{out}/quarantine_lines/batch={batch_id}")
+            events = cleaned_rows(events_of(batch), ("source_file", "line_no"))
         else:
             events = cleaned_rows(batch, ("source_file",))
         fields = SILVER_BY_DATE.fieldNames()
@@ -58,14 +61,14 @@ def _null_id_side(spark: SparkSession, out: str, order: list[str], quarantine: b
 
 
 def start_dedup_queries(spark: SparkSession, stream: DataFrame, raw_events: DataFrame, out: str,
-                        checkpoint: str, order: list[str], quarantine: bool):
+                        checkpoint: str, order: list[str], parsed_lines: bool):
     keyed = (raw_events.where(F.col("event_id").isNotNull())
                        .dropDuplicates(["event_id"])
                        .select(*SILVER_BY_DATE.fieldNames()))
     events_query = (keyed.writeStream.format("parquet").partitionBy("event_date")
                          .option("checkpointLocation", f"{checkpoint}/events")
                          .trigger(availableNow=True).start(f"{out}/events"))
-    side_query = (stream.writeStream.foreachBatch(_null_id_side(spark, out, order, quarantine))
+    side_query = (stream.writeStream.foreachBatch(_null_id_side(spark, out, order, parsed_lines))
                         .option("checkpointLocation", f"{checkpoint}/side")
                         .trigger(availableNow=True).start())
     return events_query, side_query
@@ -80,9 +83,14 @@ def run_silver_ingest(spark: SparkSession, incoming: str, out: str, checkpoint:
     the last run stopped.
     """
     lines = spark.readStream.schema(ARCHIVE_LINE).option("maxFilesPerTrigger", files_per_batch).parquet(incoming)
-    events = cleaned_rows(parse_events(lines), ("source_file", "line_no"))
-    for q in start_dedup_queries(spark, lines, events, out, checkpoint,
-                                 ["event_time", "source_file", "line_no"], quarantine=True):
+    parse = (parse_lines_once(lines).writeStream.format("parquet")
+                  .option("checkpointLocation", f"{checkpoint}/parse")
+                  .trigger(availableNow=True).start(f"{out}/parsed_lines"))
+    parse.awaitTermination()
+    parsed = spark.readStream.schema(PARSED_LINE).parquet(f"{out}/parsed_lines")
+    events = cleaned_rows(events_of(parsed), ("source_file", "line_no"))
+    for q in start_dedup_queries(spark, parsed, events, out, checkpoint,
+                                 ["event_time", "source_file", "line_no"], parsed_lines=True):
         q.awaitTermination()
 
 
@@ -92,7 +100,7 @@ def run_event_dedup(spark: SparkSession, incoming: str, out: str, checkpoint: st
     raw = spark.readStream.schema(LANDED_EVENT).option("maxFilesPerTrigger", files_per_batch).parquet(incoming)
     events = cleaned_rows(raw, ("source_file",))
     for q in start_dedup_queries(spark, raw, events, out, checkpoint,
-                                 ["_archive_hour", "event_time", "source_file"], quarantine=False):
+                                 ["_archive_hour", "event_time", "source_file"], parsed_lines=False):
         q.awaitTermination()
 
 
