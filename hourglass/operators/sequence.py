@@ -46,7 +46,7 @@ def sessions(df: DataFrame, key: str, ts: str, gap_seconds: int = 1800,
     # looking into earlier buckets when this bucket has none before the row.
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = flagged.withColumn("_local", F.max(F.when(F.col("_start"), F.col(ts))).over(upto))
-    starts = (local.groupBy(key, "_b").agg(F.max(F.when(F.col("_start"), F.col(ts))).alias("_bucket_start"))
+    starts = (flagged.groupBy(key, "_b").agg(F.max(F.when(F.col("_start"), F.col(ts))).alias("_bucket_start"))
                    .withColumn("_earlier", F.max("_bucket_start").over(
                        wb.rowsBetween(Window.unboundedPreceding, -1))))
     tagged = (local.join(starts.select(key, "_b", "_earlier"), [key, "_b"])
