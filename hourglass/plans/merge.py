@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.plans.lake import Lake, materialize
-from hourglass.plans.silver_build import read_silver, silver_from_parsed_events
+from hourglass.plans.silver_build import (SILVER_BUILD_FROM_EVENTS_SQL, SILVER_BUILD_FROM_LINES_SQL, read_silver,
+                                          silver_from_parsed_events)
 from hourglass.schemas import SILVER_BY_DATE
 from hourglass.sources.lines import bad_lines_of, events_of, parse_lines_once
 
@@ -42,3 +43,15 @@ def merge_lines_into_silver(spark: SparkSession, lines: DataFrame, lake: Lake) -
         (rewrite.repartitionByRange("event_date", "event_id").write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(lake.silver))
     return read_silver(spark, lake.silver)
+
+
+# Reference SQL (DuckDB, over gh_events and archive_lines): the merged table
+# equals cleaning both inputs together, earliest time first, stored copy first.
+SILVER_INCREMENTAL_MERGE_SQL = f"""
+WITH a AS (SELECT *, 0 AS pri FROM ({SILVER_BUILD_FROM_EVENTS_SQL})),
+b AS (SELECT *, 1 AS pri FROM ({SILVER_BUILD_FROM_LINES_SQL}))
+SELECT * EXCLUDE (pri, rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY event_time, pri) AS rn
+  FROM (SELECT * FROM a UNION ALL SELECT * FROM b))
+WHERE rn = 1
+"""

@@ -50,13 +50,7 @@ def test_merge_equals_cleaning_the_union_and_is_idempotent(spark, duck):
     lines = read_archive_lines(spark, data_dir())
     silver_build.build_silver_from_events(spark, raw, lake)
     merged = merge.merge_lines_into_silver(spark, lines, lake)
-    want_sql = f"""
-      WITH a AS ({silver_build.SILVER_BUILD_FROM_EVENTS_SQL.replace('SELECT *, CAST(event_time AS DATE) AS event_date FROM silver', 'SELECT *, CAST(event_time AS DATE) AS event_date, 0 AS pri FROM silver')}),
-      b AS (SELECT *, 1 AS pri FROM ({silver_build.SILVER_BUILD_FROM_LINES_SQL}))
-      SELECT * EXCLUDE (pri, rn) FROM (
-        SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY event_time, pri) AS rn
-        FROM (SELECT * FROM a UNION ALL SELECT * FROM b)) WHERE rn = 1"""
-    assert_same_rows(merged, duck, want_sql)
+    assert_same_rows(merged, duck, merge.SILVER_INCREMENTAL_MERGE_SQL)
     files_before = sorted(glob.glob(lake.silver.replace("file:", "") + "/*/*.parquet"))
     quarantined = spark.read.parquet(lake.quarantine_lines).count()
     again = merge.merge_lines_into_silver(spark, lines, lake)
