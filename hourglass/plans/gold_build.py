@@ -10,6 +10,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourglass.operators import gold
 from hourglass.operators.gold import GOLD_TABLES, gold_tables
 from hourglass.plans.lake import Lake
 
@@ -35,3 +36,9 @@ def stored_row_counts(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
                   .select(F.lit(name).alias("table_name"), "row_count")
              for name, path in tables.items()]
     return reduce(DataFrame.unionByName, parts)
+
+
+# Reference SQL (DuckDB, over gh_events): rows stored per gold table.
+GOLD_BUILD_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({getattr(gold, name.upper() + '_SQL')})"
+    for name in GOLD_TABLES)
