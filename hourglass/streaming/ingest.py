@@ -8,14 +8,20 @@ commit log lets them see only committed files, each with its own checkpoint:
 * the **event query** flattens and cleans rows (all stateless), then
   ``dropDuplicates("event_id")`` keeps every id it has seen in Spark's state
   store (partitioned by id across executors; use the RocksDB provider for
-  large state) so an id from an earlier batch is never emitted again.  Copies
-  of one non-NULL id that carry a valid time are identical, so whichever copy a
-  batch meets first is the right one.  Rows go to a Parquet file sink, whose
-  commit log makes the output exactly-once.
+  large state) so an id from an earlier batch is never emitted again.  Inside
+  one micro-batch the first copy met is kept, which assumes valid copies of
+  one id are identical (state holds keys only; see the notes on exactness).
+  Rows go to a Parquet file sink, whose commit log makes the output
+  exactly-once.
 * the **side query** (``foreachBatch``) quarantines bad lines per batch and
-  keeps the one row for all NULL ids: the copy from the earliest archive, then
-  the earliest time.  Both outputs are written per batch id, so a replayed
-  batch rewrites the same folders.
+  keeps the one row for all NULL ids, chosen with ``min_by``: the earliest
+  time, then the smallest (archive, line), as the batch build does.  Both
+  outputs are written per batch id, so a replayed batch rewrites the same
+  folders.
+
+Landed nested events (one file per archive) use the same two queries without
+the parse step; their NULL-id row is the copy from the earliest archive, then
+the earliest time.
 """
 
 from pyspark.sql import DataFrame, SparkSession
