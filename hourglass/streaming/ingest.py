@@ -10,7 +10,7 @@ commit log lets them see only committed files, each with its own checkpoint:
   store (partitioned by id across executors; use the RocksDB provider for
   large state) so an id from an earlier batch is never emitted again.  Inside
   one micro-batch the first copy met is kept, which assumes valid copies of
-  one id are identical (state holds keys only; see the notes on exactness).
+  one id are identical (state holds keys only, not rows to compare with).
   Rows go to a Parquet file sink, whose commit log makes the output
   exactly-once.
 * the **side query** (``foreachBatch``) quarantines bad lines per batch and
