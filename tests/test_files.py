@@ -104,3 +104,25 @@ def test_command_line_runs_a_job_and_writes_parquet(spark, tmp_path):
     out = str(tmp_path / "events_per_type")
     assert main(["run", "events_per_type", data_dir("sf0.001"), "--out", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_fetch_and_land_keeps_bad_archives_out_of_bronze(spark, tmp_path):
+    from hourglass.plans.ingest import fetch_and_land
+    from hourglass.plans.lake import Lake
+    from hourglass.sources.archives import read_bronze_lines
+    # made-up archives: two whole, one deliberately cut short
+    src = tmp_path / "src"
+    src.mkdir()
+    for name, n in (("2025-01-01-0.json", 5), ("2025-01-01-1.json", 7)):
+        with gzip.open(src / (name + ".gz"), "wb") as f:
+            f.write("".join(f'{{"id":"{name}-{i}"}}\n' for i in range(n)).encode())
+    whole = gzip.compress(b'{"id":"x"}\n' * 5000)
+    (src / "2025-01-01-2.json.gz").write_bytes(whole[: len(whole) // 3])
+    urls = spark.createDataFrame([(f"file://{p}",) for p in sorted(src.iterdir())], "url string")
+    lake = Lake(str(tmp_path / "lake"))
+    for _ in range(2):
+        status = {r.file_name: r.ok for r in fetch_and_land(spark, urls, lake).collect()}
+        assert status == {"2025-01-01-0.json": True, "2025-01-01-1.json": True, "2025-01-01-2.json": False}
+        counts = {r.source_file: r.n for r in read_bronze_lines(spark, lake.bronze)
+                  .groupBy("source_file").agg(F.count(F.lit(1)).alias("n")).collect()}
+        assert counts == {"2025-01-01-0.json": 5, "2025-01-01-1.json": 7}
