@@ -79,6 +79,8 @@ def test_fetch_rejects_truncated_and_missing_archives(spark, tmp_path):
     assert status == {"2025-01-01-0.json": (True, 1000), "2025-01-01-1.json": (False, 0), "none.json": (False, 0)}
     again = {r.file_name: (r.ok, r.lines) for r in bronze.fetch_archives(spark, urls, staging).collect()}
     assert again == status
+    summary = bronze.ingest_summary(bronze.fetch_archives(spark, urls, staging)).first()
+    assert (summary.succeeded, summary.failed, summary.total) == (1, 2, 3)
     assert sorted(os.listdir(staging)) == [".2025-01-01-0.json.done", "2025-01-01-0.json.gz"]
 
 
