@@ -59,3 +59,18 @@ def test_cleaning_matches_brute_force(spark):
                                        and r[8] == min(x[8] for x in rows if x[0] == i and reference(x[6]) == want[i][0])) > 1}
         for i in set(want) - ties:
             assert got[i] == want[i], i
+
+
+def test_duplicate_report_matches_brute_force(spark):
+    from hourglass.operators.quality import duplicate_event_report
+    for seed in (21, 22):
+        rows = random_raw(seed, 200)
+        got = {r.event_id: (r.copies, r.versions, r.archives) for r in
+               duplicate_event_report(spark.createDataFrame(rows, LANDED_EVENT)).collect()}
+        groups = {}
+        for r in rows:
+            if r[0] is not None:
+                groups.setdefault(r[0], []).append(r)
+        want = {i: (len(g), len({tuple(x[1:8]) for x in g}), len({x[8] for x in g}))
+                for i, g in groups.items() if len(g) > 1}
+        assert got == want
