@@ -1,17 +1,15 @@
-"""Connected components of the actor-repository activity graph.
-
-Label propagation: every actor starts with its own id as label; each round a
-repository takes the smallest label of its actors and each actor the smallest
-label of its repositories.  Rounds repeat until no label changes, so every
-actor ends with the smallest actor id of its component.
-
-Labels are always ids of actors in the same component, so each round also
-jumps pointers: an actor takes the label of the actor its label names.  That
-halves distances along chains, so a long path converges in a logarithmic
-number of rounds instead of one per hop.  Each round is three joins and two
-aggregations with map-side partial minimums; the labels are checkpointed to
-the cluster's checkpoint folder every round to keep the plan short and to
-survive lost executors.
+"""Connected components of link tables, and of the actor-repository graph.
+
+Components are found by alternating two star steps over the edge table.  The
+large step ties every neighbour above a node to the node's smallest neighbour;
+the small step ties a node's smaller neighbours to the smallest of them.  Both
+keep components intact and shorten paths, so even a long chain becomes a star
+around its smallest node in few passes, whatever order its ids are in.  The
+passes end when the edges no longer change; no pass count is set.
+
+Each pass is two aggregations with map-side minimums and two joins; the edges
+are checkpointed to the cluster's checkpoint folder every pass, which keeps
+plans short and survives lost executors.
 """
 
 from pyspark.sql import DataFrame
@@ -20,29 +18,52 @@ from pyspark.sql import functions as F
 from hourglass.plans.lake import materialize
 
 
-def actor_repo_components(silver: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
+    """One row per linked node: ``node`` and ``component``, its smallest node.
+
+    Links are undirected and may repeat; links with a null end and links from
+    a node to itself are ignored, and nodes without a link are not returned.
+    """
+    ordered = (links.where(F.col(left) != F.col(right))
+                    .select(F.greatest(left, right).alias("node"), F.least(left, right).alias("component")))
+    edges = materialize(ordered.distinct())
+    before = None
+    while (now := _fingerprint(edges)) != before:
+        before = now
+        edges = materialize(_small_star(_large_star(edges)))
+    roots = edges.select(F.col("component").alias("node"), "component").distinct()
+    return edges.unionByName(roots)
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("component").alias("node"), F.col("node").alias("component")))
+    lowest = both.groupBy("node").agg(F.min("component").alias("lowest"))
+    return (both.join(lowest, "node").where(F.col("component") > F.col("node"))
+                .select(F.col("component").alias("node"), F.least("lowest", "node").alias("component")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    lowest = edges.groupBy("node").agg(F.min("component").alias("lowest"))
+    moved = (edges.join(lowest, "node").where(F.col("component") != F.col("lowest"))
+                  .select(F.col("component").alias("node"), F.col("lowest").alias("component")))
+    return moved.unionByName(lowest.withColumnRenamed("lowest", "component")).distinct()
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    code = F.xxhash64("node", "component")
+    return tuple(edges.agg(F.count("*"), F.bit_xor(code), F.sum(F.shiftright(code, 24))).first())
+
+
+def actor_repo_components(silver: DataFrame) -> DataFrame:
     """One row per actor: ``actor_id`` and ``component`` (smallest actor id).
 
-    ``max_rounds`` only guards against a runaway loop; it is far above the
-    diameter of real activity graphs and a RuntimeError is raised if it is hit
-    before the labels are stable, so a partial answer is never returned.
+    Each repository links its actors to the smallest of them, so the graph
+    holds one link per actor and repository, however busy a repository is.
     """
     edges = materialize(silver.where(F.col("actor_id").isNotNull() & F.col("repo_id").isNotNull())
                               .select("actor_id", "repo_id").distinct())
-    labels = materialize(edges.select("actor_id").distinct().withColumn("label", F.col("actor_id")))
-    for _ in range(max_rounds):
-        repo_label = edges.join(labels, "actor_id").groupBy("repo_id").agg(F.min("label").alias("rlabel"))
-        offered = edges.join(repo_label, "repo_id").groupBy("actor_id").agg(F.min("rlabel").alias("offer"))
-        proposed = (labels.join(offered, "actor_id", "left")
-                          .select("actor_id", F.col("label").alias("_old"),
-                                  F.least("label", F.coalesce("offer", "label")).alias("label")))
-        parents = proposed.select(F.col("actor_id").alias("label"), F.col("label").alias("_jump"))
-        updated = materialize(proposed.join(parents, "label", "left")
-                                      .select("actor_id", F.least("label", F.coalesce("_jump", "label")).alias("label"), "_old")
-                                      .withColumn("_changed", F.col("label") < F.col("_old"))
-                                      .drop("_old"))
-        changed = updated.where("_changed").limit(1).count() > 0
-        labels = updated.drop("_changed")
-        if not changed:
-            return labels.select("actor_id", F.col("label").alias("component"))
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+    first = edges.groupBy("repo_id").agg(F.min("actor_id").alias("first_actor"))
+    found = connected_components(edges.join(first, "repo_id"), "actor_id", "first_actor")
+    return (edges.select("actor_id").distinct()
+                 .join(found.withColumnRenamed("node", "actor_id"), "actor_id", "left")
+                 .select("actor_id", F.coalesce("component", "actor_id").alias("component")))

@@ -7,7 +7,6 @@ machine-local temporary folder.
 """
 
 import os
-import tempfile
 import uuid
 from dataclasses import dataclass
 
@@ -17,22 +16,15 @@ LAKE_ROOT_CONF = "spark.hourglass.lake.root"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set from ``spark.checkpoint.dir``.
+    """The session's checkpoint folder, from ``spark.checkpoint.dir``.
 
-    Only a local-mode session (one machine, as in tests) without the setting
-    gets a private temporary folder; on a cluster the setting is required.
+    Where that is unset, it is a folder in the session's warehouse, which all
+    executors share as well.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-    elif sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="hourglass-checkpoints-"))
-    else:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+    if not sc.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/_checkpoints")
     return sc.getCheckpointDir()
 
 

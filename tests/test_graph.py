@@ -1,7 +1,7 @@
 """Connected components equal a brute-force union-find over the same edges."""
 
 from hourglass import jobs
-from hourglass.operators.graph import actor_repo_components
+from hourglass.operators.graph import actor_repo_components, connected_components
 from hourglass.operators.silver import SILVER_CTE_SQL
 from tests.conftest import data_dir
 
@@ -43,8 +43,15 @@ def test_ids_of_actors_and_repos_are_kept_apart(spark):
 
 
 def test_long_chain_converges_to_its_smallest_actor(spark):
-    # a made-up path actor 1 - repo 1 - actor 2 - repo 2 - ... - actor 60
-    rows = [(f"e{i}a", i, i) for i in range(1, 60)] + [(f"e{i}b", i + 1, i) for i in range(1, 60)]
+    # a made-up path through actors 1, 150, 149, ... 2, each pair sharing one repository
+    path = [1, *range(150, 1, -1)]
+    rows = [(f"e{i}{side}", actor, i) for i, pair in enumerate(zip(path, path[1:])) for side, actor in enumerate(pair)]
     silver = spark.createDataFrame(rows, "event_id string, actor_id long, repo_id long")
-    got = {r.actor_id: r.component for r in actor_repo_components(silver, max_rounds=12).collect()}
-    assert got == {a: 1 for a in range(1, 61)}
+    got = {r.actor_id: r.component for r in actor_repo_components(silver).collect()}
+    assert got == {a: 1 for a in path}
+
+
+def test_components_of_text_nodes_ignore_null_and_self_links(spark):
+    links = spark.createDataFrame([("b", "a"), ("b", "c"), ("a", "b"), ("d", "d"), (None, "a"), ("y", "z")], "l string, r string")
+    got = sorted(map(tuple, connected_components(links, "l", "r").collect()))
+    assert got == [("a", "a"), ("b", "a"), ("c", "a"), ("y", "y"), ("z", "y")]
