@@ -10,5 +10,5 @@
 * ``lm_score``: document likelihoods under a gated recurrent model.
 * ``packing``: token sequences of power-of-two lengths.
 * ``similarity``: near-duplicate documents by n-gram Jaccard similarity.
-* ``arrays``, ``numbering``: helpers shared by these.
+* ``arrays``, ``joins``, ``numbering``: helpers shared by these.
 """

@@ -14,12 +14,12 @@ Texts are joined again only for documents with hits.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hourglass.llm.joins import if_small
 from hourglass.plans.lake import materialize
 
 # Places of the words that each mask hashes.
 MASKS = ((0, 1, 3, 4, 7, 8), (0, 2, 3, 6, 7, 8), (0, 1, 4, 5, 6, 8))
 SPAN = 9
-BROADCAST_ROWS = 2_000_000
 
 
 def _word_codes(text: Column) -> Column:
@@ -41,10 +41,6 @@ def _seed_rows(texts: DataFrame, key: str, position: str) -> DataFrame:
     return spans.select(key, position, F.explode(F.array(*seeds)).alias("seed"))
 
 
-def _small(rows: DataFrame, count: int) -> DataFrame:
-    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
-
-
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                        item_id_column: str = "item_id", item_text_column: str = "text",
                        window_words: int = 25, percent: int = 80) -> DataFrame:
@@ -63,24 +59,23 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_column: str = "
                                  .where(F.size("codes") >= SPAN).distinct())
     seeds = materialize(_seed_rows(items, "item", "item_at").distinct())
     hits = (_seed_rows(texts.select("doc", _word_codes(F.col("text")).alias("codes")), "doc", "doc_at")
-            .join(_small(seeds, seeds.count()), "seed"))
+            .join(if_small(seeds), "seed"))
     # one window around each hit, moved inside the item at its ends
     lengths = items.select("item", F.size("codes").alias("item_words")).distinct()
-    item_count = items.count()
     size = F.least(F.lit(window_words), F.col("item_words"))
     start = F.greatest(F.lit(0), F.least(F.col("item_at") - F.floor((size - SPAN) / 2), F.col("item_words") - size))
-    windows = materialize(hits.join(_small(lengths, item_count), "item")
+    windows = materialize(hits.join(if_small(lengths), "item")
                               .select("doc", "item", start.cast("int").alias("item_from"), size.alias("compared"),
                                       (F.col("doc_at") - F.col("item_at")).alias("shift")).distinct())
     wanted = windows.select("doc").distinct()
-    found = texts.join(_small(wanted, wanted.count()), "doc", "left_semi").select("doc", _word_codes(F.col("text")).alias("doc_codes"))
+    found = texts.join(if_small(wanted), "doc", "left_semi").select("doc", _word_codes(F.col("text")).alias("doc_codes"))
     begin = F.col("item_from") + F.col("shift")
     part = F.slice("doc_codes", F.greatest(begin, F.lit(0)) + 1, F.greatest(F.col("compared") + F.least(begin, F.lit(0)), F.lit(0)))
     counterpart = F.slice("codes", F.col("item_from") + F.greatest(-begin, F.lit(0)) + 1,
                           F.greatest(F.col("compared") + F.least(begin, F.lit(0)), F.lit(0)))
     equal = F.size(F.filter(F.zip_with(part, counterpart, lambda a, b: a == b), lambda same: same))
     best = F.struct((F.col("equal") / F.col("compared")).alias("share"), "equal", "compared", (-begin).alias("before"))
-    return (windows.join(_small(items, item_count), "item").join(found, "doc")
+    return (windows.join(if_small(items), "item").join(found, "doc")
                    .withColumn("equal", equal).where(F.col("equal") * 100 >= F.col("compared") * percent)
                    .groupBy("doc", "item").agg(F.max(best).alias("best"))
                    .select(F.col("doc").alias(id_column), F.col("item").alias(item_id_column),

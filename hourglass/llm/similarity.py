@@ -3,9 +3,9 @@
 Two documents are linked when the Jaccard similarity of their shingle sets
 reaches a threshold.  Under any total order of all shingles, two such sets
 must share one of their first few shingles (their prefixes).  The join uses
-several orders at once: the prefixes of one order bring candidates together,
-and a candidate pair is only compared in full if its prefixes under every
-other order meet too.
+several orders at once: a document stays in the join only while it shares a prefix
+shingle with some document of similar size under each order in turn, and a pair
+is only compared in full if its prefixes meet under every order.
 
 Scale:
 
@@ -13,6 +13,9 @@ Scale:
 * All orders put frequent shingles last, by a fixed-size table of counts over
   the whole corpus, so a passage that many documents share stays out of
   prefixes unless a document holds little else.
+* Each set has a small bitmap of parities.  Bits that differ between two sets
+  bound their difference from below, which rules out most candidate pairs
+  before their sets are fetched, and never a similar one.
 * Large groups of near copies are merged first by comparing each document with
   one well-matching partner per pass.  Then every remaining candidate pair
   across different groups is compared, so no link is lost and the pairs inside
@@ -27,13 +30,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourglass.llm.arrays import mix, shingle_sets, text_slices
+from hourglass.llm.joins import if_small
 from hourglass.operators.graph import connected_components
 from hourglass.plans.lake import materialize
 
 COUNT_SLOTS = 1 << 20
 COUNT_BLOCK = 1 << 14
 ORDERS = 3
-MERGE_PASSES = 3
+MERGE_PASSES = 2
+PARITY_WORDS = 16
 
 
 def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -50,38 +55,40 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     weights = docs.sparkSession.sparkContext.broadcast(_frequency_levels(texts, words))
 
+    orders = [f"prefix{k}" for k in range(ORDERS)]
+
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sets in _set_batches(batches, words):
-            firsts = [_prefix(s, 0, weights.value, percent) for s in sets]
+            firsts = [_lists([_prefix(s, k, weights.value, percent) for s in sets]) for k in range(ORDERS)]
             yield pa.RecordBatch.from_arrays(
-                [ids, _signatures(sets), pa.array([len(s) for s in sets], pa.int64()), _lists(firsts)],
-                ["id", "node", "n", "prefix"])
+                [ids, _signatures(sets), pa.array([len(s) for s in sets], pa.int64()), _lists([_parities(s) for s in sets]), *firsts],
+                ["id", "node", "n", "parity", *orders])
 
     id_type = dict(texts.dtypes)["id"]
-    rows = materialize(texts.mapInArrow(prefixes, f"id {id_type}, node long, n long, prefix array<long>"))
-    nodes = rows.where("n > 0").groupBy("node").agg(F.min("id").alias("first_id"), F.first("n").alias("n"),
-                                                    F.first("prefix").alias("prefix"))
-    listed = nodes.select("node", "n", "first_id", F.explode("prefix").alias("token"))
-    repeated = listed.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1").select("token")
-    shared = materialize(listed.join(repeated, "token"))
+    stored = materialize(texts.mapInArrow(prefixes, f"id {id_type}, node long, n long, parity array<long>, " + ", ".join(f"{o} array<long>" for o in orders)))
+    rows = stored.select("id", "node", "n")
+    first_rows = materialize(rows.where("n > 0").groupBy("node").agg(F.min("id").alias("id")))
+    nodes = stored.where("n > 0").join(if_small(first_rows), ["node", "id"], "left_semi")
+    for order in orders:
+        nodes = nodes.join(if_small(materialize(_meeting(nodes, order, percent))), "node", "left_semi")
+    nodes = materialize(nodes)
+    shared = nodes.select("node", "n", F.explode("prefix0").alias("token"))
+    parities = nodes.select("node", "n", "parity")
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, sets in _set_batches(batches, words):
-            others = [_lists([_prefix(s, k, weights.value, percent) for s in sets]) for k in range(1, ORDERS)]
-            yield pa.RecordBatch.from_arrays(
-                [_signatures(sets), _lists([s.view(np.int64) for s in sets]), *others],
-                ["node", "shingles", *(f"prefix{k}" for k in range(1, ORDERS))])
+            yield pa.RecordBatch.from_arrays([_signatures(sets), _lists([s.view(np.int64) for s in sets])], ["node", "shingles"])
 
-    schema = "node long, shingles array<long>, " + ", ".join(f"prefix{k} array<long>" for k in range(1, ORDERS))
-    wanted = shared.select(F.col("first_id").alias("id")).distinct()
-    sets = materialize(texts.join(wanted, "id", "left_semi").mapInArrow(full_sets, schema).dropDuplicates(["node"]))
+    wanted = if_small(nodes.select("id").distinct())
+    sets = materialize(texts.join(wanted, "id", "left_semi").mapInArrow(full_sets, "node long, shingles array<long>")
+                            .join(nodes.select("node", *orders[1:]), "node"))
 
-    shared = shared.drop("first_id")
     groups = shared.select("node").distinct().withColumn("component", F.col("node"))
     links = None
     for turn in range(MERGE_PASSES + 1):
         placed = shared.join(groups, "node")
-        pairs = _partners(placed, turn, percent) if turn < MERGE_PASSES else _pairs_across_groups(placed, percent)
+        pairs = (_partners(placed, parities, turn, percent) if turn < MERGE_PASSES
+                 else _pairs_across_groups(placed, parities, percent))
         found = _verified(pairs, sets, percent)
         links = materialize(found if links is None else links.unionByName(found))
         merged = connected_components(links, "a", "b")
@@ -96,6 +103,20 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
                         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id")))
 
 
+def _meeting(nodes: DataFrame, order: str, percent: int) -> DataFrame:
+    """Nodes that share a prefix token with another node of similar size.
+
+    Sizes fall into bands as wide as two similar sets may differ; each node
+    enters its own band and the next, so similar nodes have a band in common.
+    """
+    band = F.floor(F.log("n") / float(np.log(100 / percent) * 1.001)) if percent < 100 else F.col("n")
+    listed = nodes.select("node", "n", F.explode(order).alias("token"))
+    repeated = listed.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1").select("token")
+    banded = listed.join(repeated, "token").select("node", "token", F.explode(F.array(band, band + 1)).alias("band"))
+    full = banded.groupBy("token", "band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    return banded.join(full, ["token", "band"], "left_semi").select("node").distinct()
+
+
 def _set_batches(batches, words):
     for batch in batches:
         for part in text_slices(batch, "text"):
@@ -160,11 +181,26 @@ def _frequency_levels(texts: DataFrame, words: int) -> np.ndarray:
     return np.clip(np.ceil(np.log2(np.maximum(over, 1))), 0, 31).astype(np.uint8)
 
 
+def _parities(shingles: np.ndarray) -> np.ndarray:
+    """For each of the bitmap's places, whether an odd number of shingles falls there."""
+    bits = 64 * PARITY_WORDS
+    places = (shingles >> np.uint64(7)) & np.uint64(bits - 1)
+    return np.packbits(np.bincount(places.astype(np.int64), minlength=bits).astype(np.uint8) & 1).view(np.int64)
+
+
+def _possible(pairs: DataFrame, parities: DataFrame, percent: int) -> DataFrame:
+    """The (a, b) pairs whose bitmaps leave room for the similarity."""
+    side = lambda end: parities.select(F.col("node").alias(end), F.col("n").alias(f"n_{end}"), F.col("parity").alias(f"p_{end}"))
+    both = pairs.join(if_small(side("a"), 100_000), "a").join(if_small(side("b"), 100_000), "b")
+    apart = sum(F.bit_count(F.get("p_a", F.lit(i)).bitwiseXOR(F.get("p_b", F.lit(i)))) for i in range(PARITY_WORDS))
+    return both.where(apart * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)).select(*pairs.columns)
+
+
 def _similar_size(a: str, b: str, percent: int):
     return (F.col(a) * 100 >= F.col(b) * percent) & (F.col(b) * 100 >= F.col(a) * percent)
 
 
-def _partners(placed: DataFrame, turn: int, percent: int) -> DataFrame:
+def _partners(placed: DataFrame, parities: DataFrame, turn: int, percent: int) -> DataFrame:
     """For each node, the partner outside its group that shares most tokens.
 
     Partners are chosen among one leader per token, drawn anew each turn.
@@ -173,11 +209,11 @@ def _partners(placed: DataFrame, turn: int, percent: int) -> DataFrame:
         F.min_by(F.struct("node", "n", "component"), F.xxhash64("component", F.lit(turn))).alias("leader"))
     met = (placed.join(leaders, "token")
                  .where((F.col("component") != F.col("leader.component")) & _similar_size("n", "leader.n", percent))
-                 .groupBy("node", F.col("leader.node").alias("b")).agg(F.count("*").alias("common")))
-    return met.groupBy(F.col("node").alias("a")).agg(F.max_by("b", F.struct("common", "b")).alias("b"))
+                 .groupBy(F.col("node").alias("a"), F.col("leader.node").alias("b")).agg(F.count("*").alias("common")))
+    return _possible(met, parities, percent).groupBy("a").agg(F.max_by("b", F.struct("common", "b")).alias("b"))
 
 
-def _pairs_across_groups(placed: DataFrame, percent: int) -> DataFrame:
+def _pairs_across_groups(placed: DataFrame, parities: DataFrame, percent: int) -> DataFrame:
     """All candidate pairs whose nodes are in different groups.
 
     Under each token, nodes outside the token's largest group are paired with
@@ -189,17 +225,19 @@ def _pairs_across_groups(placed: DataFrame, percent: int) -> DataFrame:
     rows = materialize(placed.join(mixed, "token"))
     outside = rows.where("component != largest").select("token", F.col("node").alias("a"), F.col("n").alias("na"),
                                                         F.col("component").alias("ca"))
-    return (outside.join(rows, "token")
+    pairs = (outside.join(rows, "token")
                    .where((F.col("ca") != F.col("component")) & _similar_size("na", "n", percent)
                           & ((F.col("component") == F.col("largest")) | (F.col("a") < F.col("node"))))
-                   .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct())
+                   .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")))
+    return _possible(pairs, parities, percent).distinct()
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose prefixes meet under every order and whose sets are similar enough."""
-    left = sets.select(F.col("node").alias("a"), *(F.col(c).alias(f"a_{c}") for c in sets.columns if c != "node"))
-    right = sets.select(F.col("node").alias("b"), *(F.col(c).alias(f"b_{c}") for c in sets.columns if c != "node"))
-    both = pairs.join(left, "a").join(right, "b")
+    pairs = if_small(materialize(pairs))
+    side = lambda end: sets.select(F.col("node").alias(end), *(F.col(c).alias(f"{end}_{c}") for c in sets.columns if c != "node"))
+    partners = side("b").join(if_small(pairs.select("b").distinct()), "b", "left_semi")
+    both = side("a").join(pairs, "a").join(partners, "b")
     for k in range(1, ORDERS):
         both = both.where(F.arrays_overlap(f"a_prefix{k}", f"b_prefix{k}"))
     common = F.size(F.array_intersect("a_shingles", "b_shingles"))
