@@ -35,6 +35,8 @@ def main(argv=None) -> int:
     ingest.add_argument("--first-day", required=True)
     ingest.add_argument("--last-day", required=True)
     ingest.add_argument("--root", required=True, help="lake root for bronze, silver and gold")
+    ingest.add_argument("--hours", type=int, nargs="+", choices=range(24), default=list(range(24)), metavar="HOUR",
+                        help="UTC hours to fetch of each day (default: all)")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"hourglass-{args.command}").getOrCreate()
@@ -48,7 +50,7 @@ def main(argv=None) -> int:
         from hourglass.plans.bronze import manifest
         from hourglass.plans.ingest import archives_to_gold
         from hourglass.plans.lake import Lake
-        urls = manifest(spark, args.base_url, args.first_day, args.last_day)
+        urls = manifest(spark, args.base_url, args.first_day, args.last_day, args.hours)
         archives_to_gold(spark, urls, Lake(args.root)).show(truncate=False)
     return 0
 

@@ -16,11 +16,13 @@ def is_blank(line) -> Column:
 
 
 def is_json_object(line) -> Column:
-    """True when the text, trimmed, is one complete JSON object.
+    """True when the text, trimmed, is one complete JSON object and nothing else.
 
-    ``json_object_keys`` parses the outer object and is NULL for arrays, scalars,
-    cut text and non-JSON; the closing-brace test rejects trailing text after a
-    complete object.
+    Placed in brackets, the text must be an array of one element, which rejects
+    cut text and anything before or after the object.  The second parse accepts
+    no quotes but double ones.
     """
     t = strip_space(line)
-    return F.coalesce(F.json_object_keys(t).isNotNull() & t.startswith("{") & t.endswith("}"), F.lit(False))
+    alone = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
+    strict = F.from_json(t, "bad string", {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "bad"})
+    return F.coalesce(t.startswith("{") & alone & strict["bad"].isNull(), F.lit(False))

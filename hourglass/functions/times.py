@@ -40,9 +40,14 @@ def parse_event_time(text) -> Column:
     return F.when(t.rlike(EVENT_TIME_REGEX) & (F.substring(t, 18, 2) < "60"), parsed)
 
 
+def _whole(micros: Column, unit: int) -> Column:
+    """Whole units in ``micros``, rounded down, in whole numbers throughout."""
+    return F.call_function("div", micros - F.pmod(micros, F.lit(unit)), F.lit(unit))
+
+
 def unix_day(ts) -> Column:
     """Whole days since 1970-01-01 in UTC (floor, so earlier times are negative)."""
-    return F.floor(F.unix_micros(_col(ts)) / MICROS_PER_DAY).cast("int")
+    return _whole(F.unix_micros(_col(ts)), MICROS_PER_DAY).cast("int")
 
 
 def utc_date(ts) -> Column:
@@ -53,12 +58,12 @@ def utc_date(ts) -> Column:
 def utc_hour_start(ts) -> Column:
     """The timestamp truncated to its whole UTC hour."""
     micros = F.unix_micros(_col(ts))
-    return F.timestamp_micros(F.floor(micros / MICROS_PER_HOUR) * MICROS_PER_HOUR)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR)))
 
 
 def hour_index(ts) -> Column:
     """Whole hours since 1970-01-01T00:00Z, as a long."""
-    return F.floor(F.unix_micros(_col(ts)) / MICROS_PER_HOUR).cast("long")
+    return _whole(F.unix_micros(_col(ts)), MICROS_PER_HOUR)
 
 
 def utc_hour_of_day(ts) -> Column:

@@ -405,7 +405,7 @@ def silver_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     return merge.merge_lines_into_silver(spark, read_archive_lines(spark, folder), lake)
 
 
-def export_silver_json(spark: SparkSession, folder: str, single_file: bool = True) -> DataFrame:
+def export_silver_json(spark: SparkSession, folder: str, single_file: bool = False) -> DataFrame:
     """Silver exported as JSON lines into a fresh folder, then read back."""
     out = new_run_root(spark, "silver-json")
     storage.export_json(_silver(spark, folder), out, single_file)
@@ -422,7 +422,7 @@ def parquet_round_trip(spark: SparkSession, folder: str, options: dict | None =
 
 def hourly_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly history with expected counts and anomaly flags, plus the next day forecast."""
-    return forecast.hourly_volume_forecast(_silver(spark, folder))
+    return forecast.hourly_volume_forecast(_silver(spark, folder), read_raw_events(spark, folder))
 
 
 # --- archive manifest -------------------------------------------------------------

@@ -164,8 +164,7 @@ def new_repos_per_day(kept_raw: DataFrame) -> DataFrame:
     """Distinct repositories created per UTC day (CreateEvent of ref type repository)."""
     created = kept_raw.where((F.col("type") == "CreateEvent") & (F.col("payload.ref_type") == "repository"))
     return (created.groupBy(utc_date("event_time").alias("event_date"))
-                   .agg(F.count_distinct("repo.id").alias("created"))
-                   .where(F.col("created") > 0))
+                   .agg(F.count_distinct("repo.id").alias("created")))
 
 
 def pr_actions_per_day(kept_raw: DataFrame) -> DataFrame:

@@ -13,27 +13,26 @@ Model (all Spark aggregations over hour-sized tables):
 The fitted tables have 24 and 7 rows, whatever the data size.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourglass.functions.times import MICROS_PER_HOUR, hour_index, iso_weekday, utc_hour_of_day
+from hourglass.functions.times import MICROS_PER_HOUR, archive_hour_index, hour_index, iso_weekday, utc_hour_of_day
 from hourglass.plans.lake import materialize
 
 FORECAST_COLUMNS = ["hour_start", "kind", "events", "expected", "lower", "upper", "is_anomaly"]
 
 
-def hourly_series(silver: DataFrame, max_gap_hours: int = 72) -> DataFrame:
-    """Events per UTC hour over the recent span, empty hours as 0.
+def hourly_series(silver: DataFrame, archives: DataFrame) -> DataFrame:
+    """Events per UTC hour over the span of the archives, empty hours as 0.
 
-    The span ends at the last hour with events and starts after the last gap
-    longer than ``max_gap_hours``, so stray far-past times (such as the epoch
-    itself) do not stretch the series over years of empty hours.  Only the
-    hour-sized table of counts is ordered.
+    ``archives`` holds the names of the landed archives in ``source_file``.
+    Their first and last hour bound the series, so an outage of any length
+    keeps the history before it, and stray times far outside the archives do
+    not stretch it.
     """
     counts = silver.groupBy(hour_index("event_time").alias("h")).agg(F.count(F.lit(1)).alias("events"))
-    gaps = counts.select("h", (F.col("h") - F.lag("h").over(Window.orderBy("h"))).alias("gap"))
-    span = gaps.agg(F.coalesce(F.max(F.when(F.col("gap") > max_gap_hours, F.col("h"))), F.min("h")).alias("lo"),
-                    F.max("h").alias("hi"))
+    hour = archive_hour_index("source_file")
+    span = archives.agg(F.min(hour).alias("lo"), F.max(hour).alias("hi")).where("lo IS NOT NULL")
     hours = span.select(F.explode(F.sequence("lo", "hi")).alias("h"))
     return (hours.join(counts, "h", "left")
                  .select(F.timestamp_micros(F.col("h") * MICROS_PER_HOUR).alias("hour_start"),
@@ -81,7 +80,7 @@ def forecast_next_day(series: DataFrame, horizon_hours: int = 24, z: float = 3.0
                   .select(*FORECAST_COLUMNS))
 
 
-def hourly_volume_forecast(silver: DataFrame, horizon_hours: int = 24, z: float = 3.0) -> DataFrame:
+def hourly_volume_forecast(silver: DataFrame, archives: DataFrame, horizon_hours: int = 24, z: float = 3.0) -> DataFrame:
     """Silver is aggregated once into the hour series, which the fit reads several times."""
-    return forecast_next_day(materialize(hourly_series(silver)), horizon_hours, z)
+    return forecast_next_day(materialize(hourly_series(silver, archives)), horizon_hours, z)
 

@@ -44,7 +44,8 @@ def sessions(df: DataFrame, key: str, ts: str, gap_seconds: int = 1800,
 
     # Start time of the session each row belongs to: latest start at or before it,
     # looking into earlier buckets when this bucket has none before the row.
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # A range frame: rows with equal times belong together, whatever their order.
+    upto = w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     local = flagged.withColumn("_local", F.max(F.when(F.col("_start"), F.col(ts))).over(upto))
     starts = (flagged.groupBy(key, "_b").agg(F.max(F.when(F.col("_start"), F.col(ts))).alias("_bucket_start"))
                    .withColumn("_earlier", F.max("_bucket_start").over(

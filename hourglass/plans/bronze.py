@@ -136,7 +136,7 @@ def land_bronze(lines: DataFrame, bronze: str) -> None:
 
 
 def bronze_line_counts(spark: SparkSession, bronze: str) -> DataFrame:
-    return (spark.read.text(bronze).groupBy(F.col("source_file").cast("string").alias("source_file"))
+    return (spark.read.text(bronze, lineSep="\n").groupBy(F.col("source_file").cast("string").alias("source_file"))
                  .agg(F.count(F.lit(1)).alias("lines")))
 
 

@@ -7,6 +7,8 @@ own output, so running again with the same archives leaves every table as it
 was.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,13 +20,13 @@ from hourglass.sources.archives import read_bronze_lines, read_gzip_lines
 
 
 def fetch_and_land(spark: SparkSession, urls: DataFrame, lake: Lake) -> DataFrame:
-    """Fetch archives into the lake's staging folder and land the good ones in bronze.
+    """Fetch archives into a new staging folder of the lake and land the good ones in bronze.
 
     The fetch status is stored before anything reads it, so the downloads run
     exactly once; only archives that passed verification are landed.
     """
     status_path = f"{lake.root}/ingest/fetch_status"
-    fetch_archives(spark, urls, f"{lake.root}/ingest/staging").write.mode("overwrite").parquet(status_path)
+    fetch_archives(spark, urls, f"{lake.root}/ingest/staging-{uuid.uuid4().hex[:12]}").write.mode("overwrite").parquet(status_path)
     status = spark.read.parquet(status_path)
     good = [r.path for r in status.where("ok").select("path").collect()]
     if good:
@@ -36,7 +38,7 @@ def archives_to_gold(spark: SparkSession, urls: DataFrame, lake: Lake) -> DataFr
     """Run the whole chain; one row per stored table with its row count."""
     fetch_and_land(spark, urls, lake)
     bronze = read_bronze_lines(spark, lake.bronze)
-    bronze_rows = spark.read.text(lake.bronze).count()
+    bronze_rows = spark.read.text(lake.bronze, lineSep="\n").count()
     silver = build_silver_from_lines(spark, bronze, lake)
     gold = build_gold(spark, silver, lake)
     head = spark.createDataFrame([("bronze", bronze_rows), ("silver", silver.count())],

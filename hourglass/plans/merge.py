@@ -23,9 +23,11 @@ def merge_lines_into_silver(spark: SparkSession, lines: DataFrame, lake: Lake) -
     (bad_lines_of(parsed).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("source_file").parquet(lake.quarantine_lines))
     stored = read_silver(spark, lake.silver)
-    batch = silver_from_parsed_events(events_of(parsed))
+    batch = materialize(silver_from_parsed_events(events_of(parsed)))
 
-    current = stored.select(F.col("event_id").alias("_id"), F.col("event_time").alias("_old_time"),
+    # only the stored copies of ids in the batch, so a small batch can be broadcast
+    arriving = batch.select(F.col("event_id").alias("_new"))
+    current = stored.join(arriving, stored["event_id"].eqNullSafe(arriving["_new"]), "left_semi").select(F.col("event_id").alias("_id"), F.col("event_time").alias("_old_time"),
                             F.col("event_date").alias("_old_date"))
     compared = batch.join(current, batch["event_id"].eqNullSafe(current["_id"]), "left")
     winners = materialize(compared.where(F.col("_id").isNull() & F.col("_old_time").isNull()
@@ -39,6 +41,11 @@ def merge_lines_into_silver(spark: SparkSession, lines: DataFrame, lake: Lake) -
                   .join(replaced, stored["event_id"].eqNullSafe(replaced["_rid"]), "left_anti"))
     rewrite = kept.select(*SILVER_BY_DATE.fieldNames()).unionByName(winners.select(*SILVER_BY_DATE.fieldNames()))
     rewrite = materialize(rewrite)
+    # a day that loses its last event is overwritten by a row without a time, which readers skip
+    emptied = changed_dates.join(rewrite.select("event_date").distinct(), "event_date", "left_anti")
+    blanks = emptied.select(*(F.col(f.name) if f.name == "event_date" else F.lit(None).cast(f.dataType).alias(f.name)
+                              for f in SILVER_BY_DATE))
+    rewrite = rewrite.unionByName(materialize(blanks))
     if not rewrite.isEmpty():
         (rewrite.repartitionByRange("event_date", "event_id").write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(lake.silver))

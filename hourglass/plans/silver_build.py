@@ -26,7 +26,8 @@ def write_silver(silver: DataFrame, path: str) -> None:
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(SILVER_BY_DATE).parquet(path)
+    """Stored silver; a row without a time only marks a day that a merge emptied."""
+    return spark.read.schema(SILVER_BY_DATE).parquet(path).where("event_time IS NOT NULL")
 
 
 def silver_from_events(raw: DataFrame) -> DataFrame:
@@ -77,7 +78,7 @@ WITH t AS (SELECT source_file, line_no, regexp_replace(line, '^\\s+|\\s+$', '',
 v AS (SELECT * FROM t WHERE CASE WHEN json_valid(s) THEN json_type(s) = 'OBJECT' ELSE false END),
 f AS (
   SELECT source_file, line_no,
-         CASE WHEN json_type(s, '$.id') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE') THEN s ->> '$.id' END AS event_id,
+         CASE WHEN json_type(s, '$.id') = 'VARCHAR' THEN s ->> '$.id' END AS event_id,
          CASE WHEN json_type(s, '$.type') = 'VARCHAR' THEN s ->> '$.type' END AS event_type,
          CASE WHEN json_type(s, '$.actor.id') IN ('BIGINT', 'UBIGINT') THEN CAST(s ->> '$.actor.id' AS BIGINT) END AS actor_id,
          lower(CASE WHEN json_type(s, '$.actor.login') = 'VARCHAR' THEN s ->> '$.actor.login' END) AS actor_login,

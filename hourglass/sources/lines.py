@@ -3,13 +3,13 @@
 A line is an event when, trimmed, it is one JSON object.  Parsing uses the
 fixed raw schema in permissive mode with partial results, so an unknown field
 is ignored and a value of the wrong JSON type (a quoted number for
-``actor.id``) nulls only that field, not the whole event.
+``actor.id``, a number for a text) nulls only that field, not the whole event.
 """
 
 import json
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,21 +33,46 @@ def parse_raw_lines(lines: DataFrame) -> DataFrame:
             .select("source_file", "line_no", "valid", F.when(F.col("valid"), event_id).alias("event_id")))
 
 
+def _with_variants(kind: T.DataType) -> T.DataType:
+    """The type with every text in it replaced by a variant, which keeps a JSON value's own type."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _with_variants(f.dataType)) for f in kind])
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_with_variants(kind.elementType))
+    return T.VariantType() if isinstance(kind, T.StringType) else kind
+
+
+def _texts_only(value: Column, kind: T.DataType) -> Column:
+    """``value`` as ``kind``: variants that hold JSON strings as text, others NULL."""
+    if isinstance(kind, T.StructType):
+        fields = [_texts_only(value.getField(f.name), f.dataType).alias(f.name) for f in kind]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(kind, T.ArrayType):
+        return F.transform(value, lambda item: _texts_only(item, kind.elementType))
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string")) if isinstance(kind, T.StringType) else value
+
+
+def _parsed(line: str) -> Column:
+    return F.from_json(strip_space(line), _with_variants(RAW_EVENT), PARSE_OPTIONS)
+
+
+def _strict(parsed: str) -> Column:
+    return _texts_only(F.col(parsed), RAW_EVENT)
+
+
 def parse_events(lines: DataFrame, keep: tuple[str, ...] = ("source_file", "line_no")) -> DataFrame:
     """Valid lines parsed into raw nested events with the fixed schema."""
-    parsed = F.from_json(strip_space("line"), RAW_EVENT, PARSE_OPTIONS)
-    return (classify_lines(lines).where("valid")
-            .select(parsed.alias("_e"), *keep).select("_e.*", *keep))
+    return (classify_lines(lines).where("valid").withColumn("_json", _parsed("line"))
+            .select(_strict("_json").alias("_e"), *keep).select("_e.*", *keep))
 
 
 def parse_lines_once(lines: DataFrame) -> DataFrame:
     """Every non-blank line with ``valid``, the parsed event (valid lines) and
     the text (bad lines only), so one JSON parse feeds both silver and the
     quarantine.  Callers that use it twice should materialise it."""
-    parsed = F.from_json(strip_space("line"), RAW_EVENT, PARSE_OPTIONS)
-    return classify_lines(lines).select(
+    return classify_lines(lines).withColumn("_json", _parsed("line")).select(
         "source_file", "line_no", "valid",
-        F.when(F.col("valid"), parsed).alias("event"),
+        F.when(F.col("valid"), _strict("_json")).alias("event"),
         F.when(~F.col("valid"), F.col("line")).alias("line"))
 
 

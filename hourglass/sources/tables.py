@@ -7,6 +7,8 @@ report that needs three columns of the raw events reads only those.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hourglass.schemas import LANDED_EVENT
+
 RAW_EVENTS = "gh_events"
 ARCHIVE_LINES = "archive_lines"
 FETCH_LOG = "fetch_attempts"
@@ -22,8 +24,8 @@ def read_table(spark: SparkSession, folder: str, name: str, options: dict | None
 
 
 def read_raw_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed nested events, one row per JSON record, with ``source_file``."""
-    return read_table(spark, folder, RAW_EVENTS)
+    """Landed nested events, read with their fixed schema, with ``source_file``."""
+    return spark.read.schema(LANDED_EVENT).parquet(table_path(folder, RAW_EVENTS))
 
 
 def read_archive_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,7 +34,7 @@ def test_wrong_type_nulls_only_that_field(spark):
     assert events[2].actor.id is None and events[2].actor.login == "Bo"
     assert events[1].actor.id == 10
     assert events[3].created_at == "2025-02-03T00:02:00Z"
-    assert events[9].id == "9"
+    assert events[9].id is None and events[9].type == "WatchEvent"
 
 
 def test_bad_lines_are_kept_for_quarantine(spark):
@@ -47,3 +47,20 @@ def test_sample_of_first_archive(spark):
     text = dict(LINES)
     assert [(r.line_no, r.is_valid_json, r.text) for r in rows] == [
         (n, True, text[n][:100]) for n in (1, 2, 3)]
+
+
+def test_lines_that_only_resemble_one_object_are_bad(spark):
+    # made up: two objects, trailing text, a brace too many, single quotes; the last line is good
+    texts = ['{"a":1} {"b":2}', '{"a":1} junk}', '{"a":1}}', "{'a':1}", '{"a":{"b":[1,2]}}']
+    lines = spark.createDataFrame([("2025-02-03-0.json", i, t) for i, t in enumerate(texts)],
+                                  "source_file string, line_no long, line string")
+    assert sorted(r.line_no for r in bad_lines(lines).collect()) == [0, 1, 2, 3]
+
+
+def test_texts_of_other_json_types_are_null(spark):
+    # made up: a number, a boolean and an object where text belongs
+    text = '{"id":"1","type":true,"actor":{"id":5,"login":77},"repo":{"name":{"a":1}},"payload":{"commits":[{"sha":3,"message":"m"}]}}'
+    lines = spark.createDataFrame([("2025-02-03-0.json", 1, text)], "source_file string, line_no long, line string")
+    event = parse_events(lines).first()
+    assert (event.id, event.type, event.actor.id, event.actor.login, event.repo.name) == ("1", None, 5, None, None)
+    assert (event.payload.commits[0].sha, event.payload.commits[0].message) == (None, "m")
