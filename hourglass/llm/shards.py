@@ -3,8 +3,8 @@
 Documents that share a link value are neighbours.  Every document starts in a
 shard given by its hash.  In each pass a joined count of neighbours per shard
 gives every document the shards most of its neighbours are in, and it moves
-there as far as the quota of free places allows.  A group larger than a shard
-aims at as many shards as it fills.  Afterwards unlinked documents fill the
+there as far as the quota of free places allows.  A large group aims at as
+many shards as it needs beside others.  Afterwards unlinked documents fill the
 free places, so that shard sizes differ by one document at most.
 
 All steps are joins and aggregations over narrow rows.  Quotas are granted by
@@ -22,6 +22,8 @@ from hourglass.plans.lake import materialize
 
 PASSES = 3
 QUOTA_BUCKETS = 1024
+# How much of a shard one group counts on; its other places are left to other groups.
+GROUP_FILL = 0.75
 
 
 def assign_shards(rows: DataFrame, link_column: str, order_columns: list[str], shards: int) -> DataFrame:
@@ -65,7 +67,7 @@ def _move(linked: DataFrame, link: str, order: list[str], places: list[int], tur
     by_size = Window.partitionBy(link).orderBy(F.desc("n"), F.xxhash64(link, "shard"))
     aims = (linked.groupBy(link, "shard").agg(F.count("*").alias("n"), F.first("__members").alias("m"))
                   .withColumn("rank", F.row_number().over(by_size))
-                  .where(F.col("rank") <= F.ceil(F.col("m") / max(1, min(places))))
+                  .where(F.col("rank") <= F.ceil(F.col("m") / (GROUP_FILL * max(1, min(places)))))
                   .groupBy(link).agg(F.sort_array(F.collect_list("shard")).alias("__aims")))
     draw = F.xxhash64(*order, link, F.lit(turn))
     home = F.array_contains("__aims", F.col("shard"))
