@@ -13,9 +13,10 @@ Scale:
 * All orders put frequent shingles last, by a fixed-size table of counts over
   the whole corpus, so a passage that many documents share stays out of
   prefixes unless a document holds little else.
-* Each set has a small bitmap of parities.  Bits that differ between two sets
-  bound their difference from below, which rules out most candidate pairs
-  before their sets are fetched, and never a similar one.
+* Where two sets first meet in their order bounds what they can share, and each
+  set has a small bitmap of parities whose differing bits bound the difference
+  of two sets from below.  Both are tested inside the join on prefix shingles,
+  so most dissimilar pairs never become rows; a similar pair always passes.
 * Large groups of near copies are merged first by comparing each document with
   one well-matching partner per pass.  Then every remaining candidate pair
   across different groups is compared, so no link is lost and the pairs inside
@@ -23,10 +24,11 @@ Scale:
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourglass.llm.arrays import mix, shingle_sets, text_slices
@@ -39,6 +41,8 @@ COUNT_BLOCK = 1 << 14
 ORDERS = 3
 MERGE_PASSES = 2
 PARITY_WORDS = 16
+FOLDS = 4
+LEADERS = 4
 
 
 def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -72,7 +76,7 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     for order in orders:
         nodes = nodes.join(if_small(materialize(_meeting(nodes, order, percent))), "node", "left_semi")
     nodes = materialize(nodes)
-    shared = nodes.select("node", "n", F.explode("prefix0").alias("token"))
+    shared = nodes.select("node", "n", *_folded("parity"), F.posexplode("prefix0").alias("place", "token"))
     parities = nodes.select("node", "n", "parity")
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,7 +138,7 @@ def _lists(values: list[np.ndarray]) -> pa.Array:
 
 
 def _prefix(shingles: np.ndarray, order: int, levels: np.ndarray, percent: int) -> np.ndarray:
-    """The first shingles of a set under one order: rare ones first, then by hash.
+    """The first shingles of a set, in one order: rare ones first, then by hash.
 
     Two sets that reach the threshold cannot miss each other here: at least
     ``percent`` of either set is common to both.
@@ -144,7 +148,7 @@ def _prefix(shingles: np.ndarray, order: int, levels: np.ndarray, percent: int)
     size = len(shingles) - -(-percent * len(shingles) // 100) + 1
     keys = mix(shingles ^ np.uint64(order * 0x5851F42D4C957F2D)) >> np.uint64(5)
     keys |= levels[(shingles >> np.uint64(44)).astype(np.int64)].astype(np.uint64) << np.uint64(59)
-    return np.partition(keys, size - 1)[:size].view(np.int64) if size < len(keys) else keys.view(np.int64)
+    return np.sort(np.partition(keys, size - 1)[:size] if size < len(keys) else keys).view(np.int64)
 
 
 def _frequency_levels(texts: DataFrame, words: int) -> np.ndarray:
@@ -189,28 +193,46 @@ def _parities(shingles: np.ndarray) -> np.ndarray:
 
 
 def _possible(pairs: DataFrame, parities: DataFrame, percent: int) -> DataFrame:
-    """The (a, b) pairs whose bitmaps leave room for the similarity."""
+    """The pairs (a, b) whose bitmaps leave room for the similarity, with the number of bits ``apart``."""
     side = lambda end: parities.select(F.col("node").alias(end), F.col("n").alias(f"n_{end}"), F.col("parity").alias(f"p_{end}"))
     both = pairs.join(if_small(side("a"), 100_000), "a").join(if_small(side("b"), 100_000), "b")
     apart = sum(F.bit_count(F.get("p_a", F.lit(i)).bitwiseXOR(F.get("p_b", F.lit(i)))) for i in range(PARITY_WORDS))
-    return both.where(apart * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)).select(*pairs.columns)
+    return (both.withColumn("apart", apart)
+                .where(F.col("apart") * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent))
+                .select(*pairs.columns, "apart"))
 
 
-def _similar_size(a: str, b: str, percent: int):
-    return (F.col(a) * 100 >= F.col(b) * percent) & (F.col(b) * 100 >= F.col(a) * percent)
+def _folded(parity: str) -> list:
+    """The bitmap folded to a few numbers, which still bound a difference from below."""
+    return [reduce(Column.bitwiseXOR, [F.get(parity, F.lit(i)) for i in range(k, PARITY_WORDS, FOLDS)]).alias(f"fold{k}")
+            for k in range(FOLDS)]
+
+
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """Whether two sets that first meet in a token at their ``place`` can be similar enough."""
+    united = (F.col(f"{a}.n") + F.col(f"{b}.n"))
+    room = lambda end: (F.col(f"{end}.n") - F.col(f"{end}.place")) * (100 + percent) >= united * percent
+    apart = sum(F.bit_count(F.col(f"{a}.fold{k}").bitwiseXOR(F.col(f"{b}.fold{k}"))) for k in range(FOLDS))
+    return room(a) & room(b) & (apart * (100 + percent) <= united * (100 - percent)) & (F.col(f"{a}.component") != F.col(f"{b}.component"))
 
 
 def _partners(placed: DataFrame, parities: DataFrame, turn: int, percent: int) -> DataFrame:
-    """For each node, the partner outside its group that shares most tokens.
+    """For each node, its most promising partners outside its group.
 
-    Partners are chosen among one leader per token, drawn anew each turn.
+    These are the one whose bitmap is closest, which tells small sets apart
+    well, and the one that shares most tokens, which serves large sets.  Each
+    token offers a few leaders from different groups, drawn anew each turn.
     """
-    leaders = placed.groupBy("token").agg(
-        F.min_by(F.struct("node", "n", "component"), F.xxhash64("component", F.lit(turn))).alias("leader"))
-    met = (placed.join(leaders, "token")
-                 .where((F.col("component") != F.col("leader.component")) & _similar_size("n", "leader.n", percent))
-                 .groupBy(F.col("node").alias("a"), F.col("leader.node").alias("b")).agg(F.count("*").alias("common")))
-    return _possible(met, parities, percent).groupBy("a").agg(F.max_by("b", F.struct("common", "b")).alias("b"))
+    drawn = placed.withColumn("draw", F.xxhash64("component", F.lit(turn)))
+    leaders = (drawn.groupBy("token", F.pmod("draw", F.lit(LEADERS)).alias("lane"))
+                    .agg(F.min_by(F.struct(*(c for c in placed.columns if c != "token")), F.struct("draw", F.xxhash64("node", F.lit(turn)))).alias("leader"))
+                    .groupBy("token").agg(F.collect_list("leader").alias("leaders")))
+    met = (placed.alias("own").join(leaders, "token").select("own.*", F.explode("leaders").alias("leader")).alias("own")
+                 .where(_may_link("own", "leader", percent))
+                 .groupBy(F.col("own.node").alias("a"), F.col("leader.node").alias("b")).agg(F.count("*").alias("common")))
+    best = _possible(met, parities, percent).groupBy("a").agg(
+        F.array_distinct(F.array(F.min_by("b", F.struct("apart", "b")), F.max_by("b", F.struct("common", "b")))).alias("b"))
+    return best.select("a", F.explode("b").alias("b"))
 
 
 def _pairs_across_groups(placed: DataFrame, parities: DataFrame, percent: int) -> DataFrame:
@@ -223,13 +245,11 @@ def _pairs_across_groups(placed: DataFrame, parities: DataFrame, percent: int) -
     mixed = (sizes.groupBy("token").agg(F.max_by("component", F.struct("members", "component")).alias("largest"),
                                         F.count("*").alias("groups")).where("groups > 1").drop("groups"))
     rows = materialize(placed.join(mixed, "token"))
-    outside = rows.where("component != largest").select("token", F.col("node").alias("a"), F.col("n").alias("na"),
-                                                        F.col("component").alias("ca"))
-    pairs = (outside.join(rows, "token")
-                   .where((F.col("ca") != F.col("component")) & _similar_size("na", "n", percent)
-                          & ((F.col("component") == F.col("largest")) | (F.col("a") < F.col("node"))))
-                   .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")))
-    return _possible(pairs, parities, percent).distinct()
+    outside, all_rows = rows.where("component != largest").alias("outside"), if_small(rows).alias("other")
+    once = (F.col("other.component") == F.col("other.largest")) | (F.col("outside.node") < F.col("other.node"))
+    pairs = (outside.join(all_rows, (F.col("outside.token") == F.col("other.token")) & once & _may_link("outside", "other", percent))
+                    .select(F.least("outside.node", "other.node").alias("a"), F.greatest("outside.node", "other.node").alias("b")).distinct())
+    return _possible(pairs, parities, percent).select("a", "b")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
