@@ -17,10 +17,10 @@ Scale:
   set has a small bitmap of parities whose differing bits bound the difference
   of two sets from below.  Both are tested inside the join on prefix shingles,
   so most dissimilar pairs never become rows; a similar pair always passes.
-* Large groups of near copies are merged first by comparing each document with
-  one well-matching partner per pass.  Then every remaining candidate pair
-  across different groups is compared, so no link is lost and the pairs inside
-  a group are never listed.
+* Large groups of near copies are merged first: over the prefix shingles that
+  many documents hold, each is compared with a few well-matching partners.  Then
+  every remaining candidate pair across different groups is compared, so no link
+  is lost and the pairs inside a group are never listed.
 """
 
 from collections.abc import Iterator
@@ -42,6 +42,7 @@ ORDERS = 3
 MERGE_PASSES = 2
 PARITY_WORDS = 16
 FOLDS = 4
+CROWD = 16
 LEADERS = 4
 
 
@@ -76,21 +77,24 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     for order in orders:
         nodes = nodes.join(if_small(materialize(_meeting(nodes, order, percent))), "node", "left_semi")
     nodes = materialize(nodes)
-    shared = nodes.select("node", "n", *_folded("parity"), F.posexplode("prefix0").alias("place", "token"))
+    listed = nodes.select("node", "n", *_folded("parity"), F.posexplode("prefix0").alias("place", "token"))
+    holders = listed.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
+    shared = materialize(listed.join(holders, "token"))
     parities = nodes.select("node", "n", "parity")
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, sets in _set_batches(batches, words):
-            yield pa.RecordBatch.from_arrays([_signatures(sets), _lists([s.view(np.int64) for s in sets])], ["node", "shingles"])
+            later = [_lists([_prefix(s, k, weights.value, percent) for s in sets]) for k in range(1, ORDERS)]
+            yield pa.RecordBatch.from_arrays([_signatures(sets), _lists([s.view(np.int64) for s in sets]), *later], ["node", "shingles", *orders[1:]])
 
     wanted = if_small(nodes.select("id").distinct())
-    sets = materialize(texts.join(wanted, "id", "left_semi").mapInArrow(full_sets, "node long, shingles array<long>")
-                            .join(nodes.select("node", *orders[1:]), "node"))
+    sets = materialize(texts.join(wanted, "id", "left_semi")
+                            .mapInArrow(full_sets, "node long, shingles array<long>, " + ", ".join(f"{o} array<long>" for o in orders[1:])))
 
     groups = shared.select("node").distinct().withColumn("component", F.col("node"))
     links = None
     for turn in range(MERGE_PASSES + 1):
-        placed = shared.join(groups, "node")
+        placed = (shared.where(F.col("holders") >= CROWD) if turn < MERGE_PASSES else shared).drop("holders").join(if_small(groups), "node")
         pairs = (_partners(placed, parities, turn, percent) if turn < MERGE_PASSES
                  else _pairs_across_groups(placed, parities, percent))
         found = _verified(pairs, sets, percent)
