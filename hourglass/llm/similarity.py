@@ -249,7 +249,7 @@ def _pairs_across_groups(placed: DataFrame, parities: DataFrame, percent: int) -
     mixed = (sizes.groupBy("token").agg(F.max_by("component", F.struct("members", "component")).alias("largest"),
                                         F.count("*").alias("groups")).where("groups > 1").drop("groups"))
     rows = materialize(placed.join(mixed, "token"))
-    outside, all_rows = rows.where("component != largest").alias("outside"), if_small(rows).alias("other")
+    outside, all_rows = rows.where("component != largest").alias("outside"), if_small(rows, 100_000).alias("other")
     once = (F.col("other.component") == F.col("other.largest")) | (F.col("outside.node") < F.col("other.node"))
     pairs = (outside.join(all_rows, (F.col("outside.token") == F.col("other.token")) & once & _may_link("outside", "other", percent))
                     .select(F.least("outside.node", "other.node").alias("a"), F.greatest("outside.node", "other.node").alias("b")).distinct())
