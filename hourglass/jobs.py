@@ -197,6 +197,26 @@ def actor_active_days(spark: SparkSession, folder: str) -> DataFrame:
     return activity.actor_active_days(_silver(spark, folder))
 
 
+def push_branch_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Pushes per repository, branch and UTC day."""
+    return activity.push_branch_activity(_kept_raw(spark, folder))
+
+
+def issue_to_pr_ratio_per_repo(spark: SparkSession, folder: str) -> DataFrame:
+    """Issues opened against pull requests opened, per repository."""
+    return activity.issue_to_pr_ratio_per_repo(_kept_raw(spark, folder))
+
+
+def repo_bus_factor(spark: SparkSession, folder: str) -> DataFrame:
+    """How many commit authors account for half of each repository's commits."""
+    return activity.repo_bus_factor(_silver(spark, folder))
+
+
+def actor_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Actors active again each number of days after their first day."""
+    return activity.actor_retention(_silver(spark, folder))
+
+
 def login_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Lower-cased logins that belong to two or more actor ids."""
     return activity.login_collisions(_silver(spark, folder))

@@ -173,6 +173,58 @@ def pr_actions_per_day(kept_raw: DataFrame) -> DataFrame:
                     .agg(_rows().alias("events")))
 
 
+def push_branch_activity(kept_raw: DataFrame) -> DataFrame:
+    """Pushes per repository, branch ref (as written; null is a group) and UTC day."""
+    return (kept_raw.where((F.col("type") == "PushEvent") & F.col("repo.id").isNotNull())
+                    .groupBy(F.col("repo.id").alias("repo_id"), F.col("payload.ref").alias("ref"),
+                             utc_date("event_time").alias("event_date"))
+                    .agg(_rows().alias("pushes")))
+
+
+def issue_to_pr_ratio_per_repo(kept_raw: DataFrame) -> DataFrame:
+    """Issues and pull requests opened per repository; the ratio is null without pull requests."""
+    opened = kept_raw.where(F.col("type").isin("IssuesEvent", "PullRequestEvent")
+                            & (F.col("payload.action") == "opened") & F.col("repo.id").isNotNull())
+    return (opened.groupBy(F.col("repo.id").alias("repo_id"))
+                  .agg(F.count_if(F.col("type") == "IssuesEvent").alias("issues_opened"),
+                       F.count_if(F.col("type") == "PullRequestEvent").alias("prs_opened"))
+                  .withColumn("ratio", F.when(F.col("prs_opened") > 0, F.col("issues_opened") / F.col("prs_opened"))))
+
+
+def repo_bus_factor(silver: DataFrame) -> DataFrame:
+    """Per repository: the fewest authors who together made half of its distinct commits.
+
+    Authors with equally many commits are counted as one row before any are
+    ranked, so a repository with very many authors is still a short list.
+    """
+    listed = (silver.where(F.col("repo_id").isNotNull()).select("repo_id", F.explode("commits").alias("c"))
+                    .where(F.col("c.sha").isNotNull() & F.col("c.author.email").isNotNull())
+                    .select("repo_id", F.lower(strip_space("c.author.email")).alias("author"), F.col("c.sha").alias("sha")))
+    levels = (listed.distinct().groupBy("repo_id", "author").agg(_rows().alias("each"))
+                    .groupBy("repo_id", "each").agg(_rows().alias("people")))
+    repo = Window.partitionBy("repo_id")
+    busier = repo.orderBy(F.desc("each")).rowsBetween(Window.unboundedPreceding, -1)
+    made = F.col("each") * F.col("people")
+    ranked = levels.select("repo_id", "each", made.alias("made"),
+                           F.sum("people").over(repo).alias("authors"), F.sum(made).over(repo).alias("commits"),
+                           F.coalesce(F.sum("people").over(busier), F.lit(0)).alias("people_before"),
+                           F.coalesce(F.sum(made).over(busier), F.lit(0)).alias("made_before"))
+    return (ranked.withColumn("missing", F.col("commits") - 2 * F.col("made_before"))
+                  .where((F.col("missing") > 0) & (F.col("missing") <= 2 * F.col("made")))
+                  .select("repo_id", "authors", "commits",
+                          F.expr("people_before + (missing + 2 * each - 1) div (2 * each)").alias("bus_factor")))
+
+
+def actor_retention(silver: DataFrame) -> DataFrame:
+    """Of the actors first seen on a day, how many are active each number of days later."""
+    days = silver.where(F.col("actor_id").isNotNull()).select("actor_id", utc_date("event_time").alias("day")).distinct()
+    counts = (days.withColumn("cohort_date", F.min("day").over(Window.partitionBy("actor_id")))
+                  .groupBy("cohort_date", F.datediff("day", "cohort_date").alias("days_after")).agg(_rows().alias("actors")))
+    first_day = F.when(F.col("days_after") == 0, F.col("actors"))
+    return (counts.withColumn("cohort_size", F.max(first_day).over(Window.partitionBy("cohort_date")))
+                  .withColumn("share", F.col("actors") / F.col("cohort_size")))
+
+
 def org_activity(kept_raw: DataFrame) -> DataFrame:
     """Per organisation: distinct events, repositories and actors, latest login."""
     latest = F.max_by(F.lower("org.login"), F.struct("event_time", "id"))
@@ -295,7 +347,7 @@ FROM kept_raw WHERE type = 'PushEvent' AND payload.size > coalesce(len(payload.c
 
 NEW_REPOS_PER_DAY_SQL = "WITH " + KEPT_RAW_CTE_SQL + """
 SELECT CAST(event_time AS DATE) AS event_date, count(DISTINCT repo.id) AS created FROM kept_raw
-WHERE type = 'CreateEvent' AND payload.ref_type = 'repository' GROUP BY 1 HAVING count(DISTINCT repo.id) > 0
+WHERE type = 'CreateEvent' AND payload.ref_type = 'repository' GROUP BY 1
 """
 
 PR_ACTIONS_PER_DAY_SQL = "WITH " + KEPT_RAW_CTE_SQL + """
@@ -324,3 +376,36 @@ SELECT actor_id, CAST(sum(len) AS BIGINT) AS active_days, min(f) AS first_day, m
        max(len) AS longest_streak
 FROM r GROUP BY 1
 """
+
+PUSH_BRANCH_ACTIVITY_SQL = "WITH " + KEPT_RAW_CTE_SQL + """
+SELECT repo.id AS repo_id, payload.ref AS ref, CAST(event_time AS DATE) AS event_date, count(*) AS pushes
+FROM kept_raw WHERE type = 'PushEvent' AND repo.id IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+ISSUE_TO_PR_RATIO_PER_REPO_SQL = "WITH " + KEPT_RAW_CTE_SQL + """
+SELECT repo_id, issues_opened, prs_opened, issues_opened::DOUBLE / nullif(prs_opened, 0) AS ratio FROM (
+  SELECT repo.id AS repo_id, count(*) FILTER (WHERE type = 'IssuesEvent') AS issues_opened,
+         count(*) FILTER (WHERE type = 'PullRequestEvent') AS prs_opened
+  FROM kept_raw WHERE payload.action = 'opened' AND repo.id IS NOT NULL GROUP BY 1)
+WHERE issues_opened + prs_opened > 0
+"""
+
+REPO_BUS_FACTOR_SQL = SILVER_CTE_SQL + """,
+listed AS (SELECT repo_id, unnest(commits) AS c FROM silver WHERE repo_id IS NOT NULL),
+made AS (SELECT repo_id, lower(regexp_replace(c.author.email, '^\\s+|\\s+$', '', 'g')) AS author, count(DISTINCT c.sha) AS n
+         FROM listed WHERE c.sha IS NOT NULL AND c.author.email IS NOT NULL GROUP BY 1, 2),
+ranked AS (SELECT repo_id, n, row_number() OVER w AS place, sum(n) OVER w AS so_far, sum(n) OVER (PARTITION BY repo_id) AS total
+           FROM made WINDOW w AS (PARTITION BY repo_id ORDER BY n DESC, author ROWS UNBOUNDED PRECEDING))
+SELECT repo_id, count(*) AS authors, CAST(max(total) AS BIGINT) AS commits,
+       min(place) FILTER (WHERE 2 * so_far >= total) AS bus_factor
+FROM ranked GROUP BY 1
+"""
+
+ACTOR_RETENTION_SQL = SILVER_CTE_SQL + """,
+days AS (SELECT DISTINCT actor_id, CAST(event_time AS DATE) AS day FROM silver WHERE actor_id IS NOT NULL),
+firsts AS (SELECT actor_id, min(day) AS cohort_date FROM days GROUP BY 1),
+sizes AS (SELECT cohort_date, count(*) AS cohort_size FROM firsts GROUP BY 1)
+SELECT cohort_date, CAST(day - cohort_date AS INTEGER) AS days_after, count(*) AS actors, cohort_size,
+       count(*)::DOUBLE / cohort_size AS share
+FROM days JOIN firsts USING (actor_id) JOIN sizes USING (cohort_date) GROUP BY cohort_date, day, cohort_size
+"""
