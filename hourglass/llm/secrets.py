@@ -63,6 +63,7 @@ def _spans(texts: DataFrame, rule: Rule) -> DataFrame:
     parts = matched.select("content", F.posexplode(F.arrays_zip(
         lengths(F.split("text", rule.pattern, -1)).alias("gap"), lengths(F.col("hits")).alias("hit"),
         lengths(F.regexp_extract_all("text", pattern, F.lit(rule.group))).alias("value"))).alias("at", "part"))
+    parts = parts.dropDuplicates(["content", "at"])  # of repeated rows
     end = F.sum(F.col("part.gap") + F.col("part.hit")).over(Window.partitionBy("content").orderBy("at"))
     return (parts.where("part.hit IS NOT NULL").withColumn("end", end.cast("int"))
                  .where(F.col("part.value") >= rule.least)
