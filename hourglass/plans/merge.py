@@ -1,54 +1,78 @@
-"""Upsert a batch of raw archive lines into stored silver.
+"""Upsert batches of events into stored silver.
 
-Only the ``event_date`` partitions that change are rewritten (dynamic
-partition overwrite).  A batch row wins over the stored row for the same id
-only when its time is strictly earlier, so applying the same batch twice
-changes nothing the second time and no partition is rewritten.
+New ids are appended.  Only the ``event_date`` partitions that hold a copy to be
+replaced are rewritten (dynamic partition overwrite).  A batch row replaces the
+stored row of its id only when it comes strictly earlier, so applying the same
+batch twice changes nothing the second time.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.plans.lake import Lake, materialize
 from hourglass.plans.silver_build import (SILVER_BUILD_FROM_EVENTS_SQL, SILVER_BUILD_FROM_LINES_SQL, read_silver,
                                           silver_from_parsed_events)
-from hourglass.schemas import SILVER_BY_DATE
 from hourglass.sources.lines import bad_lines_of, events_of, parse_lines_once
 
 
-def merge_lines_into_silver(spark: SparkSession, lines: DataFrame, lake: Lake) -> DataFrame:
-    """Merge the batch's valid events into ``lake.silver``; return the merged table."""
-    parsed = materialize(parse_lines_once(lines))
-    # keyed by archive: landing the same batch again replaces its own rows
-    (bad_lines_of(parsed).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source_file").parquet(lake.quarantine_lines))
-    stored = read_silver(spark, lake.silver)
-    batch = materialize(silver_from_parsed_events(events_of(parsed)))
+def read_stored_events(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The events stored at ``path``; none before the first batch has been written."""
+    try:
+        return read_silver(spark, path, schema)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
 
-    # only the stored copies of ids in the batch, so a small batch can be broadcast
+def upsert_events(batch: DataFrame, path: str, order: list[str]) -> None:
+    """Bring the events stored at ``path`` up to date with a batch.
+
+    The batch has each id once (NULL counts as an id), an ``event_date`` and
+    the columns ``order``, by which copies of one id are compared: the first
+    stays, and on a tie the stored one.
+    """
+    spark, batch = batch.sparkSession, materialize(batch)
+    stored = read_stored_events(spark, path, batch.schema)
+    # the range of arriving ids lets the scan skip most stored files
+    low, high = batch.agg(F.min("event_id"), F.max("event_id")).first()
+    in_range = F.col("event_id").isNull() if low is None else F.col("event_id").isNull() | F.col("event_id").between(low, high)
     arriving = batch.select(F.col("event_id").alias("_new"))
-    current = stored.join(arriving, stored["event_id"].eqNullSafe(arriving["_new"]), "left_semi").select(F.col("event_id").alias("_id"), F.col("event_time").alias("_old_time"),
-                            F.col("event_date").alias("_old_date"))
-    compared = batch.join(current, batch["event_id"].eqNullSafe(current["_id"]), "left")
-    winners = materialize(compared.where(F.col("_id").isNull() & F.col("_old_time").isNull()
-                                         | (F.col("event_time") < F.col("_old_time"))))
+    current = (stored.where(in_range).join(arriving, F.col("event_id").eqNullSafe(F.col("_new")), "left_semi")
+                     .select(F.col("event_id").alias("_id"), F.struct(*order).alias("_old"), F.col("event_date").alias("_old_date")))
+    compared = materialize(batch.join(current, F.col("event_id").eqNullSafe(F.col("_id")), "left")
+                                .where(F.col("_old").isNull() | (F.struct(*order) < F.col("_old"))))
+    better = compared.where(F.col("_old").isNotNull())
+    if not better.isEmpty():
+        _replace(stored, better, path)
+    (compared.where(F.col("_old").isNull()).select(*batch.columns).repartitionByRange("event_date", "event_id")
+             .write.mode("append").partitionBy("event_date").parquet(path))
+
 
-    changed_dates = (winners.select("event_date")
-                     .union(winners.where(F.col("_old_date").isNotNull()).select(F.col("_old_date").alias("event_date")))
-                     .distinct())
-    replaced = winners.select(F.col("event_id").alias("_rid"))
+def _replace(stored: DataFrame, better: DataFrame, path: str) -> None:
+    """Rewrite the days that lose or gain a copy of an event."""
+    changed_dates = better.select("event_date").union(better.select("_old_date")).distinct()
+    replaced = better.select(F.col("event_id").alias("_rid"))
     kept = (stored.join(changed_dates, "event_date", "left_semi")
-                  .join(replaced, stored["event_id"].eqNullSafe(replaced["_rid"]), "left_anti"))
-    rewrite = kept.select(*SILVER_BY_DATE.fieldNames()).unionByName(winners.select(*SILVER_BY_DATE.fieldNames()))
-    rewrite = materialize(rewrite)
+                  .join(replaced, F.col("event_id").eqNullSafe(F.col("_rid")), "left_anti"))
+    # interrupted writes can leave two stored copies of an id, hence distinct
+    rewrite = materialize(kept.select(*stored.columns).unionByName(better.select(*stored.columns).dropDuplicates(["event_id"])))
     # a day that loses its last event is overwritten by a row without a time, which readers skip
     emptied = changed_dates.join(rewrite.select("event_date").distinct(), "event_date", "left_anti")
     blanks = emptied.select(*(F.col(f.name) if f.name == "event_date" else F.lit(None).cast(f.dataType).alias(f.name)
-                              for f in SILVER_BY_DATE))
-    rewrite = rewrite.unionByName(materialize(blanks))
-    if not rewrite.isEmpty():
-        (rewrite.repartitionByRange("event_date", "event_id").write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(lake.silver))
+                              for f in stored.schema))
+    (rewrite.unionByName(materialize(blanks)).repartitionByRange("event_date", "event_id").write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(path))
+
+
+def merge_lines_into_silver(spark: SparkSession, lines: DataFrame, lake: Lake) -> DataFrame:
+    """Merge the batch's valid events into ``lake.silver``; return the merged table."""
+    parsed = materialize(parse_lines_once(lines))
+    # keyed by archive: landing the same batch again replaces its own rows
+    (bad_lines_of(parsed).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("source_file").parquet(lake.quarantine_lines))
+    upsert_events(silver_from_parsed_events(events_of(parsed)), lake.silver, ["event_time"])
     return read_silver(spark, lake.silver)
 
 

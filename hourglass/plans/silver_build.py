@@ -25,9 +25,9 @@ def write_silver(silver: DataFrame, path: str) -> None:
            .write.mode("overwrite").partitionBy("event_date").parquet(path))
 
 
-def read_silver(spark: SparkSession, path: str) -> DataFrame:
+def read_silver(spark: SparkSession, path: str, schema=SILVER_BY_DATE) -> DataFrame:
     """Stored silver; a row without a time only marks a day that a merge emptied."""
-    return spark.read.schema(SILVER_BY_DATE).parquet(path).where("event_time IS NOT NULL")
+    return spark.read.schema(schema).parquet(path).where("event_time IS NOT NULL")
 
 
 def silver_from_events(raw: DataFrame) -> DataFrame:

@@ -1,122 +1,71 @@
-"""Streaming silver: deduplicate events by id as archives land, exactly once.
-
-Raw line archives are parsed once: a first query writes every non-blank line
-with its validity, parsed event and (for bad lines) text to a Parquet file
-sink, ``<out>/parsed_lines``.  Two queries then stream from that sink, whose
-commit log lets them see only committed files, each with its own checkpoint:
-
-* the **event query** flattens and cleans rows (all stateless), then
-  ``dropDuplicates("event_id")`` keeps every id it has seen in Spark's state
-  store (partitioned by id across executors; use the RocksDB provider for
-  large state) so an id from an earlier batch is never emitted again.  Inside
-  one micro-batch the first copy met is kept, which assumes valid copies of
-  one id are identical (state holds keys only, not rows to compare with).
-  Rows go to a Parquet file sink, whose commit log makes the output
-  exactly-once.
-* the **side query** (``foreachBatch``) quarantines bad lines per batch and
-  keeps the one row for all NULL ids, chosen with ``min_by``: the earliest
-  time, then the smallest (archive, line), as the batch build does.  Both
-  outputs are written per batch id, so a replayed batch rewrites the same
-  folders.
-
-Landed nested events (one file per archive) use the same two queries without
-the parse step; their NULL-id row is the copy from the earliest archive, then
-the earliest time.
+"""Streaming silver: events deduplicated by id as archives land, exactly once.
+
+Each micro-batch is reduced to the first copy of every id and merged into the
+stored table, which serves as the memory of ids seen: an id that is stored
+already is not written again, unless a later archive brings a copy that the
+batch build would prefer, which then replaces it.  So the table does not depend
+on how archives fall into batches.  Spark's checkpoint keeps the archives read;
+a batch replayed after a failure finds its rows stored and changes nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.functions.times import archive_hour_index, utc_date
-from hourglass.operators.silver import drop_null_time, flatten_events_typed, normalize_names
+from hourglass.operators.silver import drop_null_time, flatten_events_typed, keep_first_per_key, normalize_names
+from hourglass.plans.lake import materialize
+from hourglass.plans.merge import read_stored_events, upsert_events
 from hourglass.schemas import ARCHIVE_LINE, FLAT_COLUMNS, LANDED_EVENT, SILVER_BY_DATE
-from hourglass.sources.lines import PARSED_LINE, bad_lines_of, events_of, parse_lines_once
-from hourglass.streaming.state import batch_dir, is_dir, latest_done, mark_done
+from hourglass.sources.lines import bad_lines_of, events_of, parse_lines_once
 
-NULL_ID = "null_id"
 
+def _first_copies(raw: DataFrame, order: list[str]) -> DataFrame:
+    """Cleaned events, one per id: the first in ``order``, whose columns are kept."""
+    rows = (flatten_events_typed(raw, keep=tuple(c for c in order if c in raw.columns))
+            .transform(drop_null_time).transform(normalize_names).withColumn("event_date", utc_date("event_time")))
+    if "archive_hour" in order:
+        rows = rows.withColumn("archive_hour", archive_hour_index("source_file"))
+    return keep_first_per_key(rows, "event_id", [F.col(c).asc() for c in order])
 
-def cleaned_rows(raw: DataFrame, keep: tuple[str, ...]) -> DataFrame:
-    """Stateless part of cleaning: flatten, parse time, drop timeless rows, lower-case."""
-    flat = flatten_events_typed(raw, keep=keep)
-    return (flat.transform(drop_null_time).transform(normalize_names)
-                .withColumn("event_date", utc_date("event_time"))
-                .withColumn("_archive_hour", archive_hour_index("source_file")))
 
-
-def _null_id_side(spark: SparkSession, out: str, order: list[str], parsed_lines: bool):
-    def process(batch: DataFrame, batch_id: int) -> None:
-        state = f"{out}/{NULL_ID}"
-        if parsed_lines:
-            bad_lines_of(batch).write.mode("overwrite").parquet(f"{out}/quarantine_lines/batch={batch_id}")
-            events = cleaned_rows(events_of(batch), ("source_file", "line_no"))
-        else:
-            events = cleaned_rows(batch, ("source_file",))
-        fields = SILVER_BY_DATE.fieldNames()
-        cols = fields + [c for c in order if c not in fields]
-        candidates = events.where(F.col("event_id").isNull()).select(*cols)
-        prev = latest_done(state, before=batch_id)
-        if prev is not None:
-            candidates = candidates.unionByName(spark.read.parquet(f"{batch_dir(state, prev)}/row"))
-        # min_by combines on every task, so NULL-id rows are never gathered in one place
-        best = (candidates.agg(F.min_by(F.struct(*cols), F.struct(*order)).alias("_best"))
-                          .where(F.col("_best").isNotNull()).select("_best.*"))
-        best.write.mode("overwrite").parquet(f"{batch_dir(state, batch_id)}/row")
-        mark_done(state, batch_id)
-    return process
-
-
-def start_dedup_queries(spark: SparkSession, stream: DataFrame, raw_events: DataFrame, out: str,
-                        checkpoint: str, order: list[str], parsed_lines: bool):
-    keyed = (raw_events.where(F.col("event_id").isNotNull())
-                       .dropDuplicates(["event_id"])
-                       .select(*SILVER_BY_DATE.fieldNames()))
-    events_query = (keyed.writeStream.format("parquet").partitionBy("event_date")
-                         .option("checkpointLocation", f"{checkpoint}/events")
-                         .trigger(availableNow=True).start(f"{out}/events"))
-    side_query = (stream.writeStream.foreachBatch(_null_id_side(spark, out, order, parsed_lines))
-                        .option("checkpointLocation", f"{checkpoint}/side")
-                        .trigger(availableNow=True).start())
-    return events_query, side_query
+def _run(stream: DataFrame, process, checkpoint: str) -> None:
+    (stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+           .trigger(availableNow=True).start().awaitTermination())
 
 
 def run_silver_ingest(spark: SparkSession, incoming: str, out: str, checkpoint: str,
-                      files_per_batch: int = 1) -> None:
+                      files_per_batch: int = 24) -> None:
     """Take every landed line archive not yet processed into silver, then stop.
 
     ``incoming`` holds archive-line files (source_file, line_no, line); files
     are taken oldest first.  Rerunning with the same checkpoint resumes where
-    the last run stopped.
+    the last run stopped.  Bad lines go to ``<out>/quarantine_lines``.
     """
-    lines = spark.readStream.schema(ARCHIVE_LINE).option("maxFilesPerTrigger", files_per_batch).parquet(incoming)
-    parse = (parse_lines_once(lines).writeStream.format("parquet")
-                  .option("checkpointLocation", f"{checkpoint}/parse")
-                  .trigger(availableNow=True).start(f"{out}/parsed_lines"))
-    parse.awaitTermination()
-    parsed = spark.readStream.schema(PARSED_LINE).parquet(f"{out}/parsed_lines")
-    events = cleaned_rows(events_of(parsed), ("source_file", "line_no"))
-    for q in start_dedup_queries(spark, parsed, events, out, checkpoint,
-                                 ["event_time", "source_file", "line_no"], parsed_lines=True):
-        q.awaitTermination()
+    def process(batch: DataFrame, batch_id: int) -> None:
+        parsed = materialize(parse_lines_once(batch))
+        bad_lines_of(parsed).write.mode("overwrite").parquet(f"{out}/quarantine_lines/batch={batch_id}")
+        order = ["event_time", "source_file", "line_no"]
+        upsert_events(_first_copies(events_of(parsed), order), f"{out}/events", order)
+
+    _run(spark.readStream.schema(ARCHIVE_LINE).option("maxFilesPerTrigger", files_per_batch).parquet(incoming),
+         process, checkpoint)
 
 
 def run_event_dedup(spark: SparkSession, incoming: str, out: str, checkpoint: str,
-                    files_per_batch: int = 24) -> None:
-    """Deduplicate landed nested events (one file per archive) by id, then stop."""
-    raw = spark.readStream.schema(LANDED_EVENT).option("maxFilesPerTrigger", files_per_batch).parquet(incoming)
-    events = cleaned_rows(raw, ("source_file",))
-    for q in start_dedup_queries(spark, raw, events, out, checkpoint,
-                                 ["_archive_hour", "event_time", "source_file"], parsed_lines=False):
-        q.awaitTermination()
+                    files_per_batch: int = 96) -> None:
+    """Deduplicate landed nested events by id, then stop.
+
+    The copy from the earliest archive stays; within it, that of the earliest time.
+    """
+    def process(batch: DataFrame, batch_id: int) -> None:
+        order = ["archive_hour", "event_time", "source_file"]
+        upsert_events(_first_copies(batch, order), f"{out}/events", order)
+
+    _run(spark.readStream.schema(LANDED_EVENT).option("maxFilesPerTrigger", files_per_batch).parquet(incoming),
+         process, checkpoint)
 
 
 def read_streamed_silver(spark: SparkSession, out: str, with_date: bool = True) -> DataFrame:
-    """The events emitted so far: the keyed rows plus the single NULL-id row."""
-    cols = SILVER_BY_DATE.fieldNames() if with_date else FLAT_COLUMNS
-    keyed = (spark.read.schema(SILVER_BY_DATE).parquet(f"{out}/events") if is_dir(f"{out}/events")
-             else spark.createDataFrame([], SILVER_BY_DATE))
-    last = latest_done(f"{out}/{NULL_ID}")
-    if last is None:
-        return keyed.select(*cols)
-    null_row = spark.read.parquet(f"{batch_dir(out + '/' + NULL_ID, last)}/row").select(*SILVER_BY_DATE.fieldNames())
-    return keyed.unionByName(null_row).select(*cols)
+    """The events stored so far, each id once."""
+    columns = SILVER_BY_DATE.fieldNames() if with_date else FLAT_COLUMNS
+    return read_stored_events(spark, f"{out}/events", SILVER_BY_DATE).select(*columns)
