@@ -1,8 +1,10 @@
 """Writers and readers with storage options: Parquet and JSON lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from hourglass.functions.jsontext import is_json_object, strip_space
 from hourglass.plans.lake import is_inside
 from hourglass.schemas import SILVER
 from hourglass.sources.listing import list_files
@@ -60,6 +62,31 @@ def read_json(spark: SparkSession, paths, schema, multi_line: bool = False) -> D
     return spark.read.schema(schema).option("multiLine", multi_line).option("mode", "PERMISSIVE").json(paths)
 
 
+def read_json_inferred(spark: SparkSession, paths, fields: dict[str, str]) -> DataFrame:
+    """Read JSON-lines files with a schema inferred from every line.
+
+    One row per line that is one JSON object: ``source_file`` (the file's name)
+    and a text column for each entry of ``fields``, which maps a column name to
+    a field path such as ``actor.id``.  Values are read as text, so a type that
+    drifts between lines loses none.  A field that no line has is NULL.
+    """
+    schema = spark.read.option("primitivesAsString", True).json(paths, lineSep="\n").schema
+    lines = spark.read.text(paths, lineSep="\n").select("value", F.col("_metadata.file_name").alias("source_file"))
+    events = lines.where(is_json_object("value")).select("source_file", F.from_json(strip_space("value"), schema).alias("event"))
+    return events.select("source_file", *(_text_at(schema, path).alias(name) for name, path in fields.items()))
+
+
+def _text_at(schema: T.StructType, path: str) -> Column:
+    """The field at ``path`` of ``event``, also below a field that mixes objects and other values."""
+    at, kind, rest = F.col("event"), schema, path.split(".")
+    while rest and isinstance(kind, T.StructType):
+        if rest[0] not in kind.fieldNames():
+            return F.lit(None).cast("string")
+        at, kind, rest = at[rest[0]], kind[rest[0]].dataType, rest[1:]
+    text = at if isinstance(kind, T.StringType) else F.to_json(at)
+    return F.get_json_object(text, "$." + ".".join(rest)) if rest else text
+
+
 def table_from_rows(spark: SparkSession, rows: list[tuple], schema) -> DataFrame:
     """A small table from literal rows, such as a storage check's sample."""
     return spark.createDataFrame(rows, schema)

@@ -128,3 +128,13 @@ def test_fetch_and_land_keeps_bad_archives_out_of_bronze(spark, tmp_path):
         counts = {r.source_file: r.n for r in read_bronze_lines(spark, lake.bronze)
                   .groupBy("source_file").agg(F.count(F.lit(1)).alias("n")).collect()}
         assert counts == {"2025-01-01-0.json": 5, "2025-01-01-1.json": 7}
+
+
+def test_inferred_json_keeps_values_of_drifting_types(spark, tmp_path):
+    # made-up lines: numbers as text, an object that is text elsewhere, bad lines
+    (tmp_path / "a.json").write_text('{"id": 12, "actor": {"id": "7"}}\n{"id": "12", "actor": "none"}\n'
+                                     '[{"id": 3}]\n{"id":\n\n{"id": null}\r\n')
+    fields = {"event_id": "id", "actor_id": "actor.id", "absent": "payload.push_id"}
+    got = storage.read_json_inferred(spark, str(tmp_path / "a.json"), fields).collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, [
+        ("a.json", "12", "7", None), ("a.json", "12", None, None), ("a.json", None, None, None)]))
