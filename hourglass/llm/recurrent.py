@@ -7,6 +7,7 @@ of short windows; scoring carries the state across windows, so every word is
 predicted from the whole document before it.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -134,22 +135,33 @@ def _gradients(model: RecurrentModel, before: np.ndarray, after: np.ndarray, sta
     return grads, state
 
 
-def train(model: RecurrentModel, words: np.ndarray, streams: int = 128, window: int = 24, rate: float = 0.01) -> None:
-    """One pass over a sequence of documents, each closed by the end id."""
-    length = (len(words) - 1) // streams
+def train(model: RecurrentModel, chunks: Iterable[np.ndarray], rate: float, most_streams: int = 512,
+          window: int = 24, least_turns: int = 80) -> int:
+    """One pass over chunks of whole documents, each closed by the end id; returns the number of words.
+
+    A chunk is read by many streams side by side, fewer in a short one.  They
+    overlap by a few words where the length does not divide evenly.
+    """
     moments = {name: (np.zeros_like(v), np.zeros_like(v)) for name, v in vars(model).items()}
-    state = np.zeros((streams, model.recurrent.shape[0]), np.float32)
-    before = words[:length * streams].reshape(streams, length).T
-    after = words[1:length * streams + 1].reshape(streams, length).T
-    steps = range(0, length, window)
-    for turn, t in enumerate(steps, 1):
-        grads, state = _gradients(model, before[t:t + window], after[t:t + window], state)
-        pace = np.float32(rate * (1 - (turn - 1) / len(steps)) * np.sqrt(1 - 0.99 ** turn) / (1 - 0.9 ** turn))
-        for name, grad in grads.items():
-            mean, square = moments[name]
-            mean += np.float32(0.1) * (grad - mean)
-            square += np.float32(0.01) * (grad * grad - square)
-            getattr(model, name)[...] -= pace * mean / (np.sqrt(square) + np.float32(1e-8))
+    turn = total = 0
+    for chunk in chunks:
+        words = np.concatenate([[model.start], chunk]).astype(np.int64)
+        streams = min(max(len(chunk) // (window * least_turns), 1), most_streams)
+        length = -(-len(chunk) // streams)
+        places = np.linspace(0, len(chunk) - length, streams).astype(np.int64) + np.arange(length)[:, None]
+        before, after = words[places], words[places + 1]
+        state = np.zeros((streams, model.recurrent.shape[0]), np.float32)
+        for t in range(0, length, window):
+            grads, state = _gradients(model, before[t:t + window], after[t:t + window], state)
+            turn += 1
+            pace = np.float32(rate * np.sqrt(1 - 0.99 ** turn) / (1 - 0.9 ** turn))
+            for name, grad in grads.items():
+                mean, square = moments[name]
+                mean += np.float32(0.1) * (grad - mean)
+                square += np.float32(0.01) * (grad * grad - square)
+                getattr(model, name)[...] -= pace * mean / (np.sqrt(square) + np.float32(1e-8))
+        total += len(chunk)
+    return total
 
 
 def document_scores(model: RecurrentModel, words: np.ndarray, bounds: np.ndarray, window: int = 64) -> np.ndarray:
