@@ -2,10 +2,12 @@
 
 Documents that share a link value are neighbours.  Every document starts in a
 shard given by its hash.  In each pass a joined count of neighbours per shard
-gives every document the shards most of its neighbours are in, and it moves
-there as far as the quota of free places allows.  A large group aims at as
-many shards as it needs beside others.  Afterwards unlinked documents fill the
-free places, so that shard sizes differ by one document at most.
+gives every document the shards that have room for its group and hold most of
+it, and it moves there as far as the quota of free places allows.  A group that
+fits in one shard moves as a whole or not at all; if refused, it aims at another
+shard in the next pass.  A large group aims at as many shards as it needs beside
+others.  Passes end when they settle no more documents.  Afterwards unlinked
+documents fill the free places, so that shard sizes differ by one at most.
 
 All steps are joins and aggregations over narrow rows.  Quotas are granted by
 hash buckets, so no task ranks a whole shard, and the only figures that reach
@@ -20,7 +22,8 @@ from pyspark.sql import functions as F
 from hourglass.llm.numbering import number_rows
 from hourglass.plans.lake import materialize
 
-PASSES = 3
+# Passes in a row that may settle nothing before the search ends.
+IDLE_PASSES = 2
 QUOTA_BUCKETS = 1024
 # How much of a shard one group counts on; its other places are left to other groups.
 GROUP_FILL = 0.75
@@ -41,8 +44,14 @@ def assign_shards(rows: DataFrame, link_column: str, order_columns: list[str], s
     marked = rows.join(groups, link_column, "left")
     start = F.pmod(F.xxhash64(*order_columns), F.lit(shards)).cast("int")
     linked = materialize(marked.where("__members > 1").withColumns({"shard": start, "__home": F.lit(False)}))
-    for turn in range(PASSES):
-        linked = materialize(_move(linked, link_column, order_columns, places, turn))
+    members = unsettled = linked.count()
+    homes, turn, idle = [0] * shards, 0, 0
+    while unsettled and idle < IDLE_PASSES:
+        moved = materialize(_move(linked, link_column, order_columns, places, homes, turn))
+        now = _homes(moved, shards)
+        turn, idle = turn + 1, idle + 1
+        if members - sum(now) < unsettled:
+            linked, homes, unsettled, idle = moved, now, members - sum(now), 0
 
     ranked = number_rows(linked, "shard", F.when(F.col("__home"), 0).otherwise(1), [*order_columns, link_column], "slot", total)
     limit = F.element_at(F.array(*map(F.lit, places)), F.col("shard") + 1)
@@ -62,18 +71,36 @@ def assign_shards(rows: DataFrame, link_column: str, order_columns: list[str], s
     return ranked.where("__fits").drop("__fits").unionByName(others)
 
 
-def _move(linked: DataFrame, link: str, order: list[str], places: list[int], turn: int) -> DataFrame:
-    """One pass: each row towards its neighbours' shards, within the quotas."""
-    by_size = Window.partitionBy(link).orderBy(F.desc("n"), F.xxhash64(link, "shard"))
-    aims = (linked.groupBy(link, "shard").agg(F.count("*").alias("n"), F.first("__members").alias("m"))
-                  .withColumn("rank", F.row_number().over(by_size))
-                  .where(F.col("rank") <= F.ceil(F.col("m") / (GROUP_FILL * max(1, min(places)))))
-                  .groupBy(link).agg(F.sort_array(F.collect_list("shard")).alias("__aims")))
+def _homes(linked: DataFrame, shards: int) -> list[int]:
+    """How many rows of each shard are where their group aims."""
+    found = {r.shard: r.n for r in linked.where("__home").groupBy("shard").agg(F.count("*").alias("n")).collect()}
+    return [found.get(s, 0) for s in range(shards)]
+
+
+def _aims(linked: DataFrame, link: str, places: list[int], homes: list[int]) -> DataFrame:
+    """The shards that each group with rows away from home should move to."""
+    held = linked.groupBy(link, "shard").agg(F.count("*").alias("n"), F.count_if("__home").alias("home"), F.first("__members").alias("m"))
+    if any(homes):  # before the first pass all shards are free, so a group's own ones do
+        away = held.groupBy(link).agg(F.first("m").alias("m"), F.sum("home").alias("home")).where("home < m").select(link, "m")
+        every = away.withColumn("shard", F.explode(F.array(*map(F.lit, range(len(places))))))
+        held = every.join(held.drop("m"), [link, "shard"], "left").fillna(0, ["n", "home"])
+    free = F.element_at(F.array(*(F.lit(max(p - h, 0)) for p, h in zip(places, homes))), F.col("shard") + 1)
+    share = F.ceil(F.col("m") / F.ceil(F.col("m") / (GROUP_FILL * max(1, min(places)))))
+    best = Window.partitionBy(link).orderBy(F.desc("fit"), F.desc("n"), F.xxhash64(link, "shard"))
+    before = F.coalesce(F.sum("fit").over(best.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return (held.withColumn("fit", F.least(share, free + F.col("home"))).withColumn("before", before)
+                .where("fit > 0 AND before < m").groupBy(link).agg(F.sort_array(F.collect_list("shard")).alias("__aims")))
+
+
+def _move(linked: DataFrame, link: str, order: list[str], places: list[int], homes: list[int], turn: int) -> DataFrame:
+    """One pass: each row towards its group's aims, within the quotas."""
+    aims = _aims(linked, link, places, homes)
     draw = F.xxhash64(*order, link, F.lit(turn))
-    home = F.array_contains("__aims", F.col("shard"))
-    target = F.when(home, F.col("shard")).otherwise(F.get("__aims", F.pmod(draw, F.size("__aims")).cast("int")))
-    wishes = materialize(linked.join(aims, link).withColumns({
-        "__home": home, "__target": target, "__bucket": F.pmod(F.shiftright(draw, 20), F.lit(QUOTA_BUCKETS))}).drop("__aims"))
+    home = F.coalesce(F.array_contains("__aims", F.col("shard")), F.col("__home"))
+    together = F.when(F.size("__aims") == 1, F.xxhash64(link, F.lit(turn))).otherwise(draw)
+    target = F.when(home | F.col("__aims").isNull(), F.col("shard")).otherwise(F.get("__aims", F.pmod(draw, F.size("__aims")).cast("int")))
+    wishes = materialize(linked.join(aims, link, "left").withColumns({
+        "__home": home, "__target": target, "__bucket": F.pmod(F.shiftright(together, 20), F.lit(QUOTA_BUCKETS))}).drop("__aims"))
     asked = wishes.groupBy("__target", "__home", "__bucket").agg(F.count("*").alias("n"))
     granted = Window.partitionBy("__target").orderBy(F.desc("__home"), "__bucket")
     room = F.element_at(F.array(*map(F.lit, places)), F.col("__target") + 1)
