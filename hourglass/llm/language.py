@@ -68,17 +68,18 @@ def _ngram_slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def train_language_model(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang",
                          texts_per_language: int = 4000) -> LanguageModel:
-    """Fit n-gram tables on about ``texts_per_language`` texts of each language.
+    """Fit n-gram tables on about ``texts_per_language`` different texts of each language.
 
-    Rows with a null text or language are ignored; the sample is drawn by a
-    hash of the text, so it is the same on every run.
+    Rows with a null text or language are ignored and copies count once.  The
+    sample is drawn by a hash of the text, so it is the same on every run.
     """
     known = labelled.where(F.col(text_column).isNotNull() & F.col(lang_column).isNotNull()).select(
         F.col(text_column).alias("text"), F.col(lang_column).cast("string").alias("lang"))
-    sizes = known.groupBy("lang").agg(F.count("*").alias("rows"))
-    share = F.least(F.lit(1.0), F.lit(float(texts_per_language)) / F.col("rows"))
+    sizes = known.select("lang", F.xxhash64("text").alias("hash")).distinct().groupBy("lang").agg(F.count("*").alias("texts"))
+    share = F.least(F.lit(1.0), F.lit(float(texts_per_language)) / F.col("texts"))
     sample = (known.join(F.broadcast(sizes), "lang")
-                   .where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).drop("rows"))
+                   .where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+                   .select("text", "lang").distinct())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
