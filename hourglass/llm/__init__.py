@@ -10,5 +10,8 @@
 * ``lm_score``: document likelihoods under a gated recurrent model.
 * ``packing``: token sequences of power-of-two lengths.
 * ``similarity``: near-duplicate documents by n-gram Jaccard similarity.
+* ``filter_audit``: what text filters remove, alone and in every order.
+* ``pieces``: SentencePiece token ids of texts, and back.
+* ``prefix_trie``: the openings that conversations share.
 * ``arrays``, ``joins``, ``numbering``: helpers shared by these.
 """
