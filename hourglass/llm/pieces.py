@@ -53,8 +53,8 @@ class PieceEncoder:
             if len(name) > 1:
                 self.automaton.add_word(name, name)
         self.automaton.make_automaton()
-        self.compatible = lru_cache(1 << 18)(self._compatible)
-        self._short_word = lru_cache(1 << 18)(self._encode)
+        self.compatible = lru_cache(1 << 17)(self._compatible)
+        self._short_word = lru_cache(1 << 16)(self._encode)
 
     def merge(self, text: str) -> list[str]:
         """The pieces of a short text by the definition: merge the best pair, the leftmost of equals, until none is left."""
@@ -152,7 +152,7 @@ def encode_texts(docs: DataFrame, model_path: str | None = None, id_column: str
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model.value)
         for batch in batches:
-            for part in text_slices(batch, "text", 16 << 20):
+            for part in text_slices(batch, "text"):
                 texts = [text or "" for text in part["text"].to_pylist()]
                 ids, bounds = _encode_batch(encoder, texts, encoder.processor.eos_id())
                 packed = pa.LargeBinaryArray.from_buffers(
