@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.operators import activity, approx, forecast, gold, graph, ingest_log, quality, sequence, silver
-from hourglass.plans import bronze, merge, silver_build, storage
+from hourglass.plans import bronze, gold_refresh, merge, silver_build, storage
 from hourglass.plans import gold_build as gold_build_plan
 from hourglass.plans.lake import Lake, materialize, new_run_root
 from hourglass.sources import lines, listing
@@ -425,6 +425,15 @@ def silver_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     return merge.merge_lines_into_silver(spark, read_archive_lines(spark, folder), lake)
 
 
+def gold_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold built from the landed events, then refreshed for the archive-line batch merged into silver."""
+    lake = Lake(new_run_root(spark, "gold-refresh"))
+    silver_build.build_silver_from_events(spark, read_raw_events(spark, folder), lake)
+    gold_refresh.start_gold(spark, lake)
+    gold_refresh.merge_and_refresh(spark, read_archive_lines(spark, folder), lake)
+    return gold_refresh.listed_summaries(spark, lake)
+
+
 def export_silver_json(spark: SparkSession, folder: str, single_file: bool = False) -> DataFrame:
     """Silver exported as JSON lines into a fresh folder, then read back."""
     out = new_run_root(spark, "silver-json")

@@ -10,6 +10,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourglass.functions.times import utc_date
 from hourglass.operators import gold
 from hourglass.operators.gold import GOLD_TABLES, gold_tables
 from hourglass.plans.lake import Lake
@@ -18,23 +19,46 @@ GOLD_COLUMNS = ["event_id", "event_type", "actor_id", "actor_login", "actor_disp
                 "repo_id", "repo_name", "event_time", "is_public", "push_id"]
 
 
+FACT_SCHEMA = "event_id string, event_time timestamp, event_type string, repo_id long, actor_id long, push_id long, event_date date"
+
+
+def gold_rows(silver: DataFrame) -> DataFrame:
+    """The columns of silver that gold needs; of the commits only their number."""
+    return silver.select(*GOLD_COLUMNS, F.array_size("commits").alias("num_commits"))
+
+
+def dated_facts(events: DataFrame) -> DataFrame:
+    return gold.fact_events(events).withColumn("event_date", utc_date("event_time"))
+
+
 def build_gold(spark: SparkSession, silver: DataFrame, lake: Lake, k: int = 10) -> DataFrame:
-    """Write the nine gold tables, replacing earlier output; return row counts."""
-    narrow = silver.select(*GOLD_COLUMNS, F.array_size("commits").alias("num_commits"))
-    narrow = narrow.persist(StorageLevel.MEMORY_AND_DISK)
+    """Write the nine gold tables, replacing earlier output; return row counts.
+
+    Facts are partitioned by UTC ``event_date``, as silver is.
+    """
+    narrow = gold_rows(silver).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for name, table in gold_tables(narrow, k).items():
-            table.write.mode("overwrite").parquet(lake.gold(name))
+            if name == "fact_events":
+                (dated_facts(narrow).repartitionByRange("event_date", "event_id")
+                                    .write.mode("overwrite").partitionBy("event_date").parquet(lake.gold(name)))
+            else:
+                table.write.mode("overwrite").parquet(lake.gold(name))
     finally:
         narrow.unpersist()
-    return stored_row_counts(spark, {name: lake.gold(name) for name in GOLD_TABLES})
+    return stored_row_counts(spark, lake)
+
+
+def read_gold(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
+    """A stored gold table."""
+    return (spark.read.schema(FACT_SCHEMA) if name == "fact_events" else spark.read).parquet(lake.gold(name))
 
 
-def stored_row_counts(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
-    """Rows stored in each Parquet table, all counted in one job."""
-    parts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
-                  .select(F.lit(name).alias("table_name"), "row_count")
-             for name, path in tables.items()]
+def stored_row_counts(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Rows stored in each gold table, all counted in one job."""
+    parts = [read_gold(spark, lake, name).agg(F.count(F.lit(1)).alias("row_count"))
+                 .select(F.lit(name).alias("table_name"), "row_count")
+             for name in GOLD_TABLES]
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -62,6 +62,15 @@ class Lake:
     def gold(self, table: str) -> str:
         return f"{self.root}/gold/{table}"
 
+    def gold_state(self, table: str) -> str:
+        """What a refresh of gold needs to know beyond the gold tables themselves."""
+        return f"{self.root}/gold_state/{table}"
+
+    @property
+    def copies(self) -> str:
+        """All delivered copies of events, of which silver holds the best."""
+        return f"{self.root}/silver/copies"
+
 
 def is_inside(path: str, folder: str) -> bool:
     """True when ``path`` is ``folder`` or lies below it (compared as URIs)."""

@@ -6,11 +6,14 @@ stored row of its id only when it comes strictly earlier, so applying the same
 batch twice changes nothing the second time.
 """
 
+from dataclasses import dataclass
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.plans.lake import Lake, materialize
+from hourglass.plans.partitions import replace_partitions
 from hourglass.plans.silver_build import (SILVER_BUILD_FROM_EVENTS_SQL, SILVER_BUILD_FROM_LINES_SQL, read_silver,
                                           silver_from_parsed_events)
 from hourglass.sources.lines import bad_lines_of, events_of, parse_lines_once
@@ -26,7 +29,44 @@ def read_stored_events(spark: SparkSession, path: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def upsert_events(batch: DataFrame, path: str, order: list[str]) -> None:
+@dataclass(frozen=True)
+class Changes:
+    """Rows a job added to a stored table, and those it removed."""
+
+    added: DataFrame
+    removed: DataFrame
+
+
+def with_ids(events: DataFrame, ids: DataFrame) -> DataFrame:
+    """The events whose id is in ``ids`` (NULL counts as an id).
+
+    The range of the ids lets the scan skip most stored files.
+    """
+    low, high = ids.agg(F.min("event_id"), F.max("event_id")).first()
+    null = F.col("event_id").isNull()
+    in_range = events.where(null if low is None else null | F.col("event_id").between(low, high))
+    return in_range.join(ids.select(F.col("event_id").alias("_id")), F.col("event_id").eqNullSafe(F.col("_id")), "left_semi")
+
+
+def change_events(stored: DataFrame, path: str, replaced: DataFrame | None, rows: DataFrame) -> Changes:
+    """Remove the stored events with the ids in ``replaced``, then add ``rows``.
+
+    Only days that lose an event are rewritten.  Between the two steps the
+    removed events are missing, so a job that stops there adds them when run again.
+    """
+    removed = materialize(with_ids(stored, replaced)) if replaced is not None else stored.where("false")
+    if replaced is not None and not removed.isEmpty():
+        days = removed.select("event_date").distinct()
+        gone = removed.select(F.col("event_id").alias("_id")).distinct()
+        kept = (stored.join(days, "event_date", "left_semi")
+                      .join(gone, F.col("event_id").eqNullSafe(F.col("_id")), "left_anti").select(*stored.columns))
+        replace_partitions(materialize(kept).repartitionByRange("event_date", "event_id"), path, "event_date", days)
+    (rows.select(*stored.columns).repartitionByRange("event_date", "event_id")
+         .write.mode("append").partitionBy("event_date").parquet(path))
+    return Changes(rows.select(*stored.columns), removed)
+
+
+def upsert_events(batch: DataFrame, path: str, order: list[str]) -> Changes:
     """Bring the events stored at ``path`` up to date with a batch.
 
     The batch has each id once (NULL counts as an id), an ``event_date`` and
@@ -35,44 +75,25 @@ def upsert_events(batch: DataFrame, path: str, order: list[str]) -> None:
     """
     spark, batch = batch.sparkSession, materialize(batch)
     stored = read_stored_events(spark, path, batch.schema)
-    # the range of arriving ids lets the scan skip most stored files
-    low, high = batch.agg(F.min("event_id"), F.max("event_id")).first()
-    in_range = F.col("event_id").isNull() if low is None else F.col("event_id").isNull() | F.col("event_id").between(low, high)
-    arriving = batch.select(F.col("event_id").alias("_new"))
-    current = (stored.where(in_range).join(arriving, F.col("event_id").eqNullSafe(F.col("_new")), "left_semi")
-                     .select(F.col("event_id").alias("_id"), F.struct(*order).alias("_old"), F.col("event_date").alias("_old_date")))
+    current = with_ids(stored, batch.select("event_id")).select(F.col("event_id").alias("_id"), F.struct(*order).alias("_old"))
     compared = materialize(batch.join(current, F.col("event_id").eqNullSafe(F.col("_id")), "left")
                                 .where(F.col("_old").isNull() | (F.struct(*order) < F.col("_old"))))
-    better = compared.where(F.col("_old").isNotNull())
-    if not better.isEmpty():
-        _replace(stored, better, path)
-    (compared.where(F.col("_old").isNull()).select(*batch.columns).repartitionByRange("event_date", "event_id")
-             .write.mode("append").partitionBy("event_date").parquet(path))
-
-
-def _replace(stored: DataFrame, better: DataFrame, path: str) -> None:
-    """Rewrite the days that lose or gain a copy of an event."""
-    changed_dates = better.select("event_date").union(better.select("_old_date")).distinct()
-    replaced = better.select(F.col("event_id").alias("_rid"))
-    kept = (stored.join(changed_dates, "event_date", "left_semi")
-                  .join(replaced, F.col("event_id").eqNullSafe(F.col("_rid")), "left_anti"))
-    # interrupted writes can leave two stored copies of an id, hence distinct
-    rewrite = materialize(kept.select(*stored.columns).unionByName(better.select(*stored.columns).dropDuplicates(["event_id"])))
-    # a day that loses its last event is overwritten by a row without a time, which readers skip
-    emptied = changed_dates.join(rewrite.select("event_date").distinct(), "event_date", "left_anti")
-    blanks = emptied.select(*(F.col(f.name) if f.name == "event_date" else F.lit(None).cast(f.dataType).alias(f.name)
-                              for f in stored.schema))
-    (rewrite.unionByName(materialize(blanks)).repartitionByRange("event_date", "event_id").write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(path))
+    better = compared.where(F.col("_old").isNotNull()).select("event_id")
+    return change_events(stored, path, None if better.isEmpty() else better, compared.select(*batch.columns))
 
 
-def merge_lines_into_silver(spark: SparkSession, lines: DataFrame, lake: Lake) -> DataFrame:
-    """Merge the batch's valid events into ``lake.silver``; return the merged table."""
+def merge_lines(spark: SparkSession, lines: DataFrame, lake: Lake) -> Changes:
+    """Merge the batch's valid events into ``lake.silver``; return what changed there."""
     parsed = materialize(parse_lines_once(lines))
     # keyed by archive: landing the same batch again replaces its own rows
     (bad_lines_of(parsed).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("source_file").parquet(lake.quarantine_lines))
-    upsert_events(silver_from_parsed_events(events_of(parsed)), lake.silver, ["event_time"])
+    return upsert_events(silver_from_parsed_events(events_of(parsed)), lake.silver, ["event_time"])
+
+
+def merge_lines_into_silver(spark: SparkSession, lines: DataFrame, lake: Lake) -> DataFrame:
+    """Merge the batch's valid events into ``lake.silver``; return the merged table."""
+    merge_lines(spark, lines, lake)
     return read_silver(spark, lake.silver)
 
 
