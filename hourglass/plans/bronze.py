@@ -135,6 +135,11 @@ def land_bronze(lines: DataFrame, bronze: str) -> None:
           .partitionBy("source_file").text(bronze))
 
 
+def land_empty_archive(spark: SparkSession, bronze: str, archive: str) -> None:
+    """Land an archive that holds no line, in place of an earlier version."""
+    spark.createDataFrame([], "line string").write.mode("overwrite").text(f"{bronze}/source_file={archive}")
+
+
 def bronze_line_counts(spark: SparkSession, bronze: str) -> DataFrame:
     return (spark.read.text(bronze, lineSep="\n").groupBy(F.col("source_file").cast("string").alias("source_file"))
                  .agg(F.count(F.lit(1)).alias("lines")))

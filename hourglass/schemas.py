@@ -78,6 +78,12 @@ SILVER = T.StructType([
 
 SILVER_BY_DATE = T.StructType(SILVER.fields + [T.StructField("event_date", T.DateType())])
 
+# A silver row together with the archive line it was delivered in.
+EVENT_COPY = T.StructType(SILVER_BY_DATE.fields + [
+    T.StructField("source_file", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+])
+
 # A line of an hourly archive, landed as text.
 ARCHIVE_LINE = T.StructType([
     T.StructField("source_file", T.StringType()),

@@ -45,7 +45,9 @@ def read_gzip_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     return number_lines(text, F.regexp_replace(F.col("_metadata.file_name"), r"\.gz$", ""))
 
 
-def read_bronze_lines(spark: SparkSession, bronze: str) -> DataFrame:
-    """Lines landed in bronze, one folder ``source_file=<archive>`` per archive."""
+def read_bronze_lines(spark: SparkSession, bronze: str, archives: list[str] | None = None) -> DataFrame:
+    """Lines landed in bronze, one folder ``source_file=<archive>`` per archive; only the named ones if given."""
     text = spark.read.option("lineSep", "\n").option("basePath", bronze).text(bronze)
+    if archives is not None:
+        text = text.where(F.col("source_file").isin(archives))
     return number_lines(text, F.col("source_file").cast("string"))
