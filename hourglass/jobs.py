@@ -9,8 +9,9 @@ operators; the work itself lives in ``hourglass.operators``,
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourglass.operators import activity, approx, forecast, gold, graph, ingest_log, quality, sequence, silver
-from hourglass.plans import bronze, gold_refresh, merge, silver_build, storage
+from hourglass.operators import (activity, approx, as_of, cores, forecast, gold, graph, ingest_log, lookalikes, quality,
+                                 related, sequence, silver)
+from hourglass.plans import bronze, gold_refresh, merge, rolling, silver_build, storage
 from hourglass.plans import gold_build as gold_build_plan
 from hourglass.plans.lake import Lake, materialize, new_run_root
 from hourglass.sources import lines, listing
@@ -340,6 +341,38 @@ def actor_repo_components(spark: SparkSession, folder: str) -> DataFrame:
     return graph.actor_repo_components(_silver(spark, folder))
 
 
+def related_repos(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """The repositories that share most stargazers with each one."""
+    return related.related_repos(_silver(spark, folder), k)
+
+
+def name_lookalikes(spark: SparkSession, folder: str) -> DataFrame:
+    """Logins and repository names one character apart, renames left out."""
+    return lookalikes.name_lookalikes(materialize(_silver(spark, folder).select("actor_id", "actor_login", "repo_id", "repo_name")))
+
+
+def repo_core_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """How deep each repository sits in the graph of actors and repositories."""
+    return cores.repo_core_numbers(_silver(spark, folder))
+
+
+def fact_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Events of the archive-line batch with the names that the landed events' histories hold for their time."""
+    return as_of.fact_as_of(silver_build_from_lines(spark, folder), actor_login_history(spark, folder), repo_name_history(spark, folder))
+
+
+def release_followup(spark: SparkSession, folder: str) -> DataFrame:
+    """Issues, stars and forks between each release of a repository and its next one."""
+    return as_of.release_followup(_kept_raw(spark, folder))
+
+
+def rolling_active_actors(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts active in the 7 and 28 days up to each day, from stored daily summaries."""
+    path = new_run_root(spark, "daily-actors")
+    rolling.store_daily_actors(_silver(spark, folder), path)
+    return rolling.rolling_active_actors(spark, path)
+
+
 # --- raw archive lines ------------------------------------------------------------
 
 def parse_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -466,3 +499,7 @@ def archive_manifest(spark: SparkSession, folder: str) -> DataFrame:
     host = read_fetch_log(spark, folder).select(
         F.min(F.regexp_replace("url", "/[^/]*$", ""))).scalar()
     return bronze.manifest_for_days(days, host)
+
+
+# Reference SQL (DuckDB) of ``fact_as_of`` over both inputs.
+FACT_AS_OF_SQL = f"WITH facts AS ({silver_build.SILVER_BUILD_FROM_LINES_SQL}) {as_of.FACT_AS_OF_SQL}"
