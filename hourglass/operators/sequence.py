@@ -28,9 +28,16 @@ def sessions(df: DataFrame, key: str, ts: str, gap_seconds: int = 1800,
     Returns one row per session: key, session_start, session_end, events.
     Equal times never split a session.
     """
+    return (session_rows(df.select(key, ts), key, ts, gap_seconds, bucket_micros).groupBy(key, "session_start")
+            .agg(F.max(ts).alias("session_end"), F.count(F.lit(1)).alias("events")))
+
+
+def session_rows(df: DataFrame, key: str, ts: str, gap_seconds: int = 1800,
+                 bucket_micros: int = MICROS_PER_HOUR) -> DataFrame:
+    """The rows that have a key and a time, with the ``session_start`` of their session."""
     gap = gap_seconds * 1_000_000
-    rows = materialize(df.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).select(
-        key, ts, _bucket(ts, bucket_micros).alias("_b")))
+    rows = materialize(df.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
+                         .withColumn("_b", _bucket(ts, bucket_micros)))
 
     # Latest time of the nearest earlier bucket of the same key.
     last_per_bucket = rows.groupBy(key, "_b").agg(F.max(ts).alias("_last"))
@@ -50,10 +57,8 @@ def sessions(df: DataFrame, key: str, ts: str, gap_seconds: int = 1800,
     starts = (flagged.groupBy(key, "_b").agg(F.max(F.when(F.col("_start"), F.col(ts))).alias("_bucket_start"))
                    .withColumn("_earlier", F.max("_bucket_start").over(
                        wb.rowsBetween(Window.unboundedPreceding, -1))))
-    tagged = (local.join(starts.select(key, "_b", "_earlier"), [key, "_b"])
-                   .withColumn("session_start", F.coalesce("_local", "_earlier")))
-    return (tagged.groupBy(key, "session_start")
-                  .agg(F.max(ts).alias("session_end"), F.count(F.lit(1)).alias("events")))
+    return (local.join(starts.select(key, "_b", "_earlier"), [key, "_b"])
+                 .withColumn("session_start", F.coalesce("_local", "_earlier")).select(*df.columns, "session_start"))
 
 
 def value_history(df: DataFrame, key: str, value: str, ts: str, tie: str,

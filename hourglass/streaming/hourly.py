@@ -38,6 +38,23 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def mark_late(valid: DataFrame, prev_max: int | None, delay: int):
+    """A batch's rows with valid times and their watermark ``_wm``, whether a row is late, and the new maximum time.
+
+    One row per archive of the batch (at most the files per trigger) is small
+    enough to bring to the driver and walk in hour order.
+    """
+    per_archive = (valid.groupBy("source_file", "archive_hour").agg(F.max(F.unix_micros("event_time")).alias("amax"))
+                        .orderBy("archive_hour", "source_file").collect())
+    running, marks = prev_max, []
+    for r in per_archive:
+        marks.append((r.source_file, None if running is None else running - delay))
+        running = r.amax if running is None else max(running, r.amax)
+    wm = valid.sparkSession.createDataFrame(marks, "source_file string, _wm_micros long")
+    tagged = valid.join(F.broadcast(wm), "source_file").withColumn("_wm", F.timestamp_micros("_wm_micros"))
+    return tagged, F.col("_wm").isNotNull() & (F.col("event_time") < F.col("_wm")), running
+
+
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str,
                   delay_hours: int = 6, k: int = 3) -> None:
     state = f"{out}/state"
@@ -51,20 +68,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str
                         archive_hour_index("source_file").alias("archive_hour"))
     valid = rows.where(F.col("event_time").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        # One row per archive of this batch (at most the files per trigger):
-        # small enough to bring to the driver and walk in hour order.
-        per_archive = (valid.groupBy("source_file", "archive_hour")
-                            .agg(F.max(F.unix_micros("event_time")).alias("amax"))
-                            .orderBy("archive_hour", "source_file").collect())
-        running, marks = prev_max, []
-        for r in per_archive:
-            marks.append((r.source_file, None if running is None else running - delay))
-            running = r.amax if running is None else max(running, r.amax)
-        new_max = running
-        wm = spark.createDataFrame(marks, "source_file string, _wm_micros long")
-        tagged = valid.join(F.broadcast(wm), "source_file").withColumn("_wm", F.timestamp_micros("_wm_micros"))
-        is_late = F.col("_wm").isNotNull() & (F.col("event_time") < F.col("_wm"))
-
+        tagged, is_late, new_max = mark_late(valid, prev_max, delay)
         tagged.where(is_late).select("event_id", "source_file", "event_time") \
               .write.mode("overwrite").parquet(f"{out}/late/batch={batch_id}")
 
