@@ -7,6 +7,7 @@ is ignored and a value of the wrong JSON type (a quoted number for
 """
 
 import json
+from collections import Counter
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hourglass.functions.jsontext import is_blank, is_json_object, strip_space
+from hourglass.plans.lake import materialize
 from hourglass.schemas import RAW_EVENT
 
 PARSE_OPTIONS = {"mode": "PERMISSIVE"}
@@ -115,13 +117,7 @@ def sample_raw_lines(lines: DataFrame, n: int = 3, width: int = 100) -> DataFram
 
 # --- JSON shape audits -------------------------------------------------------------
 
-PATH_TYPES = T.StructType([
-    T.StructField("source_file", T.StringType()),
-    T.StructField("line_no", T.LongType()),
-    T.StructField("field_path", T.StringType()),
-    T.StructField("json_type", T.StringType()),
-    T.StructField("ancestors", T.ArrayType(T.StringType())),
-])
+PATH_TYPES = "field_path string, json_type string, ancestors array<string>, lines long"
 
 
 def _json_type(value) -> str:
@@ -140,85 +136,77 @@ def _json_type(value) -> str:
     return "object"
 
 
-def _walk(obj, out):
-    """Every (path, type, ancestors) in a JSON object, each pair once."""
-    stack = [(k, v, ()) for k, v in obj.items()]
+def _walk(obj: dict) -> dict:
+    """Every (path, type) in a JSON object, with the paths that lead to it.
+
+    Different fields can have one path, such as ``a.b`` beside ``b`` inside ``a``;
+    the pair counts once and the first field's ancestors stand for both.
+    """
+    found = {}
+    stack = [(k, v, ()) for k, v in reversed(obj.items())]
     while stack:
-        path, value, anc = stack.pop()
-        out.add((path, _json_type(value), anc))
+        path, value, above = stack.pop()
+        found.setdefault((path, _json_type(value)), above)
         if isinstance(value, dict):
-            stack.extend((f"{path}.{k}", v, anc + (path,)) for k, v in value.items())
+            stack.extend((f"{path}.{k}", v, above + (path,)) for k, v in value.items())
         elif isinstance(value, list):
-            stack.extend((f"{path}[]", v, anc + (path,)) for v in value)
+            stack.extend((f"{path}[]", v, above + (path,)) for v in value)
+    return found
 
 
-def _paths_of_batches(batches):
+def _count_paths(batches):
     for pdf in batches:
-        rows = []
-        for source_file, line_no, line in zip(pdf["source_file"], pdf["line_no"], pdf["line"]):
+        lines = Counter()
+        for line in pdf["line"]:
             try:
                 obj = json.loads(line)
             except ValueError:
                 continue
-            if not isinstance(obj, dict):
-                continue
-            seen = set()
-            _walk(obj, seen)
-            rows.extend((source_file, line_no, p, t, list(a)) for p, t, a in seen)
-        yield pd.DataFrame(rows, columns=["source_file", "line_no", "field_path", "json_type", "ancestors"])
+            if isinstance(obj, dict):
+                lines.update((path, kind, above) for (path, kind), above in _walk(obj).items())
+        yield pd.DataFrame([(path, kind, list(above), n) for (path, kind, above), n in lines.items()],
+                           columns=["field_path", "json_type", "ancestors", "lines"])
 
 
 def json_paths(lines: DataFrame) -> DataFrame:
-    """One row per (line, field path, JSON type) over the valid lines.
+    """The field paths and JSON types of the valid lines, counted per batch of lines.
 
     Walking an arbitrary JSON tree has no fixed depth, which built-in
     expressions cannot follow, so this step runs Python's JSON parser in
-    Arrow batches on the executors; Spark partitions the lines and does all
-    the counting.  Python keeps 1 and 1.0 apart (integer vs number).
+    Arrow batches on the executors.  Python keeps 1 and 1.0 apart (integer vs number).
     """
-    valid = classify_lines(lines).where("valid").select("source_file", "line_no", strip_space("line").alias("line"))
-    return valid.mapInPandas(_paths_of_batches, PATH_TYPES)
+    return classify_lines(lines).where("valid").select(strip_space("line").alias("line")).mapInPandas(_count_paths, PATH_TYPES)
 
 
 def schema_drift_report(lines: DataFrame) -> DataFrame:
     """Lines carrying each (field path, JSON type); each line counts once per pair."""
-    return json_paths(lines).groupBy("field_path", "json_type").agg(F.count(F.lit(1)).alias("lines"))
+    return json_paths(lines).groupBy("field_path", "json_type").agg(F.sum("lines").alias("lines"))
 
 
 _SCALAR_NAMES = {"integer": "bigint", "number": "double", "boolean": "boolean", "string": "string"}
 
 
 def infer_schema(lines: DataFrame) -> DataFrame:
-    """Every leaf field path with one data type, as JSON inference would give.
+    """Every leaf field path with one data type.
 
-    Per path, the set of JSON types seen decides: one scalar type gives its
-    type; several, or only null, give string; an object or array mixed with
-    anything else collapses to a string leaf and its children are dropped.
+    One scalar type gives its name; several, or only null, give string.  A path
+    that is an object in some lines and something else in others is one string
+    leaf, and what lies below it is left out.  A path that is an array in some
+    lines and a scalar in others is a leaf of the scalar's type, and its elements
+    have their own path.  The elements of arrays that are always empty are strings.
     """
-    seen = json_paths(lines).groupBy("field_path").agg(
-        F.collect_set("json_type").alias("types"), F.first("ancestors").alias("ancestors"))
-    kinds = F.array_except("types", F.array(F.lit("null")))
-    has_obj = F.array_contains(kinds, "object")
-    has_arr = F.array_contains(kinds, "array")
-    container = has_obj | has_arr
-    conflict = container & (F.size(kinds) > 1)
-    scalar_name = F.when(F.size(kinds) == 1, F.create_map(
-        *[x for k, v in _SCALAR_NAMES.items() for x in (F.lit(k), F.lit(v))])[kinds[0]]).otherwise("string")
-    paths = seen.select("field_path", "ancestors", conflict.alias("collapsed"), container.alias("container"),
-                        has_arr.alias("is_array"), scalar_name.alias("scalar_type"))
-    collapsed = paths.where("collapsed").select(F.col("field_path").alias("_anc"))
-    under_collapsed = (paths.select("field_path", F.explode("ancestors").alias("_anc"))
-                            .join(collapsed, "_anc", "left_semi").select("field_path"))
-    kept = paths.join(under_collapsed, "field_path", "left_anti")
-    element_paths = paths.where("is_array").select(F.concat("field_path", F.lit("[]")).alias("field_path"))
-    empty_arrays = (kept.where(F.col("is_array") & ~F.col("collapsed"))
-                        .select(F.concat("field_path", F.lit("[]")).alias("field_path"))
-                        .join(element_paths.join(paths.select("field_path"), "field_path", "left_semi"),
-                              "field_path", "left_anti")
-                        .select("field_path", F.lit("string").alias("data_type")))
-    leaves = kept.where(F.col("collapsed") | ~F.col("container")).select(
-        "field_path", F.when(F.col("collapsed"), "string").otherwise(F.col("scalar_type")).alias("data_type"))
-    return leaves.unionByName(empty_arrays)
+    seen = materialize(json_paths(lines).groupBy("field_path").agg(
+        F.array_except(F.collect_set("json_type"), F.array(F.lit("null"))).alias("kinds"), F.first("ancestors").alias("ancestors")))
+    is_object, is_array = F.array_contains("kinds", "object"), F.array_contains("kinds", "array")
+    scalars = F.array_except("kinds", F.array(F.lit("array")))
+    names = F.create_map(*[F.lit(x) for pair in _SCALAR_NAMES.items() for x in pair])
+    mixed = seen.where(is_object & (F.size("kinds") > 1)).select(F.col("field_path").alias("above"))
+    below = seen.select("field_path", F.explode("ancestors").alias("above")).join(mixed, "above", "left_semi").select("field_path")
+    kept = seen.join(below, "field_path", "left_anti")
+    is_leaf = F.when(is_object, F.size("kinds") > 1).otherwise(~is_array | (F.size(scalars) > 0))
+    leaves = kept.where(is_leaf).select("field_path", F.when(F.size(scalars) == 1, names[F.get(scalars, F.lit(0))]).otherwise("string").alias("data_type"))
+    elements = kept.where(is_array & ~is_object).select(F.concat("field_path", F.lit("[]")).alias("field_path"), F.lit("string").alias("data_type"))
+    return leaves.unionByName(elements.join(seen, "field_path", "left_anti"))
 
 
 # Reference SQL (DuckDB, over archive_lines).

@@ -5,6 +5,7 @@ import json
 import pyarrow.parquet as pq
 
 from hourglass import jobs
+from hourglass.sources.lines import infer_schema, schema_drift_report
 from tests.conftest import data_dir
 
 
@@ -38,7 +39,7 @@ def brute_force(folder):
 
 def expected_schema(kinds, parents):
     names = {"integer": "bigint", "number": "double", "boolean": "boolean", "string": "string"}
-    collapsed = {p for p, k in kinds.items() if ({"object", "array"} & k) and len(k - {"null"}) > 1}
+    collapsed = {p for p, k in kinds.items() if "object" in k and len(k - {"null"}) > 1}
     out = {}
     for p, k in kinds.items():
         if any(a in collapsed for a in parents[p]):
@@ -46,11 +47,12 @@ def expected_schema(kinds, parents):
         real = k - {"null"}
         if p in collapsed:
             out[p] = "string"
-        elif real & {"object", "array"}:
-            if "array" in real and f"{p}[]" not in kinds:
-                out[f"{p}[]"] = "string"
-        else:
-            out[p] = names[next(iter(real))] if len(real) == 1 else "string"
+            continue
+        if "array" in real and f"{p}[]" not in kinds:
+            out[f"{p}[]"] = "string"
+        scalars = real - {"object", "array"}
+        if scalars or not real:
+            out[p] = names[next(iter(scalars))] if len(scalars) == 1 else "string"
     return out
 
 
@@ -65,3 +67,13 @@ def test_infer_schema(spark):
     got = {r.field_path: r.data_type for r in jobs.infer_schema(spark, data_dir()).collect()}
     assert got == expected_schema(kinds, parents)
     assert got["actor.id"] == "string"  # some lines quote the number
+
+
+def test_mixed_types_and_dotted_names(spark):
+    # made-up lines
+    lines = ['{"a.b": 1, "a": {"b": 2}}', '{"x": [1], "y": {"z": 1}, "e": []}', '{"x": 3, "y": 7, "n": null}', '{"x": null}']
+    table = spark.createDataFrame([("f", n, line) for n, line in enumerate(lines)], "source_file string, line_no long, line string")
+    drift = {(r.field_path, r.json_type): r.lines for r in schema_drift_report(table).collect()}
+    assert drift["a.b", "integer"] == 1 and drift["x", "array"] == 1
+    assert {r.field_path: r.data_type for r in infer_schema(table).collect()} == {
+        "a.b": "bigint", "x": "bigint", "x[]": "bigint", "y": "string", "e[]": "string", "n": "string"}
