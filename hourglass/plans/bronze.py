@@ -12,6 +12,7 @@ rewrites the same file instead of adding a second copy.
 import datetime as dt
 import uuid
 import zlib
+from urllib.request import urlopen
 
 import pandas as pd
 from pyarrow import fs as pafs
@@ -48,6 +49,14 @@ def manifest(spark: SparkSession, base_url: str, first_day: str, last_day: str,
     return grid.select(F.concat(F.lit(base_url.rstrip("/") + "/"), name).alias("url"))
 
 
+def _open(url: str):
+    """The bytes at a url: of a web server, a local file or any storage that Arrow reads."""
+    if url.startswith(("http://", "https://", "file://")):
+        return urlopen(url, timeout=120)
+    storage, path = arrow_filesystem(url)
+    return storage.open_input_stream(path, compression=None)
+
+
 def _fetch_one(url: str, staging: str, filesystem, root: str):
     """Download one archive, check its gzip stream to the end, and store it.
 
@@ -55,8 +64,6 @@ def _fetch_one(url: str, staging: str, filesystem, root: str):
     a ``.done`` marker with the line count lets a retried task skip a file
     that is already in place.
     """
-    from urllib.request import urlopen
-
     gz_name = url.rsplit("/", 1)[-1]
     name = gz_name[:-3] if gz_name.endswith(".gz") else gz_name
     final = f"{root}/{name}.gz"
@@ -70,7 +77,7 @@ def _fetch_one(url: str, staging: str, filesystem, root: str):
     lines = 0
     last = b"\n"
     try:
-        with urlopen(url, timeout=120) as response, filesystem.open_output_stream(temp) as out:
+        with _open(url) as response, filesystem.open_output_stream(temp) as out:
             inflate = zlib.decompressobj(16 + zlib.MAX_WBITS)
             while True:
                 chunk = response.read(_CHUNK)
@@ -135,6 +142,19 @@ def land_bronze(lines: DataFrame, bronze: str) -> None:
           .partitionBy("source_file").text(bronze))
 
 
+def land_gzip_archives(spark: SparkSession, paths: list[str], bronze: str) -> None:
+    """Store gzip archives in bronze as text, one folder per archive, replacing only these.
+
+    Gzip cannot be split, so one task reads each archive from its first line to
+    its last and writes it in that order.  No line moves between tasks.
+    """
+    text = spark.read.option("lineSep", "\n").text(paths)
+    (text.select(F.regexp_replace("value", "\r$", "").alias("line"), F.monotonically_increasing_id().alias("place"),
+                 F.regexp_replace(F.col("_metadata.file_name"), r"\.gz$", "").alias("source_file"))
+         .sortWithinPartitions("source_file", "place").select("line", "source_file")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_file").text(bronze))
+
+
 def land_empty_archive(spark: SparkSession, bronze: str, archive: str) -> None:
     """Land an archive that holds no line, in place of an earlier version."""
     spark.createDataFrame([], "line string").write.mode("overwrite").text(f"{bronze}/source_file={archive}")

@@ -12,11 +12,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourglass.plans.bronze import fetch_archives, land_bronze, land_empty_archive
+from hourglass.plans.bronze import fetch_archives, land_empty_archive, land_gzip_archives
 from hourglass.plans.gold_build import build_gold
 from hourglass.plans.lake import Lake
 from hourglass.plans.silver_build import build_silver_from_lines
-from hourglass.sources.archives import read_bronze_lines, read_gzip_lines
+from hourglass.sources.archives import read_bronze_lines
 
 
 def fetch_and_land(spark: SparkSession, urls: DataFrame, lake: Lake) -> DataFrame:
@@ -30,7 +30,7 @@ def fetch_and_land(spark: SparkSession, urls: DataFrame, lake: Lake) -> DataFram
     status = spark.read.parquet(status_path)
     good = [r.path for r in status.where("ok").select("path").collect()]
     if good:
-        land_bronze(read_gzip_lines(spark, good), lake.bronze)
+        land_gzip_archives(spark, good, lake.bronze)
     for row in status.where("ok AND lines = 0").select("file_name").toLocalIterator():
         land_empty_archive(spark, lake.bronze, row.file_name)
     return status

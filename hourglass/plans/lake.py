@@ -7,9 +7,11 @@ machine-local temporary folder.
 """
 
 import os
+import re
 import uuid
 from dataclasses import dataclass
 
+from pyarrow import fs as pafs
 from pyspark.sql import SparkSession
 
 LAKE_ROOT_CONF = "spark.hourglass.lake.root"
@@ -81,14 +83,25 @@ def is_inside(path: str, folder: str) -> bool:
     return a == b or a.startswith(b.rstrip("/") + "/")
 
 
+# Storage that Hadoop and Arrow name differently.
+ARROW_SCHEMES = [
+    (r"^s3[an]://", "s3://"),
+    (r"^dbfs:/+", "file:///dbfs/"),  # mounted there on every node
+    (r"^wasbs?://([^@/]+)@([^./]+)\.blob\.", r"abfss://\1@\2.dfs."),
+    (r"^file:/(?!/)", "file:///"),
+]
+
+
+def arrow_uri(uri: str) -> str:
+    """The name Arrow has for a Hadoop-style URI or a plain path."""
+    for pattern, name in ARROW_SCHEMES:
+        uri = re.sub(pattern, name, uri)
+    return uri if re.match(r"^[a-z][a-z0-9+.-]*:", uri) else "file://" + os.path.abspath(uri)
+
+
 def arrow_filesystem(uri: str):
     """A pyarrow filesystem and path for a Hadoop-style URI or a plain path."""
-    from pyarrow import fs as pafs
-    if uri.startswith("file:") and not uri.startswith("file://"):
-        uri = "file://" + uri[len("file:"):]
-    elif "://" not in uri:
-        uri = "file://" + os.path.abspath(uri)
-    return pafs.FileSystem.from_uri(uri)
+    return pafs.FileSystem.from_uri(arrow_uri(uri))
 
 
 def materialize(df):
