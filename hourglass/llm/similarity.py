@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from hourglass.llm.arrays import mix, shingle_sets, text_slices
 from hourglass.llm.joins import if_small
 from hourglass.operators.graph import connected_components
-from hourglass.plans.lake import materialize
+from hourglass.plans.lake import materialize, release_shuffles, temporary_table
 
 COUNT_SLOTS = 1 << 20
 COUNT_BLOCK = 1 << 14
@@ -70,16 +70,19 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
                 ["id", "node", "n", "parity", *orders])
 
     id_type = dict(texts.dtypes)["id"]
-    stored = materialize(texts.mapInArrow(prefixes, f"id {id_type}, node long, n long, parity array<long>, " + ", ".join(f"{o} array<long>" for o in orders)))
-    rows = stored.select("id", "node", "n")
-    first_rows = materialize(rows.where("n > 0").groupBy("node").agg(F.min("id").alias("id")))
-    nodes = stored.where("n > 0").join(if_small(first_rows), ["node", "id"], "left_semi")
-    for order in orders:
-        nodes = nodes.join(if_small(materialize(_meeting(nodes, order, percent))), "node", "left_semi")
-    nodes = materialize(nodes)
+    spark = docs.sparkSession
+    with temporary_table(texts.mapInArrow(prefixes, f"id {id_type}, node long, n long, parity array<long>, " + ", ".join(f"{o} array<long>" for o in orders))) as stored:
+        rows = materialize(stored.select("id", "node", "n"))
+        first_rows = materialize(rows.where("n > 0").groupBy("node").agg(F.min("id").alias("id")))
+        nodes = stored.where("n > 0").join(if_small(first_rows), ["node", "id"], "left_semi")
+        for order in orders:
+            nodes = nodes.join(if_small(materialize(_meeting(nodes, order, percent))), "node", "left_semi")
+            release_shuffles(spark)
+        nodes = materialize(nodes.drop(*orders[1:]))
     listed = nodes.select("node", "n", *_folded("parity"), F.posexplode("prefix0").alias("place", "token"))
     holders = listed.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
     shared = materialize(listed.join(holders, "token"))
+    release_shuffles(spark)
     parities = nodes.select("node", "n", "parity")
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,6 +102,7 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
                  else _pairs_across_groups(placed, parities, percent))
         found = _verified(pairs, sets, percent)
         links = materialize(found if links is None else links.unionByName(found))
+        release_shuffles(spark)
         merged = connected_components(links, "a", "b")
         groups = materialize(shared.select("node").distinct().join(merged, "node", "left")
                                    .select("node", F.coalesce("component", "node").alias("component")))
