@@ -6,13 +6,16 @@ folder the cluster names in ``spark.checkpoint.dir``; a job never writes to a
 machine-local temporary folder.
 """
 
+import gc
 import os
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyarrow import fs as pafs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 LAKE_ROOT_CONF = "spark.hourglass.lake.root"
 
@@ -114,3 +117,25 @@ def materialize(df):
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+@contextmanager
+def temporary_table(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` stored in a new shared folder, which is removed at the end of the block."""
+    spark, path = df.sparkSession, new_run_root(df.sparkSession, "temporary")
+    df.write.parquet(path)
+    try:
+        yield spark.read.parquet(path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let the executors remove the shuffle files of results that are no longer used.
+
+    Spark removes them when the driver's memory of the plans that made them is
+    collected, which may be late in a job of many large steps.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
