@@ -90,12 +90,14 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
         to = int(np.searchsorted(starts, begin + _BLOCK, "right")) - 1
         if starts[-1] < begin + _BLOCK and len(data) <= begin + _BLOCK:
             to = len(starts)
-        if to <= at:  # one word longer than a block: its pieces are chained
+        if to <= at:  # a long word, or white space after a word; only the word itself counts
             end = starts[at + 1] if at + 1 < len(starts) else len(data)
+            gap = np.flatnonzero(SEPARATOR[data[begin:end]])
+            end = begin + gap[0] if len(gap) else end
+            pieces = [_BYTE_VALUES[data[piece:min(piece + _BLOCK, end)]] for piece in range(begin, end, _BLOCK)]
             total = np.uint64(0)
-            for piece in range(begin, end, _BLOCK):
-                values = _BYTE_VALUES[data[piece:min(piece + _BLOCK, end)]]
-                total = mix(np.array([total], np.uint64))[0] + (values * _POWERS[:len(values)]).sum(dtype=np.uint64)
+            for k, values in enumerate(pieces):  # pieces of a word longer than a block are chained
+                total = (mix(np.array([total], np.uint64))[0] if k else total) + (values * _POWERS[:len(values)]).sum(dtype=np.uint64)
             hashes[at], at = total, at + 1
             continue
         end = starts[to] if to < len(starts) else len(data)

@@ -29,7 +29,7 @@ OPEN, ROLE_END, CLOSE = "### ", ": ", " </turn>\n"
 LEARNED_ROLE = "assistant"
 PART_SCHEMA = "conv long, part long, n_turns long, formatted string, learned array<struct<start:long,end:long>>"
 
-_TURN = re.compile(r"### ((?:[^\\:]|\\.)*): ((?:[^\\<]|\\.)*) </turn>\n", re.S)
+_TURN = re.compile(r"### ([^\\:]*(?:\\.[^\\:]*)*): ([^\\<]*(?:\\.[^\\<]*)*) </turn>\n", re.S)
 _ESCAPED = re.compile(r"\\(.)", re.S)
 
 

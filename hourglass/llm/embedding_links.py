@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,15 +75,15 @@ def bucket_keys(vectors: np.ndarray, tables: int, hashes: int, probes: int, seed
     return keys.reshape(len(vectors), -1)
 
 
-def _unit_vectors(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The rows that can be compared, and their unit vectors of the commonest length."""
-    rows = [(i, v) for i, v in enumerate(column.to_numpy(zero_copy_only=False)) if v is not None and len(v)]
-    width = max((len(v) for _, v in rows), default=1)
-    rows = [(i, np.asarray(v, np.float64)) for i, v in rows if len(v) == width]
-    at, values = np.array([i for i, _ in rows], np.int64), np.array([v for _, v in rows]).reshape(-1, width)
-    good = np.isfinite(values).all(axis=1) & (values != 0).any(axis=1)
-    values = values[good] / np.abs(values[good]).max(axis=1, keepdims=True)
-    return at[good], values / np.linalg.norm(values, axis=1, keepdims=True)
+def _unit_vectors(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per length of vectors: the rows that can be compared, and their unit vectors."""
+    lengths = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
+    for width in np.unique(lengths[lengths > 0]):
+        at = np.flatnonzero(lengths == width)
+        values = np.array([np.asarray(v, np.float64) for v in column.take(pa.array(at)).to_numpy(zero_copy_only=False)])
+        good = np.isfinite(values).all(axis=1) & (values != 0).any(axis=1)
+        values = values[good] / np.abs(values[good]).max(axis=1, keepdims=True)
+        yield at[good], values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
 def _block_links(vectors: np.ndarray, keys: np.ndarray, blocks: np.ndarray, key: int, least: float):
@@ -118,32 +119,33 @@ def vector_links(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
 
     ``n_links`` counts the other vectors found with at least this ``cosine``;
     ``component_id`` is the smallest id reachable over links, itself included,
-    and ``kept`` marks the vectors that are their own.  Vectors that are null,
-    empty, zero or hold a null or non-finite component link with nothing.
-    Rows with one id count as one vector, the greatest.  The id is a whole
-    number.  For a corpus larger by the factor of twice the dimension, use one
+    and ``kept`` marks the vectors that are their own.  Vectors of different
+    lengths never link.  Vectors that are null, empty, zero or hold a null or
+    non-finite component link with nothing.  Rows with one id count as one
+    vector, the greatest.  The id is a whole number.  For a corpus larger by the factor of twice the dimension, use one
     more hash, which keeps buckets as small, and more tables.
     """
     unique = vectors.groupBy(F.col(id_column).cast("long").alias("id")).agg(F.max(vector_column).alias("vector"))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at, units = _unit_vectors(batch.column("vector"))
-            keys = bucket_keys(units, tables, hashes, probes)
-            ends = lambda width: pa.array(np.arange(len(at) + 1, dtype=np.int32) * width)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(pa.array(at)), pa.ListArray.from_arrays(ends(units.shape[1]), units.ravel()),
-                 pa.ListArray.from_arrays(ends(keys.shape[1]), keys.ravel())], ["id", "unit", "keys"])
-
-    units = materialize(unique.where("id IS NOT NULL").mapInArrow(hashed, "id long, unit array<double>, keys array<long>"))
-    entries = units.select("id", F.explode("keys").alias("key"))
-    shared = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+            for at, units in _unit_vectors(batch.column("vector")):
+                keys = bucket_keys(units, tables, hashes, probes)
+                ends = lambda width: pa.array(np.arange(len(at) + 1, dtype=np.int32) * width)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id").take(pa.array(at)), pa.array(np.full(len(at), units.shape[1], np.int64)),
+                     pa.ListArray.from_arrays(ends(units.shape[1]), units.ravel()),
+                     pa.ListArray.from_arrays(ends(keys.shape[1]), keys.ravel())], ["id", "width", "unit", "keys"])
+
+    units = materialize(unique.where("id IS NOT NULL").mapInArrow(hashed, "id long, width long, unit array<double>, keys array<long>"))
+    entries = units.select("id", "width", F.explode("keys").alias("key"))
+    shared = entries.groupBy("key", "width").agg(F.count("*").alias("n")).where("n > 1")
     blocks = F.ceil(F.col("n") / BLOCK)
-    placed = (entries.join(shared, "key")
+    placed = (entries.join(shared, ["key", "width"])
                      .select("id", "key", F.pmod(F.xxhash64("id"), blocks).alias("block"), blocks.alias("blocks"))
                      .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                      .select("id", "key", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
-    cells = placed.join(units, "id").repartition("key", "low", "high").sortWithinPartitions("key", "low", "high", "id")
+    cells = placed.join(units, "id").repartition("key", "width", "low", "high").sortWithinPartitions("key", "width", "low", "high", "id")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -155,11 +157,12 @@ def vector_links(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
         if rest is not None and len(rest):
             yield _compare_cells(rest, cosine, last=True)[0]
 
-    found = materialize(cells.select("key", "low", "high", "block", "id", "unit", "keys")
+    found = materialize(cells.select("key", "width", "low", "high", "block", "id", "unit", "keys")
                              .mapInArrow(compare, "id long, links long, lowest long"))
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     merged = connected_components(found, "id", "lowest").withColumnRenamed("node", "id")
-    return (vectors.select(F.col(id_column)).join(counts.join(merged, "id", "left"), F.col(id_column) == F.col("id"), "left")
+    found = counts.join(merged, "id", "left").withColumnRenamed("id", "linked_id")
+    return (vectors.select(F.col(id_column)).join(found, F.col(id_column) == F.col("linked_id"), "left")
                    .select(id_column, F.coalesce("links", F.lit(0)).alias("n_links"),
                            F.coalesce("component", F.col(id_column).cast("long")).alias("component_id"))
                    .withColumn("kept", F.col(id_column) == F.col("component_id")))
@@ -168,15 +171,15 @@ def vector_links(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
 def _compare_cells(table: pa.Table, cosine: float, last: bool) -> tuple[pa.RecordBatch, pa.Table]:
     """Links of all complete cells of a sorted table, and the rows of the last cell."""
     table = table.combine_chunks()
-    key, low, high, block, ids = (table[c].to_numpy() for c in ("key", "low", "high", "block", "id"))
-    change = np.flatnonzero((np.diff(key) != 0) | (np.diff(low) != 0) | (np.diff(high) != 0)) + 1
+    key, width, low, high, block, ids = (table[c].to_numpy() for c in ("key", "width", "low", "high", "block", "id"))
+    change = np.flatnonzero((np.diff(key) != 0) | (np.diff(width) != 0) | (np.diff(low) != 0) | (np.diff(high) != 0)) + 1
     bounds = np.concatenate([[0], change, [len(table)] if last else []]).astype(np.int64)
-    flat = lambda name: _list_values(table[name]).reshape(len(table), -1)
-    units, keys = flat("unit"), flat("keys")
+    units, keys = _list_values(table["unit"]), _list_values(table["keys"]).reshape(len(table), -1)
+    ends = np.concatenate([[0], np.cumsum(width)])
     out = []
     for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
         if b - a > 1:
-            counts, lowest = _block_links(units[a:b], keys[a:b], block[a:b], key[a], cosine)
+            counts, lowest = _block_links(units[ends[a]:ends[b]].reshape(b - a, -1), keys[a:b], block[a:b], key[a], cosine)
             some = np.flatnonzero((counts > 0) | (lowest != np.arange(b - a)))
             if len(some):
                 out.append((ids[a:b][some], counts[some], ids[a:b][lowest[some]]))

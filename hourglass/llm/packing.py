@@ -10,6 +10,7 @@ these are the buckets a trainer draws from.
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,9 @@ from hourglass.llm.arrays import text_buffer, text_slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Unicode white space, in runs that are better not matched by the pattern.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
 # Bytes that can begin white space; a space before one of them may belong to a longer run.
 _MAY_BE_SPACE = np.zeros(256, bool)
 _MAY_BE_SPACE[[*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3]] = True
@@ -42,11 +46,25 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pieces, np.searchsorted(cuts, offsets)
 
 
+def _encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of a text, also if it has longer white space than the split pattern can match.
+
+    The pattern takes a run of white space as one piece, but leaves its last
+    character to a word that follows.
+    """
+    ids, at = [], 0
+    for run in _LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += encoding.encode_ordinary(text[at:run.start()]) + encoding._encode_single_piece(text[run.start():end])
+        at = end
+    return ids + encoding.encode_ordinary(text[at:])
+
+
 def _token_ids(texts: pa.Array, encoding: tiktoken.Encoding, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """All token ids of the texts in order, each text closed by ``end_id``, and where texts begin."""
     pieces, first = _words(texts)
     coded = pieces.dictionary_encode()
-    tokens = [encoding.encode_ordinary(piece) for piece in coded.dictionary.to_pylist()]
+    tokens = [_encode(encoding, piece) for piece in coded.dictionary.to_pylist()]
     sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
     flat = np.fromiter((i for piece in tokens for i in piece), np.uint32, int(sizes.sum()))
     which = np.asarray(coded.indices, np.int64)

@@ -32,6 +32,7 @@ from hourglass.llm.arrays import text_buffer, text_slices
 
 SPACE = "▁"
 ENCODED = "n_tokens long, ids binary"
+DECODED_ROWS = 1000  # at once
 
 
 class PieceEncoder:
@@ -174,7 +175,7 @@ def decode_texts(encoded: DataFrame, model_path: str | None = None, id_column: s
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = SentencePieceProcessor(model_proto=model.value)
         decimal = np.array([str(i) for i in range(processor.get_piece_size())], object)
-        for batch in batches:
+        for batch in (whole.slice(at, DECODED_ROWS) for whole in batches for at in range(0, whole.num_rows, DECODED_ROWS)):
             texts, digests = [], []
             for packed in batch["ids"]:
                 ids = np.frombuffer(packed.as_buffer(), "<u4")

@@ -110,11 +110,12 @@ def scan_versions(versions: DataFrame, ledger: str, path_column: str = "doc_id",
 def mask_secrets(docs: DataFrame, findings: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The documents with every finding in their text replaced by ``<kind>``.
 
-    ``findings`` is the result of ``scan_versions`` for the same documents.
+    ``findings`` is the result of ``scan_versions`` for the same documents.  Rows
+    with one id and different texts are versions, each masked by its own findings.
     Where findings overlap, the part not yet replaced is covered by the later
     one's mark.  Documents without findings stay as they are.
     """
-    hit = findings.where(F.size("findings") > 0).select(F.col(id_column).alias("__id"), "findings").distinct()
+    hit = findings.where(F.size("findings") > 0).select(F.col(id_column).alias("__id"), F.col("content").alias("__content"), "findings").distinct()
     sizes = F.size("findings")
     reached = lambda i: F.array_max(F.transform(F.slice("findings", 1, i), lambda f: f["end"]))
     begin = lambda i: F.when(i == 0, F.lit(0)).otherwise(reached(i))
@@ -122,7 +123,8 @@ def mask_secrets(docs: DataFrame, findings: DataFrame, id_column: str = "doc_id"
         F.substring(F.col(text_column), begin(i) + 1, F.greatest(F.lit(0), F.coalesce(F.get("findings", i)["start"], F.char_length(text_column)) - begin(i))),
         F.coalesce(F.concat(F.lit("<"), F.get("findings", i)["kind"], F.lit(">")), F.lit(""))))
     masked = F.when(F.col("findings").isNotNull(), F.array_join(kept, "")).otherwise(F.col(text_column))
-    joined = docs.join(hit, F.col(id_column) == F.col("__id"), "left")
+    content = F.unhex(F.sha2(F.coalesce(F.col(text_column), F.lit("")), 256))
+    joined = docs.join(hit, (F.col(id_column) == F.col("__id")) & (content == F.col("__content")), "left")
     return joined.select(*(masked.alias(c) if c == text_column else F.col(c) for c in docs.columns))
 
 
