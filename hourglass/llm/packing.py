@@ -23,8 +23,9 @@ from hourglass.llm.arrays import text_buffer, text_slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+LONG_SPACE = 10_000
 # Unicode white space, in runs that are better not matched by the pattern.
-_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG_SPACE)
 
 # Bytes that can begin white space; a space before one of them may belong to a longer run.
 _MAY_BE_SPACE = np.zeros(256, bool)
@@ -64,7 +65,7 @@ def _token_ids(texts: pa.Array, encoding: tiktoken.Encoding, end_id: int) -> tup
     """All token ids of the texts in order, each text closed by ``end_id``, and where texts begin."""
     pieces, first = _words(texts)
     coded = pieces.dictionary_encode()
-    tokens = [_encode(encoding, piece) for piece in coded.dictionary.to_pylist()]
+    tokens = [encoding.encode_ordinary(piece) if len(piece) < LONG_SPACE else _encode(encoding, piece) for piece in coded.dictionary.to_pylist()]
     sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
     flat = np.fromiter((i for piece in tokens for i in piece), np.uint32, int(sizes.sum()))
     which = np.asarray(coded.indices, np.int64)
