@@ -7,30 +7,29 @@ own output, so running again with the same archives leaves every table as it
 was.
 """
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.plans.bronze import fetch_archives, land_empty_archive, land_gzip_archives
 from hourglass.plans.gold_build import build_gold
-from hourglass.plans.lake import Lake
+from hourglass.plans.lake import Lake, temporary_folder
 from hourglass.plans.silver_build import build_silver_from_lines
 from hourglass.sources.archives import read_bronze_lines
 
 
 def fetch_and_land(spark: SparkSession, urls: DataFrame, lake: Lake) -> DataFrame:
-    """Fetch archives into a new staging folder of the lake and land the good ones in bronze.
+    """Fetch archives into a temporary folder and land the good ones in bronze.
 
     The fetch status is stored before anything reads it, so the downloads run
     exactly once; only archives that passed verification are landed.
     """
     status_path = f"{lake.root}/ingest/fetch_status"
-    fetch_archives(spark, urls, f"{lake.root}/ingest/staging-{uuid.uuid4().hex[:12]}").write.mode("overwrite").parquet(status_path)
-    status = spark.read.parquet(status_path)
-    good = [r.path for r in status.where("ok").select("path").collect()]
-    if good:
-        land_gzip_archives(spark, good, lake.bronze)
+    with temporary_folder(spark) as staging:
+        fetch_archives(spark, urls, staging).write.mode("overwrite").parquet(status_path)
+        status = spark.read.parquet(status_path)
+        good = [r.path for r in status.where("ok").select("path").collect()]
+        if good:
+            land_gzip_archives(spark, good, lake.bronze)
     for row in status.where("ok AND lines = 0").select("file_name").toLocalIterator():
         land_empty_archive(spark, lake.bronze, row.file_name)
     return status

@@ -76,6 +76,11 @@ class Lake:
         """All delivered copies of events, of which silver holds the best."""
         return f"{self.root}/silver/copies"
 
+    @property
+    def compacting(self) -> str:
+        """Silver rows whose files are being replaced by larger ones; empty otherwise."""
+        return f"{self.root}/silver/compacting"
+
 
 def is_inside(path: str, folder: str) -> bool:
     """True when ``path`` is ``folder`` or lies below it (compared as URIs)."""
@@ -119,18 +124,43 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path``."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
 @contextmanager
-def temporary_table(df: DataFrame) -> Iterator[DataFrame]:
-    """``df`` stored in a new shared folder, which is removed at the end of the block."""
-    spark, path = df.sparkSession, new_run_root(df.sparkSession, "temporary")
-    df.write.parquet(path)
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """The name of a new shared folder, which is removed at the end of the block."""
+    path = new_run_root(spark, "temporary")
     try:
-        yield spark.read.parquet(path)
+        yield path
     finally:
         folder = spark._jvm.org.apache.hadoop.fs.Path(path)
         folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+@contextmanager
+def temporary_table(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` stored in a new shared folder, which is removed at the end of the block."""
+    with temporary_folder(df.sparkSession) as path:
+        df.write.parquet(path)
+        yield df.sparkSession.read.parquet(path)
+
+
+@contextmanager
+def temporary_checkpoints(spark: SparkSession) -> Iterator[None]:
+    """Checkpoints made in the block are removed at its end; nothing read later may need them."""
+    shared = checkpoint_dir(spark).rsplit("/", 1)[0]
+    with temporary_folder(spark) as path:
+        spark.sparkContext.setCheckpointDir(path)
+        try:
+            yield
+        finally:
+            spark.sparkContext.setCheckpointDir(shared)
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Let the executors remove the shuffle files of results that are no longer used.
 

@@ -21,6 +21,7 @@ from hourglass.schemas import EVENT_COPY, SILVER_BY_DATE
 from hourglass.sources.archives import read_bronze_lines
 from hourglass.sources.lines import bad_lines_of, events_of, parse_lines_once
 
+
 def event_copies(events: DataFrame) -> DataFrame:
     """Every event with a valid time as a silver row, with its archive and line."""
     return (flatten_events_typed(events, keep=("source_file", "line_no")).transform(drop_null_time)
@@ -64,12 +65,12 @@ def refetch_archives(spark: SparkSession, urls: DataFrame, lake: Lake) -> DataFr
         stored, chosen = spark.read.schema(EVENT_COPY).parquet(lake.copies), F.col("source_file").isin(archives)
         new = materialize(event_copies(events_of(parsed)))
         ids = stored.where(chosen).select("event_id").union(new.select("event_id")).distinct()
-        _settle(spark, stored.where(~chosen).unionByName(new), ids, lake)
+        settle_events(spark, stored.where(~chosen).unionByName(new), ids, lake)
         _store_parsed(parsed, fetched, lake)
     return status
 
 
-def _settle(spark: SparkSession, copies: DataFrame, ids: DataFrame, lake: Lake) -> None:
+def settle_events(spark: SparkSession, copies: DataFrame, ids: DataFrame, lake: Lake) -> None:
     """Give the events with these ids their best copy in silver, or none."""
     ids, stored = materialize(ids), read_silver(spark, lake.silver)
     row = F.struct(*SILVER_BY_DATE.fieldNames())
