@@ -23,7 +23,7 @@ Scale:
   is lost and the pairs inside a group are never listed.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -90,9 +90,11 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
             later = [_lists([_prefix(s, k, weights.value, percent) for s in sets]) for k in range(1, ORDERS)]
             yield pa.RecordBatch.from_arrays([_signatures(sets), _lists([s.view(np.int64) for s in sets]), *later], ["node", "shingles", *orders[1:]])
 
-    wanted = if_small(nodes.select("id").distinct())
-    sets = materialize(texts.join(wanted, "id", "left_semi")
-                            .mapInArrow(full_sets, "node long, shingles array<long>, " + ", ".join(f"{o} array<long>" for o in orders[1:])))
+    def sets_of(chosen: DataFrame) -> DataFrame:
+        """The full sets of these nodes, from their texts; most nodes never need theirs."""
+        wanted = if_small(materialize(nodes.join(if_small(chosen), "node", "left_semi").select("id").distinct()))
+        return texts.join(wanted, "id", "left_semi").mapInArrow(
+            full_sets, "node long, shingles array<long>, " + ", ".join(f"{o} array<long>" for o in orders[1:]))
 
     groups = shared.select("node").distinct().withColumn("component", F.col("node"))
     links = None
@@ -100,7 +102,7 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
         placed = (shared.where(F.col("holders") >= CROWD) if turn < MERGE_PASSES else shared).drop("holders").join(if_small(groups), "node")
         pairs = (_partners(placed, parities, turn, percent) if turn < MERGE_PASSES
                  else _pairs_across_groups(placed, parities, percent))
-        found = _verified(pairs, sets, percent)
+        found = _verified(pairs, sets_of, percent)
         links = materialize(found if links is None else links.unionByName(found))
         release_shuffles(spark)
         merged = connected_components(links, "a", "b")
@@ -253,6 +255,7 @@ def _pairs_across_groups(placed: DataFrame, parities: DataFrame, percent: int) -
     mixed = (sizes.groupBy("token").agg(F.max_by("component", F.struct("members", "component")).alias("largest"),
                                         F.count("*").alias("groups")).where("groups > 1").drop("groups"))
     rows = materialize(placed.join(mixed, "token"))
+    release_shuffles(rows.sparkSession)
     outside, all_rows = rows.where("component != largest").alias("outside"), if_small(rows, 100_000).alias("other")
     once = (F.col("other.component") == F.col("other.largest")) | (F.col("outside.node") < F.col("other.node"))
     pairs = (outside.join(all_rows, (F.col("outside.token") == F.col("other.token")) & once & _may_link("outside", "other", percent))
@@ -260,12 +263,16 @@ def _pairs_across_groups(placed: DataFrame, parities: DataFrame, percent: int) -
     return _possible(pairs, parities, percent).select("a", "b")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """The pairs whose prefixes meet under every order and whose sets are similar enough."""
-    pairs = if_small(materialize(pairs))
-    side = lambda end: sets.select(F.col("node").alias(end), *(F.col(c).alias(f"{end}_{c}") for c in sets.columns if c != "node"))
-    partners = side("b").join(if_small(pairs.select("b").distinct()), "b", "left_semi")
-    both = side("a").join(pairs, "a").join(partners, "b")
+    pairs = materialize(pairs)
+    release_shuffles(pairs.sparkSession)
+
+    def side(end: str) -> DataFrame:
+        sets = sets_of(pairs.select(F.col(end).alias("node")).distinct())
+        return sets.select(F.col("node").alias(end), *(F.col(c).alias(f"{end}_{c}") for c in sets.columns if c != "node"))
+
+    both = side("a").join(if_small(pairs), "a").join(side("b"), "b")
     for k in range(1, ORDERS):
         both = both.where(F.arrays_overlap(f"a_prefix{k}", f"b_prefix{k}"))
     common = F.size(F.array_intersect("a_shingles", "b_shingles"))
