@@ -10,6 +10,8 @@ skippable frame, made of ASCII characters, which every reader passes over.
 Payloads seen more than once are stored once; the others refer to it.
 """
 
+import base64
+import datetime as dt
 import hashlib
 import struct
 from collections.abc import Iterator
@@ -53,11 +55,11 @@ def train_dictionary(pages: DataFrame, text_column: str = "html", samples: int =
         return b""
 
 
-def _record(page_id, uri, digest, original, payload: bytes) -> bytes:
+def _record(date: str, page_id, uri, digest, original, payload: bytes) -> bytes:
     """One archive record; a page with an original keeps its headers only."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if original is not None else http + payload
-    fields = [("WARC-Type", "response" if original is None else "revisit"), ("WARC-Record-ID", f"<urn:page:{page_id}>"),
+    fields = [("WARC-Type", "response" if original is None else "revisit"), ("WARC-Record-ID", f"<urn:page:{page_id}>"), ("WARC-Date", date),
               ("WARC-Payload-Digest", f"sha1:{digest}"), ("Content-Type", "application/http; msgtype=response"),
               ("Content-Length", str(len(block)))]
     if uri is not None:
@@ -69,14 +71,15 @@ def _record(page_id, uri, digest, original, payload: bytes) -> bytes:
 
 
 def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", uri_column: str = "url",
-                   text_column: str = "html", dictionary: bytes | None = None) -> None:
+                   text_column: str = "html", dictionary: bytes | None = None, date: dt.datetime | None = None) -> None:
     """Write one record per page into archives under ``path``, one per partition.
 
-    A null payload is empty and a null address is left out.  ``path`` must not
-    exist yet.  Readers load whole archives, so partitions should hold no more
+    A null payload is empty and a null address is left out.  All records carry
+    one ``date``, by default the present time.  ``path`` must not exist yet.  Readers load whole archives, so partitions should hold no more
     than a few hundred megabytes.
     """
     trained = train_dictionary(pages, text_column) if dictionary is None else dictionary
+    written = (date or dt.datetime.now(dt.timezone.utc)).astimezone(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = with_originals(pages, id_column, text_column).select(
         F.col(id_column).cast("string").alias("id"), F.col(uri_column).alias("uri"), "digest",
         F.col("original").cast("string").alias("original"), F.encode(F.coalesce(text_column, F.lit("")), "UTF-8").alias("payload"))
@@ -88,7 +91,7 @@ def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", uri_
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256).to_pydict()
-                frames = [compressor.compress(_record(*row)) for row in zip(*part.values())]
+                frames = [compressor.compress(_record(written, *row)) for row in zip(*part.values())]
                 yield pa.RecordBatch.from_arrays([pa.array(frames, pa.binary())], ["frame"])
 
     (rows.mapInArrow(compress, "frame binary").select(F.col("frame").cast("string").alias("value"))
@@ -132,6 +135,14 @@ def _frame_end(data: memoryview, at: int) -> int:
     return min(at + 4 * checksum, len(data))
 
 
+def _sha1(field: str) -> str | None:
+    """A digest field's SHA-1 in hexadecimal, which archives write so or in base32; null for other algorithms."""
+    algorithm, _, value = field.partition(":")
+    if algorithm.lower() != "sha1":
+        return None
+    return base64.b32decode(value.upper()).hex() if len(value) == 32 else value.lower()
+
+
 def _parse(record: bytes) -> dict:
     """The fields of a record, checked against its stated lengths and digest."""
     head, blank, rest = record.partition(b"\r\n\r\n")
@@ -145,7 +156,7 @@ def _parse(record: bytes) -> dict:
     inner, _, payload = rest[:-4].partition(b"\r\n\r\n") if "application/http" in fields.get("content-type", "") else (b"", b"", rest[:-4])
     sizes = [line.partition(b":")[2].strip() for line in inner.split(b"\r\n") if line.lower().startswith(b"content-length:")]
     size, kind = int(sizes[0]) if sizes and sizes[0].isdigit() else len(payload), fields.get("warc-type")
-    digest = fields.get("warc-payload-digest", "").removeprefix("sha1:") or None
+    digest = _sha1(fields.get("warc-payload-digest", ""))
     if kind != "revisit":
         if len(payload) != size:
             raise ValueError("payload length differs from its header")
@@ -161,7 +172,7 @@ def _parse(record: bytes) -> dict:
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """One row per record of all archives under ``path``; see ``RECORD_SCHEMA``.
 
-    Digests are hexadecimal SHA-1.  A record that cannot be decoded or whose
+    Digests come out as hexadecimal SHA-1.  A record that cannot be decoded or whose
     header, lengths or digest do not fit has ``error`` set and no fields; the
     records after it are still read.
     """
