@@ -16,7 +16,7 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 _BASE = 0x9E3779B97F4A7C15
-_BLOCK = 1 << 20
+_BLOCK = 1 << 15  # small, since its tables of powers travel with every function sent to executors
 _BYTE_VALUES = np.random.default_rng(20_240_229).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _BYTE_VALUES = np.where(SEPARATOR, np.uint64(0), _BYTE_VALUES[LOWER])
 

@@ -10,6 +10,9 @@ is only compared in full if its prefixes meet under every order.
 Scale:
 
 * Equal sets are one node of the graph, so copies never form pairs.
+* Most shingles occur in one document only.  A bitmap of fixed size, filled from
+  those that occur in several, keeps the others out of the joins; where shingles
+  share a bit, one is kept too many and none is lost.
 * All orders put frequent shingles last, by a fixed-size table of counts over
   the whole corpus, so a passage that many documents share stays out of
   prefixes unless a document holds little else.
@@ -28,6 +31,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +42,8 @@ from hourglass.plans.lake import materialize, release_shuffles, temporary_table
 
 COUNT_SLOTS = 1 << 20
 COUNT_BLOCK = 1 << 14
+TOKEN_SLOTS = 1 << 26
+SLOT_BLOCK = 1 << 20
 ORDERS = 3
 MERGE_PASSES = 2
 PARITY_WORDS = 16
@@ -76,7 +82,7 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
         first_rows = materialize(rows.where("n > 0").groupBy("node").agg(F.min("id").alias("id")))
         nodes = stored.where("n > 0").join(if_small(first_rows), ["node", "id"], "left_semi")
         for order in orders:
-            nodes = nodes.join(if_small(materialize(_meeting(nodes, order, percent))), "node", "left_semi")
+            nodes = nodes.join(if_small(_meeting(nodes, order, percent)), "node", "left_semi")
             release_shuffles(spark)
         nodes = materialize(nodes.drop(*orders[1:]))
     listed = nodes.select("node", "n", *_folded("parity"), F.posexplode("prefix0").alias("place", "token"))
@@ -100,10 +106,12 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     links = None
     for turn in range(MERGE_PASSES + 1):
         placed = (shared.where(F.col("holders") >= CROWD) if turn < MERGE_PASSES else shared).drop("holders").join(if_small(groups), "node")
-        pairs = (_partners(placed, parities, turn, percent) if turn < MERGE_PASSES
-                 else _pairs_across_groups(placed, parities, percent))
-        found = _verified(pairs, sets_of, percent)
-        links = materialize(found if links is None else links.unionByName(found))
+        # stored at once, so that no name keeps the shuffles behind a result alive
+        pairs = materialize(_partners(placed, parities, turn, percent) if turn < MERGE_PASSES
+                            else _pairs_across_groups(placed, parities, percent))
+        release_shuffles(spark)
+        found = materialize(_verified(pairs, sets_of, percent))
+        links = found if links is None else links.unionByName(found)
         release_shuffles(spark)
         merged = connected_components(links, "a", "b")
         groups = materialize(shared.select("node").distinct().join(merged, "node", "left")
@@ -124,11 +132,49 @@ def _meeting(nodes: DataFrame, order: str, percent: int) -> DataFrame:
     enters its own band and the next, so similar nodes have a band in common.
     """
     band = F.floor(F.log("n") / float(np.log(100 / percent) * 1.001)) if percent < 100 else F.col("n")
-    listed = nodes.select("node", "n", F.explode(order).alias("token"))
-    repeated = listed.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1").select("token")
-    banded = listed.join(repeated, "token").select("node", "token", F.explode(F.array(band, band + 1)).alias("band"))
+    repeated = nodes.select(F.explode(order).alias("token")).groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
+    shared = nodes.sparkSession.sparkContext.broadcast(_token_bits(repeated.select("token")))
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens = pc.list_flatten(batch["tokens"])
+            byte, bit = _token_places(tokens)
+            keep = pa.array((shared.value[byte] & bit) > 0)
+            rows = pc.list_parent_indices(batch["tokens"]).filter(keep)
+            yield pa.RecordBatch.from_arrays([batch["node"].take(rows), batch["n"].take(rows), tokens.filter(keep)], ["node", "n", "token"])
+
+    rows = materialize(nodes.select("node", "n", F.col(order).alias("tokens")).mapInArrow(listed, "node long, n long, token long"))
+    shared.unpersist()
+    banded = rows.select("node", "token", F.explode(F.array(band, band + 1)).alias("band"))
     full = banded.groupBy("token", "band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    return banded.join(full, ["token", "band"], "left_semi").select("node").distinct()
+    return materialize(banded.join(full, ["token", "band"], "left_semi").select("node").distinct())
+
+
+def _token_places(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The byte of the bitmap, and the bit in it, that stand for each token."""
+    slots = tokens.to_numpy(zero_copy_only=False) & (TOKEN_SLOTS - 1)
+    return slots >> 3, np.left_shift(1, slots & 7).astype(np.uint8)
+
+
+def _token_bits(tokens: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size in which the bits of all ``tokens`` are set.
+
+    Each task fills the blocks dealt to it, so the driver receives every block once.
+    """
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.zeros(TOKEN_SLOTS // 8, np.uint8)
+        for batch in batches:
+            np.bitwise_or.at(bits, *_token_places(batch["token"]))
+        blocks = bits.reshape(-1, SLOT_BLOCK // 8)
+        own = np.flatnonzero(blocks.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(own), pa.array([blocks[k].tobytes() for k in own], pa.binary())], ["block", "bits"])
+
+    dealt = tokens.repartition(F.floor(F.col("token").bitwiseAND(TOKEN_SLOTS - 1) / SLOT_BLOCK))
+    bits = np.zeros((TOKEN_SLOTS // SLOT_BLOCK, SLOT_BLOCK // 8), np.uint8)
+    for row in dealt.mapInArrow(fill, "block long, bits binary").collect():
+        bits[row.block] = np.frombuffer(row.bits, np.uint8)
+    return bits.ravel()
 
 
 def _set_batches(batches, words):
@@ -265,8 +311,6 @@ def _pairs_across_groups(placed: DataFrame, parities: DataFrame, percent: int) -
 
 def _verified(pairs: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """The pairs whose prefixes meet under every order and whose sets are similar enough."""
-    pairs = materialize(pairs)
-    release_shuffles(pairs.sparkSession)
 
     def side(end: str) -> DataFrame:
         sets = sets_of(pairs.select(F.col(end).alias("node")).distinct())
