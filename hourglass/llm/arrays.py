@@ -95,10 +95,10 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
             gap = np.flatnonzero(SEPARATOR[data[begin:end]])
             end = begin + gap[0] if len(gap) else end
             pieces = [_BYTE_VALUES[data[piece:min(piece + _BLOCK, end)]] for piece in range(begin, end, _BLOCK)]
-            total = np.uint64(0)
+            total = np.zeros(1, np.uint64)
             for k, values in enumerate(pieces):  # pieces of a word longer than a block are chained
-                total = (mix(np.array([total], np.uint64))[0] if k else total) + (values * _POWERS[:len(values)]).sum(dtype=np.uint64)
-            hashes[at], at = total, at + 1
+                total = (mix(total) if k else total) + (values * _POWERS[:len(values)]).sum(dtype=np.uint64)
+            hashes[at], at = total[0], at + 1
             continue
         end = starts[to] if to < len(starts) else len(data)
         values = _BYTE_VALUES[data[begin:end]]

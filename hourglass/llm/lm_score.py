@@ -1,7 +1,7 @@
 """Document likelihoods under a word-frequency and a recurrent language model.
 
 Word counts come from all training documents.  The most frequent words are
-broadcast in a table of fixed size; the rest of each document's words meet
+broadcast in a table of bounded size; the rest of each document's words meet
 their counts in a shuffled join.  The recurrent model predicts its vocabulary
 and one mark for all other words, whose share is then divided by their
 frequencies.  Both models thus spread probability over the same tokens: each
@@ -16,6 +16,7 @@ the driver; its size does not depend on the corpus.
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,7 +63,7 @@ def score_documents(docs: DataFrame, training: Column, id_column: str = "doc_id"
     learned = texts.where("training").select("text")
     counts = materialize(learned.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
-    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
+    frequent = _frequent_words(counts)
     table = _frequent_table(frequent["word"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64))
     models = spark.sparkContext.broadcast((table, _fit(learned, table, totals.tokens)))
     scale = totals.tokens + 0.5 * (totals.words + 1)
@@ -102,6 +103,19 @@ def score_documents(docs: DataFrame, training: Column, id_column: str = "doc_id"
         *((F.col(own) + F.coalesce("rest", F.lit(0.0))).alias(name) for own, name in (("base", "base_score"), ("score", "score"))))
 
 
+def _frequent_words(counts: DataFrame) -> pd.DataFrame:
+    """The most frequent words, at most ``FREQUENT_WORDS``, in falling order.
+
+    Words are first counted by their level, a sixteenth of a doubling in ``n``.
+    Only levels that fit as a whole are read, so the driver never receives more.
+    """
+    leveled = counts.withColumn("level", F.floor(F.log2("n") * 16))
+    sizes = leveled.groupBy("level").agg(F.count("*").alias("words")).toPandas().sort_values("level", ascending=False)
+    fitting = sizes["level"][sizes["words"].cumsum() <= FREQUENT_WORDS]
+    chosen = leveled.where(F.col("level") >= min(fitting.tolist(), default=16 * 64))
+    return chosen.select("word", "n").toPandas().sort_values(["n", "word"], ascending=[False, True])
+
+
 def _frequent_table(words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word hashes in order, their counts and model ids (0: outside its vocabulary, 1: end)."""
     words = words.view(np.uint64)

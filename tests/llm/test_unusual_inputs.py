@@ -4,8 +4,10 @@ import os
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from hourglass.llm import lm_score
 from hourglass.llm.arrays import text_buffer, word_hashes
 from hourglass.llm.embedding_links import vector_links
 from hourglass.llm.packing import pack_documents
@@ -22,6 +24,23 @@ def test_word_hashes_do_not_depend_on_what_follows():
     assert words[6] == words[5] + words[2] and words[3] == [] and len(set(words[0])) == 3
 
 
+def test_equal_words_have_equal_hashes_wherever_they_stand():
+    rng = np.random.default_rng(4)
+    words = [f"{'w' * rng.integers(1, 90)}{n}" for n in range(500)]
+    places = rng.integers(0, len(words), 20_000)
+    hashes, _ = word_hashes(*text_buffer(pa.array([" ".join(words[p] for p in places)])))
+    alone, _ = word_hashes(*text_buffer(pa.array(words)))
+    assert (hashes == alone[places]).all() and len(set(alone.tolist())) == len(words)
+
+
+def test_frequent_words_are_bounded_and_the_most_frequent(spark, monkeypatch):
+    monkeypatch.setattr(lm_score, "FREQUENT_WORDS", 40)
+    counts = spark.createDataFrame([(word, 1 + 1000 // (word + 1)) for word in range(500)], "word long, n long")
+    found = lm_score._frequent_words(counts)
+    assert 20 <= len(found) <= 40 and found["word"].tolist() == list(range(len(found)))
+    assert lm_score._frequent_words(counts.withColumn("n", F.lit(3))).empty
+
+
 def test_long_white_space_is_tokenized(spark):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
