@@ -66,6 +66,13 @@ def test_core_numbers_equal_peeling(spark):
         n: (actors["r", n], core["r", n]) for kind, n in core if kind == "r"}
 
 
+def test_core_numbers_of_a_long_chain(spark):
+    """A chain is peeled from its ends, so its middle is settled only after many passes."""
+    chain = [(n, n + side) for n in range(32) for side in (0, 1)]
+    found = repo_core_numbers(spark.createDataFrame(chain, "actor_id long, repo_id long")).collect()
+    assert {r.repo_id: (r.actors, r.core) for r in found} == {n: (1 if n in (0, 32) else 2, 1) for n in range(33)}
+
+
 def test_values_as_of_equal_brute_force(spark):
     rng = random.Random(3)
     time = lambda minutes: dt.datetime(2025, 2, 3) + dt.timedelta(minutes=minutes)
