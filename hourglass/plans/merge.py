@@ -18,6 +18,8 @@ from hourglass.plans.silver_build import (SILVER_BUILD_FROM_EVENTS_SQL, SILVER_B
                                           silver_from_parsed_events)
 from hourglass.sources.lines import bad_lines_of, events_of, parse_lines_once
 
+BROADCAST_IDS = 1_000_000
+
 
 def read_stored_events(spark: SparkSession, path: str, schema) -> DataFrame:
     """The events stored at ``path``; none before the first batch has been written."""
@@ -76,10 +78,14 @@ def upsert_events(batch: DataFrame, path: str, order: list[str]) -> Changes:
     spark, batch = batch.sparkSession, materialize(batch)
     stored = read_stored_events(spark, path, batch.schema)
     current = with_ids(stored, batch.select("event_id")).select(F.col("event_id").alias("_id"), F.struct(*order).alias("_old"))
-    compared = materialize(batch.join(current, F.col("event_id").eqNullSafe(F.col("_id")), "left")
-                                .where(F.col("_old").isNull() | (F.struct(*order) < F.col("_old"))))
-    better = compared.where(F.col("_old").isNotNull()).select("event_id")
-    return change_events(stored, path, None if better.isEmpty() else better, compared.select(*batch.columns))
+    # only ids and order columns are compared, so whole events do not move for it
+    known = materialize(batch.select("event_id", F.struct(*order).alias("_new")).join(current, F.col("event_id").eqNullSafe(F.col("_id")))
+                             .select("_id", (F.col("_new") < F.col("_old")).alias("better")))
+    stale = known.where(~F.col("better")).select("_id")
+    stale = F.broadcast(stale) if known.count() <= BROADCAST_IDS else stale
+    better = known.where("better").select(F.col("_id").alias("event_id"))
+    rows = batch.join(stale, F.col("event_id").eqNullSafe(F.col("_id")), "left_anti")
+    return change_events(stored, path, None if better.isEmpty() else better, rows)
 
 
 def merge_lines(spark: SparkSession, lines: DataFrame, lake: Lake) -> Changes:
