@@ -17,6 +17,8 @@ from hourglass.plans.lake import materialize
 
 BUSY_STARS = 1000
 MOST_BUSY = 12
+SLICE_PAIRS = 250_000
+TASK_SLICES = 4
 
 
 def related_repos(silver: DataFrame, k: int = 5, busy_stars: int = BUSY_STARS) -> DataFrame:
@@ -28,28 +30,45 @@ def related_repos(silver: DataFrame, k: int = 5, busy_stars: int = BUSY_STARS) -
     """
     stars = materialize(silver.where("event_type = 'WatchEvent' AND actor_id IS NOT NULL AND repo_id IS NOT NULL")
                               .select("actor_id", "repo_id").distinct())
-    busiest = (stars.groupBy("actor_id").agg(F.count(F.lit(1)).alias("stars")).where(F.col("stars") > busy_stars)
-                    .orderBy(F.desc("stars"), "actor_id").limit(MOST_BUSY).collect())
+    counts = materialize(stars.groupBy("actor_id").agg(F.count(F.lit(1)).alias("stars")))
+    busiest = counts.where(F.col("stars") > busy_stars).orderBy(F.desc("stars"), "actor_id").limit(MOST_BUSY).collect()
     busy = [row.actor_id for row in busiest]
     bit = F.lit(0)
     for place, actor in enumerate(busy):
         bit = F.when(F.col("actor_id") == actor, 1 << place).otherwise(bit)
     masks = materialize(stars.where(F.col("actor_id").isin(busy)).groupBy("repo_id").agg(F.bit_or(bit).alias("mask")))
 
-    others = stars.where(~F.col("actor_id").isin(busy))
-    one, two = others.alias("one"), others.alias("two")
-    pairs = (one.join(two, (F.col("one.actor_id") == F.col("two.actor_id")) & (F.col("one.repo_id") < F.col("two.repo_id")))
-                .groupBy(F.col("one.repo_id").alias("repo_id"), F.col("two.repo_id").alias("related_repo_id"))
-                .agg(F.count(F.lit(1)).alias("shared")))
-    both_ways = pairs.unionByName(pairs.select(F.col("related_repo_id").alias("repo_id"), F.col("repo_id").alias("related_repo_id"), "shared"))
-    mask_of = lambda column, name: masks.select(F.col("repo_id").alias(column), F.col("mask").alias(name))
-    common = F.bit_count(F.coalesce("own", F.lit(0)).bitwiseAND(F.coalesce("other", F.lit(0))))
-    listed = (both_ways.join(mask_of("repo_id", "own"), "repo_id", "left").join(mask_of("related_repo_id", "other"), "related_repo_id", "left")
-                       .select("repo_id", "related_repo_id", (F.col("shared") + common).alias("shared")))
-    found = listed.unionByName(_related_by_mask(masks, k)).groupBy("repo_id", "related_repo_id").agg(F.max("shared").alias("shared"))
+    others = stars.join(counts.where(~F.col("actor_id").isin(busy)), "actor_id").join(masks, "repo_id", "left")
+    # the ranks within the list hold: a pair beyond them has k better ones, whatever the masks add
+    found = (_nearest(_shared_stargazers(others), k).drop("rank").unionByName(_related_by_mask(masks, k))
+             .groupBy("repo_id", "related_repo_id").agg(F.max("shared").alias("shared")))
+    return _nearest(found, k).select("repo_id", "rank", "related_repo_id", "shared")
+
+
+def _nearest(pairs: DataFrame, k: int) -> DataFrame:
     order = Window.partitionBy("repo_id").orderBy(F.desc("shared"), "related_repo_id")
-    return (found.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= k)
-                 .select("repo_id", "rank", "related_repo_id", "shared"))
+    return pairs.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= k)
+
+
+def _shared_stargazers(stars: DataFrame, slice_pairs: int = SLICE_PAIRS) -> DataFrame:
+    """All pairs of repositories that one account starred, seen from either side, with their common stargazers.
+
+    ``stars`` has the account's number of ``stars`` and the repository's ``mask``.
+    An account's pairs are made in slices, and the number of tasks follows the
+    number of pairs: about ``TASK_SLICES`` slices each.
+    """
+    slices = F.ceil(F.col("stars") * F.col("stars") / slice_pairs)
+    made = stars.select(F.sum("stars")).first()[0] or 0  # each star is paired with all of its account's
+    tasks = max(int(stars.sparkSession.conf.get("spark.sql.shuffle.partitions")), made // (slice_pairs * TASK_SLICES))
+    mask = F.coalesce("mask", F.lit(0))
+    one = stars.select("actor_id", F.pmod(F.xxhash64("repo_id"), slices).alias("slice"), "repo_id", mask.alias("own"))
+    two = stars.select("actor_id", F.explode(F.sequence(F.lit(0).cast("long"), slices - 1)).alias("slice"),
+                       F.col("repo_id").alias("related_repo_id"), mask.alias("other"))
+    pairs = (one.repartition(tasks, "actor_id", "slice").join(two.repartition(tasks, "actor_id", "slice"), ["actor_id", "slice"])
+                .where("repo_id <> related_repo_id")
+                .select("repo_id", "related_repo_id", F.bit_count(F.col("own").bitwiseAND(F.col("other"))).alias("busy")))
+    return (pairs.repartition(tasks, "repo_id").groupBy("repo_id", "related_repo_id")
+                 .agg((F.count(F.lit(1)) + F.max("busy")).alias("shared")))
 
 
 def _related_by_mask(masks: DataFrame, k: int) -> DataFrame:

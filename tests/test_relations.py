@@ -5,11 +5,12 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from hourglass.operators.as_of import value_as_of
 from hourglass.operators.cores import repo_core_numbers
 from hourglass.operators.lookalikes import one_edit_apart
-from hourglass.operators.related import related_repos
+from hourglass.operators.related import _shared_stargazers, related_repos
 from hourglass.plans.rolling import rolling_active_actors, store_daily_actors
 
 
@@ -33,6 +34,15 @@ def test_related_repos_equal_brute_force_with_busy_accounts(spark, busy_stars):
     assert sorted(map(tuple, related_repos(stars_table(spark, stars), busy_stars=busy_stars).collect())) == sorted(want)
 
 
+def test_pairs_of_one_busy_account_spread_over_many_tasks(spark):
+    stars = [(1, r, 200, r % 2) for r in range(200)] + [(2, r, 100, r % 2) for r in range(100)]
+    shared = _shared_stargazers(spark.createDataFrame(stars, "actor_id long, repo_id long, stars long, mask int"), slice_pairs=500)
+    rows = shared.withColumn("task", F.spark_partition_id()).collect()
+    assert {(r.repo_id, r.related_repo_id): r.shared for r in rows} == {
+        (a, b): 1 + (a < 100 and b < 100) + (a % 2 and b % 2) for a in range(200) for b in range(200) if a != b}
+    assert max(Counter(r.task for r in rows).values()) < len(rows) / 5
+
+
 def test_names_one_edit_apart_equal_brute_force(spark):
     rng = random.Random(1)
     names = {"".join(rng.choices("ab/é\U0001f600", k=rng.randint(0, 5))) for _ in range(150)}
