@@ -4,10 +4,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def strip_space(line) -> Column:
-    """Remove surrounding white space (spaces, tabs, CR, LF and other controls)."""
+    """Remove surrounding white space (spaces, tabs, CR, LF and other controls).
+
+    Trimming looks at the ends only, where a pattern would search the whole line.
+    """
     c = F.col(line) if isinstance(line, str) else line
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def is_blank(line) -> Column:

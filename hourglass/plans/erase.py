@@ -22,9 +22,15 @@ from hourglass.plans.lake import Lake, is_stored, materialize, temporary_checkpo
 from hourglass.plans.partitions import replace_partitions
 from hourglass.plans.refetch import event_copies, settle_events
 from hourglass.sources.archives import read_bronze_lines
-from hourglass.sources.lines import bad_lines_of, classify_lines, events_of, parse_events, parse_lines_once
+from hourglass.sources.lines import bad_lines_of, classify_lines, events_of, parse_lines_once
 
-BROADCAST_ACCOUNTS = 1_000_000
+BROADCAST_ROWS = 1_000_000
+
+
+def _stored(keys: DataFrame) -> DataFrame:
+    """``keys`` computed once, and sent to all tasks unless there are many, so that lines need not move."""
+    keys = materialize(keys)
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
 
 
 def lines_of_accounts(lines: DataFrame, actor_ids: DataFrame) -> DataFrame:
@@ -35,8 +41,7 @@ def lines_of_accounts(lines: DataFrame, actor_ids: DataFrame) -> DataFrame:
     """
     actor = F.from_json(strip_space("line"), "actor struct<id: string>")["actor"]["id"]
     numbers = F.when(F.col("valid"), F.array(actor)).otherwise(F.array_distinct(F.regexp_extract_all("line", F.lit(r"(\d+)"))))
-    wanted = materialize(actor_ids.select(F.col("actor_id").cast("string").alias("number")).distinct())
-    wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_ACCOUNTS else wanted
+    wanted = _stored(actor_ids.select(F.col("actor_id").cast("string").alias("number")).distinct())
     return (classify_lines(lines).withColumn("number", F.explode(numbers)).join(wanted, "number", "left_semi")
             .drop("number").dropDuplicates(["source_file", "line_no"]))
 
@@ -55,26 +60,29 @@ def erase_accounts(spark: SparkSession, actor_ids: DataFrame, lake: Lake) -> Non
     """
     with temporary_checkpoints(spark), temporary_folder(spark) as left:
         finish_compaction(spark, lake)
-        lines = read_bronze_lines(spark, lake.bronze)
-        erased = materialize(lines_of_accounts(lines, actor_ids))
+        erased = materialize(lines_of_accounts(read_bronze_lines(spark, lake.bronze), actor_ids))
         archives = materialize(erased.select("source_file").distinct())
         names = [row.source_file for row in archives.collect()]
         if not names:
             return
-        changed = read_bronze_lines(spark, lake.bronze, names)
-        _land(materialize(changed.join(erased, ["source_file", "line_no"], "left_anti")), left, archives)
-        parsed = materialize(parse_lines_once(read_bronze_lines(spark, left)))
-        elsewhere = ~F.col("source_file").isin(names)
-
-        ids = event_copies(parse_events(erased)).select("event_id").distinct()
-        copies = event_copies(parse_events(lines.where(elsewhere))).unionByName(event_copies(events_of(parsed)))
-        settle_events(spark, copies, ids, lake)
+        changed, place = read_bronze_lines(spark, lake.bronze, names), ["source_file", "line_no"]
+        _land(materialize(changed.join(_stored(erased.select(place)), place, "left_anti")), left, archives)
+
+        # whole events are parsed only where they are copies of an erased one
+        staying = read_bronze_lines(spark, left).unionByName(read_bronze_lines(spark, lake.bronze, names, others=True))
+        seen = materialize(parse_lines_once(staying, ["id", "created_at"]))
+        ids = _stored(events_of(parse_lines_once(erased, ["id"])).select(F.col("id").alias("event_id")).distinct())
+        same = _stored(events_of(seen).join(ids, F.col("id").eqNullSafe(F.col("event_id")), "left_semi").select(place))
+        copies = materialize(parse_lines_once(staying.join(same, place, "left_semi")))
+        settle_events(spark, event_copies(events_of(copies)), ids, lake)
+        parsed = seen.where(F.col("source_file").isin(names))
         if is_stored(spark, lake.gold("fact_events")):
             start_gold(spark, lake)
         if is_stored(spark, lake.copies):
-            replace_partitions(event_copies(events_of(parsed)), lake.copies, "source_file", archives)
+            whole = materialize(parse_lines_once(read_bronze_lines(spark, left)))
+            replace_partitions(event_copies(events_of(whole)), lake.copies, "source_file", archives)
         replace_partitions(bad_lines_of(parsed), lake.quarantine_lines, "source_file", erased.where("NOT valid"))
         if is_stored(spark, lake.quarantine_events):
-            timeless = spark.read.parquet(lake.quarantine_events).where(elsewhere).unionByName(quarantine_bad_events(events_of(parsed)))
+            timeless = spark.read.parquet(lake.quarantine_events).where(~F.col("source_file").isin(names)).unionByName(quarantine_bad_events(events_of(parsed)))
             materialize(timeless).write.mode("overwrite").parquet(lake.quarantine_events)
         _land(read_bronze_lines(spark, left), lake.bronze, archives)

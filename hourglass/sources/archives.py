@@ -17,8 +17,8 @@ def number_lines(text: DataFrame, name: F.Column) -> DataFrame:
     the row id from ``monotonically_increasing_id`` rises by one per line, so
     a line's position is the number of lines in earlier splits of the same
     file plus its offset in its own split.  Only a summary with one row per
-    (file, split) is ordered and summed; the lines themselves are never
-    shuffled or sorted, so an archive holding a large share of all lines costs
+    (file, split) is ordered, summed and sent to all tasks; the lines themselves
+    are never shuffled or sorted, so an archive holding a large share of all lines costs
     no more than any other.  Files of one archive (bronze part files) are
     taken in name order.
     """
@@ -31,7 +31,7 @@ def number_lines(text: DataFrame, name: F.Column) -> DataFrame:
     earlier = Window.partitionBy("source_file").orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("source_file", "_file", "_block", "_first",
                             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    return (tagged.join(offsets, ["source_file", "_file", "_block"])
+    return (tagged.join(F.broadcast(offsets), ["source_file", "_file", "_block"])
                   .select("source_file", (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("long").alias("line_no"),
                           "line"))
 
@@ -45,9 +45,13 @@ def read_gzip_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     return number_lines(text, F.regexp_replace(F.col("_metadata.file_name"), r"\.gz$", ""))
 
 
-def read_bronze_lines(spark: SparkSession, bronze: str, archives: list[str] | None = None) -> DataFrame:
-    """Lines landed in bronze, one folder ``source_file=<archive>`` per archive; only the named ones if given."""
+def read_bronze_lines(spark: SparkSession, bronze: str, archives: list[str] | None = None, others: bool = False) -> DataFrame:
+    """Lines landed in bronze, one folder ``source_file=<archive>`` per archive.
+
+    Only the named ``archives`` are read if given, or with ``others`` all but these.
+    """
     text = spark.read.option("lineSep", "\n").option("basePath", bronze).text(bronze)
     if archives is not None:
-        text = text.where(F.col("source_file").isin(archives))
+        named = F.col("source_file").isin(archives)
+        text = text.where(~named if others else named)
     return number_lines(text, F.col("source_file").cast("string"))

@@ -54,12 +54,12 @@ def _texts_only(value: Column, kind: T.DataType) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string")) if isinstance(kind, T.StringType) else value
 
 
-def _parsed(line: str) -> Column:
-    return F.from_json(strip_space(line), _with_variants(RAW_EVENT), PARSE_OPTIONS)
+def _parsed(line: str, kind: T.StructType = RAW_EVENT) -> Column:
+    return F.from_json(strip_space(line), _with_variants(kind), PARSE_OPTIONS)
 
 
-def _strict(parsed: str) -> Column:
-    return _texts_only(F.col(parsed), RAW_EVENT)
+def _strict(parsed: str, kind: T.StructType = RAW_EVENT) -> Column:
+    return _texts_only(F.col(parsed), kind)
 
 
 def parse_events(lines: DataFrame, keep: tuple[str, ...] = ("source_file", "line_no")) -> DataFrame:
@@ -68,13 +68,15 @@ def parse_events(lines: DataFrame, keep: tuple[str, ...] = ("source_file", "line
             .select(_strict("_json").alias("_e"), *keep).select("_e.*", *keep))
 
 
-def parse_lines_once(lines: DataFrame) -> DataFrame:
+def parse_lines_once(lines: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """Every non-blank line with ``valid``, the parsed event (valid lines) and
     the text (bad lines only), so one JSON parse feeds both silver and the
-    quarantine.  Callers that use it twice should materialise it."""
-    return classify_lines(lines).withColumn("_json", _parsed("line")).select(
+    quarantine.  Callers that use it twice should materialise it.  With
+    ``fields``, only these top-level fields of the events are parsed."""
+    kind = T.StructType([RAW_EVENT[f] for f in fields]) if fields else RAW_EVENT
+    return classify_lines(lines).withColumn("_json", _parsed("line", kind)).select(
         "source_file", "line_no", "valid",
-        F.when(F.col("valid"), _strict("_json")).alias("event"),
+        F.when(F.col("valid"), _strict("_json", kind)).alias("event"),
         F.when(~F.col("valid"), F.col("line")).alias("line"))
 
 

@@ -12,7 +12,9 @@ from hourglass.plans.bronze import land_bronze
 from hourglass.plans.erase import erase_accounts
 from hourglass.plans.gold_build import build_gold, read_gold
 from hourglass.plans.lake import Lake
+from hourglass.plans.refetch import start_silver
 from hourglass.plans.silver_build import build_silver_from_events, build_silver_from_lines, read_silver
+from hourglass.schemas import EVENT_COPY
 from hourglass.sources.archives import read_bronze_lines
 from hourglass.sources.tables import read_raw_events
 from tests.conftest import data_dir, rows_of_spark
@@ -66,6 +68,18 @@ def test_erasure_equals_a_rebuild_from_the_lines_left(spark, tmp_path):
     assert b"user10\"" not in stored_bytes(lake.root)
 
 
+def test_erasure_reaches_the_copies_kept_for_later_refetches(spark, tmp_path):
+    lake, again = Lake(str(tmp_path / "lake")), Lake(str(tmp_path / "again"))
+    rows = [(archive, n, line) for archive, lines in LINES.items() for n, line in enumerate(lines, 1)]
+    land_bronze(spark.createDataFrame(rows, "source_file string, line_no long, line string"), lake.bronze)
+    start_silver(spark, lake)
+    erase_accounts(spark, spark.createDataFrame([(10,)], "actor_id long"), lake)
+    land_bronze(read_bronze_lines(spark, lake.bronze), again.bronze)
+    start_silver(spark, again)
+    copies = [rows_of_spark(spark.read.schema(EVENT_COPY).parquet(at.copies)) for at in (lake, again)]
+    assert copies[0] == copies[1] and len(copies[0]) == 5
+
+
 @pytest.fixture
 def scattered(spark, tmp_path):
     """Silver in which every day has many small files."""

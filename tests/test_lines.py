@@ -1,6 +1,8 @@
 """Raw line validation and parsing on made-up archive lines of every kind."""
 
-from hourglass.sources.lines import bad_lines, parse_events, parse_raw_lines, sample_raw_lines
+from hourglass.plans.bronze import land_bronze
+from hourglass.sources.archives import read_bronze_lines
+from hourglass.sources.lines import bad_lines, events_of, parse_events, parse_lines_once, parse_raw_lines, sample_raw_lines
 
 # made up for the test: good, drifted and broken lines of one archive
 LINES = [
@@ -64,3 +66,23 @@ def test_texts_of_other_json_types_are_null(spark):
     event = parse_events(lines).first()
     assert (event.id, event.type, event.actor.id, event.actor.login, event.repo.name) == ("1", None, 5, None, None)
     assert (event.payload.commits[0].sha, event.payload.commits[0].message) == (None, "m")
+
+
+def test_some_fields_parse_as_they_do_in_whole_events(spark):
+    few = {r.line_no: (r.id, r.created_at) for r in events_of(parse_lines_once(lines_df(spark), ["id", "created_at"])).collect()}
+    assert few == {r.line_no: (r.id, r.created_at) for r in parse_events(lines_df(spark)).collect()}
+
+
+def test_numbering_lines_moves_none_of_them(spark, tmp_path, capsys):
+    """However large an archive is, only the sizes of its parts are sent around."""
+    land_bronze(lines_df(spark), str(tmp_path / "bronze"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if everything were too large to be small by chance
+    try:
+        numbered = read_bronze_lines(spark, str(tmp_path / "bronze"))
+        assert [(r.line_no, r.line) for r in numbered.orderBy("line_no").collect()] == [(n, t.rstrip("\r")) for n, t in LINES]
+        numbered.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
