@@ -1,26 +1,27 @@
 """Near-duplicate documents: an exact Jaccard join over word shingles.
 
 Two documents are linked when the Jaccard similarity of their shingle sets
-reaches a threshold.  Under any total order of all shingles, two such sets
-must share one of their first few shingles (their prefixes).  The join uses
-several orders at once: a document stays in the join only while it shares a prefix
-shingle with some document of similar size under each order in turn, and a pair
-is only compared in full if its prefixes meet under every order.
+reaches a threshold.  A hash deals the shingles of a set into parts.  A shingle
+that only one of two sets holds changes one part, and two similar sets hold few
+such shingles, so among slightly more parts than that one is equal in both.  A
+token stands for the whole content of a part; sets are compared only if they share one.
 
 Scale:
 
 * Equal sets are one node of the graph, so copies never form pairs.
-* Most shingles occur in one document only.  A bitmap of fixed size, filled from
-  those that occur in several, keeps the others out of the joins; where shingles
+* A part holds several shingles.  Texts on the same subject share single shingles,
+  and more of them the larger the corpus is, but hardly ever a whole part: what
+  is joined grows with the number of near copies, not with the common phrases.
+* Most tokens occur in one document only.  A bitmap of fixed size, filled from
+  those that occur in several, keeps the others out of the joins; where tokens
   share a bit, one is kept too many and none is lost.
-* All orders put frequent shingles last, by a fixed-size table of counts over
-  the whole corpus, so a passage that many documents share stays out of
-  prefixes unless a document holds little else.
-* Where two sets first meet in their order bounds what they can share, and each
-  set has a small bitmap of parities whose differing bits bound the difference
-  of two sets from below.  Both are tested inside the join on prefix shingles,
-  so most dissimilar pairs never become rows; a similar pair always passes.
-* Large groups of near copies are merged first: over the prefix shingles that
+* Frequent shingles are dealt into parts of their own that come last, by a
+  fixed-size table of counts over the whole corpus, so a passage that many
+  documents share yields no tokens unless a document holds little else.
+* Each set has a small bitmap of parities whose differing bits bound the difference
+  of two sets from below.  It is tested inside the join on tokens, so most
+  dissimilar pairs never become rows; a similar pair always passes.
+* Large groups of near copies are merged first: over the tokens that
   many documents hold, each is compared with a few well-matching partners.  Then
   every remaining candidate pair across different groups is compared, so no link
   is lost and the pairs inside a group are never listed.
@@ -44,7 +45,8 @@ COUNT_SLOTS = 1 << 20
 COUNT_BLOCK = 1 << 14
 TOKEN_SLOTS = 1 << 26
 SLOT_BLOCK = 1 << 20
-ORDERS = 3
+SIZE_CLASSES = np.unique((1.5 ** np.arange(100)).astype(np.int64))
+SINGLE = 1 << 32
 MERGE_PASSES = 2
 PARITY_WORDS = 16
 FOLDS = 4
@@ -66,26 +68,21 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     weights = docs.sparkSession.sparkContext.broadcast(_frequency_levels(texts, words))
 
-    orders = [f"prefix{k}" for k in range(ORDERS)]
-
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sets in _set_batches(batches, words):
-            firsts = [_lists([_prefix(s, k, weights.value, percent) for s in sets]) for k in range(ORDERS)]
             yield pa.RecordBatch.from_arrays(
-                [ids, _signatures(sets), pa.array([len(s) for s in sets], pa.int64()), _lists([_parities(s) for s in sets]), *firsts],
-                ["id", "node", "n", "parity", *orders])
+                [ids, _signatures(sets), pa.array([len(s) for s in sets], pa.int64()), _lists([_parities(s) for s in sets]),
+                 _lists(_tokens(sets, weights.value, percent))],
+                ["id", "node", "n", "parity", "tokens"])
 
     id_type = dict(texts.dtypes)["id"]
     spark = docs.sparkSession
-    with temporary_table(texts.mapInArrow(prefixes, f"id {id_type}, node long, n long, parity array<long>, " + ", ".join(f"{o} array<long>" for o in orders))) as stored:
+    with temporary_table(texts.mapInArrow(signed, f"id {id_type}, node long, n long, parity array<long>, tokens array<long>")) as stored:
         rows = materialize(stored.select("id", "node", "n"))
         first_rows = materialize(rows.where("n > 0").groupBy("node").agg(F.min("id").alias("id")))
-        nodes = stored.where("n > 0").join(if_small(first_rows), ["node", "id"], "left_semi")
-        for order in orders:
-            nodes = nodes.join(if_small(_meeting(nodes, order, percent)), "node", "left_semi")
-            release_shuffles(spark)
-        nodes = materialize(nodes.drop(*orders[1:]))
-    listed = nodes.select("node", "n", *_folded("parity"), F.posexplode("prefix0").alias("place", "token"))
+        nodes = materialize(_with_repeated_tokens(stored.where("size(tokens) > 0").join(if_small(first_rows), ["node", "id"], "left_semi")))
+        release_shuffles(spark)
+    listed = nodes.select("node", "n", *_folded("parity"), F.explode("tokens").alias("token"))
     holders = listed.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
     shared = materialize(listed.join(holders, "token"))
     release_shuffles(spark)
@@ -93,14 +90,12 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, sets in _set_batches(batches, words):
-            later = [_lists([_prefix(s, k, weights.value, percent) for s in sets]) for k in range(1, ORDERS)]
-            yield pa.RecordBatch.from_arrays([_signatures(sets), _lists([s.view(np.int64) for s in sets]), *later], ["node", "shingles", *orders[1:]])
+            yield pa.RecordBatch.from_arrays([_signatures(sets), _lists([s.view(np.int64) for s in sets])], ["node", "shingles"])
 
     def sets_of(chosen: DataFrame) -> DataFrame:
         """The full sets of these nodes, from their texts; most nodes never need theirs."""
         wanted = if_small(materialize(nodes.join(if_small(chosen), "node", "left_semi").select("id").distinct()))
-        return texts.join(wanted, "id", "left_semi").mapInArrow(
-            full_sets, "node long, shingles array<long>, " + ", ".join(f"{o} array<long>" for o in orders[1:]))
+        return texts.join(wanted, "id", "left_semi").mapInArrow(full_sets, "node long, shingles array<long>")
 
     groups = shared.select("node").distinct().withColumn("component", F.col("node"))
     links = None
@@ -125,29 +120,26 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
                         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id")))
 
 
-def _meeting(nodes: DataFrame, order: str, percent: int) -> DataFrame:
-    """Nodes that share a prefix token with another node of similar size.
+def _with_repeated_tokens(nodes: DataFrame) -> DataFrame:
+    """The nodes that share a token with another, with such tokens only.
 
-    Sizes fall into bands as wide as two similar sets may differ; each node
-    enters its own band and the next, so similar nodes have a band in common.
+    A few tokens of a single node may stay, where they share a bit with others.
     """
-    band = F.floor(F.log("n") / float(np.log(100 / percent) * 1.001)) if percent < 100 else F.col("n")
-    repeated = nodes.select(F.explode(order).alias("token")).groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
+    repeated = nodes.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
     shared = nodes.sparkSession.sparkContext.broadcast(_token_bits(repeated.select("token")))
 
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tokens = pc.list_flatten(batch["tokens"])
             byte, bit = _token_places(tokens)
-            keep = pa.array((shared.value[byte] & bit) > 0)
-            rows = pc.list_parent_indices(batch["tokens"]).filter(keep)
-            yield pa.RecordBatch.from_arrays([batch["node"].take(rows), batch["n"].take(rows), tokens.filter(keep)], ["node", "n", "token"])
+            keep = (shared.value[byte] & bit) > 0
+            owners = pc.list_parent_indices(batch["tokens"]).to_numpy()[keep]
+            ends = np.searchsorted(owners, np.arange(batch.num_rows + 1)).astype(np.int32)
+            lists = pa.ListArray.from_arrays(ends, tokens.filter(pa.array(keep)))
+            found = batch.set_column(batch.schema.get_field_index("tokens"), "tokens", lists)
+            yield found.filter(pa.array(np.diff(ends) > 0))
 
-    rows = materialize(nodes.select("node", "n", F.col(order).alias("tokens")).mapInArrow(listed, "node long, n long, token long"))
-    shared.unpersist()
-    banded = rows.select("node", "token", F.explode(F.array(band, band + 1)).alias("band"))
-    full = banded.groupBy("token", "band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    return materialize(banded.join(full, ["token", "band"], "left_semi").select("node").distinct())
+    return nodes.mapInArrow(kept, nodes.schema)
 
 
 def _token_places(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -193,18 +185,58 @@ def _lists(values: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(ends, np.concatenate([*values, np.zeros(0, np.int64)]).astype(np.int64, copy=False))
 
 
-def _prefix(shingles: np.ndarray, order: int, levels: np.ndarray, percent: int) -> np.ndarray:
-    """The first shingles of a set, in one order: rare ones first, then by hash.
+def _most_differing(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """How many shingles at most are in only one of two similar sets, by the size of either."""
+    return (sizes + 100 * sizes // percent) * (100 - percent) // (100 + percent)
+
+
+def _tokens(sets: list[np.ndarray], levels: np.ndarray, percent: int) -> list[np.ndarray]:
+    """For each set, tokens of which any two different sets that reach the threshold share one.
 
-    Two sets that reach the threshold cannot miss each other here: at least
-    ``percent`` of either set is common to both.
+    Sets of one size class are dealt into equally many parts; a set near the
+    end of its class is dealt for the next one too.  With ``d`` shingles
+    that may differ, the first ``d + 1`` parts that are not empty do: of two
+    similar sets, take the one whose last such part comes first.  One of its
+    parts is equal in the other set, which has a token for it as well.  Sets with
+    too few parts also have tokens for their first single shingles.
     """
+    sizes = np.array([len(s) for s in sets], np.int64)
+    shingles, owners = np.concatenate([*sets, np.zeros(0, np.uint64)]), np.repeat(np.arange(len(sets)), sizes)
+    wanted = _most_differing(sizes, percent) + 1
+    size_class, last_class = (np.searchsorted(SIZE_CLASSES, n, "right") for n in (sizes, 100 * sizes // percent))
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+
+    def deal(chosen: np.ndarray, parts: np.ndarray) -> np.ndarray:
+        """Add the tokens of the chosen sets; which of them have too few parts."""
+        own = chosen[owners]
+        owner, tokens = _filled_parts(shingles[own], owners[own], parts, levels)
+        place = np.arange(len(owner)) - np.searchsorted(owner, owner)
+        first = place < wanted[owner]
+        found.append((owner[first], tokens[first]))
+        return chosen & (np.bincount(owner, minlength=len(sets)) < wanted)
+
+    few = np.zeros(len(sets), bool)
+    for step in range(int((last_class - size_class).max(initial=0)) + 1):
+        largest = SIZE_CLASSES[np.minimum(size_class + step, len(SIZE_CLASSES) - 1)] - 1
+        few |= deal((wanted > 1) & (size_class + step <= last_class), (_most_differing(largest, percent) + 1) * 9 // 8 + 1)
+    deal(few, np.full(len(sets), SINGLE))
+    owner, tokens = (np.concatenate(column) for column in zip(*found))
+    order = np.argsort(owner, kind="stable")
+    return np.split(tokens[order].view(np.int64), np.searchsorted(owner[order], np.arange(1, len(sets)))) if sets else []
+
+
+def _filled_parts(shingles: np.ndarray, owners: np.ndarray, parts: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The owner and the token of every part that is not empty, parts of rare shingles first."""
     if not len(shingles):
-        return np.zeros(0, np.int64)
-    size = len(shingles) - -(-percent * len(shingles) // 100) + 1
-    keys = mix(shingles ^ np.uint64(order * 0x5851F42D4C957F2D)) >> np.uint64(5)
-    keys |= levels[(shingles >> np.uint64(44)).astype(np.int64)].astype(np.uint64) << np.uint64(59)
-    return np.sort(np.partition(keys, size - 1)[:size] if size < len(keys) else keys).view(np.int64)
+        return owners, shingles
+    values = mix(shingles ^ np.uint64(0x5851F42D4C957F2D))
+    keys = (values >> np.uint64(32)) % parts[owners].astype(np.uint64)
+    keys |= levels[(shingles >> np.uint64(44)).astype(np.int64)].astype(np.uint64) << np.uint64(32)
+    keys |= owners.astype(np.uint64) << np.uint64(37)
+    order = np.argsort(keys)
+    starts = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+    owner = owners[order[starts]]
+    return owner, mix(np.add.reduceat(values[order], starts) + mix(parts[owner].astype(np.uint64)))
 
 
 def _frequency_levels(texts: DataFrame, words: int) -> np.ndarray:
@@ -265,11 +297,10 @@ def _folded(parity: str) -> list:
 
 
 def _may_link(a: str, b: str, percent: int) -> Column:
-    """Whether two sets that first meet in a token at their ``place`` can be similar enough."""
-    united = (F.col(f"{a}.n") + F.col(f"{b}.n"))
-    room = lambda end: (F.col(f"{end}.n") - F.col(f"{end}.place")) * (100 + percent) >= united * percent
+    """Whether two sets of different groups can be similar enough, by their sizes and folded bitmaps."""
     apart = sum(F.bit_count(F.col(f"{a}.fold{k}").bitwiseXOR(F.col(f"{b}.fold{k}"))) for k in range(FOLDS))
-    return room(a) & room(b) & (apart * (100 + percent) <= united * (100 - percent)) & (F.col(f"{a}.component") != F.col(f"{b}.component"))
+    near = F.least(f"{a}.n", f"{b}.n") * 100 >= F.greatest(f"{a}.n", f"{b}.n") * percent
+    return near & (apart * (100 + percent) <= (F.col(f"{a}.n") + F.col(f"{b}.n")) * (100 - percent)) & (F.col(f"{a}.component") != F.col(f"{b}.component"))
 
 
 def _partners(placed: DataFrame, parities: DataFrame, turn: int, percent: int) -> DataFrame:
@@ -310,15 +341,13 @@ def _pairs_across_groups(placed: DataFrame, parities: DataFrame, percent: int) -
 
 
 def _verified(pairs: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
-    """The pairs whose prefixes meet under every order and whose sets are similar enough."""
+    """The pairs whose sets are similar enough."""
 
     def side(end: str) -> DataFrame:
         sets = sets_of(pairs.select(F.col(end).alias("node")).distinct())
         return sets.select(F.col("node").alias(end), *(F.col(c).alias(f"{end}_{c}") for c in sets.columns if c != "node"))
 
     both = side("a").join(if_small(pairs), "a").join(side("b"), "b")
-    for k in range(1, ORDERS):
-        both = both.where(F.arrays_overlap(f"a_prefix{k}", f"b_prefix{k}"))
     common = F.size(F.array_intersect("a_shingles", "b_shingles"))
     return both.where(common * (100 + percent) >= percent * (F.size("a_shingles") + F.size("b_shingles"))).select("a", "b")
 

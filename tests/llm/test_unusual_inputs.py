@@ -4,15 +4,16 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hourglass.llm import lm_score
-from hourglass.llm.arrays import text_buffer, word_hashes
+from hourglass.llm.arrays import shingle_sets, text_buffer, word_hashes
 from hourglass.llm.embedding_links import vector_links
 from hourglass.llm.packing import pack_documents
 from hourglass.llm.secrets import mask_secrets, scan_versions
-from hourglass.llm.similarity import near_duplicate_classes
+from hourglass.llm.similarity import COUNT_SLOTS, _tokens, near_duplicate_classes
 
 
 def test_word_hashes_do_not_depend_on_what_follows():
@@ -86,3 +87,29 @@ def test_many_near_copies_form_one_class(spark):
                     label[i] = label[j] = min(label[i], label[j])
     found = near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)).collect()
     assert {r.doc_id: r.component_id for r in found} == dict(enumerate(label))
+
+
+def test_texts_of_common_phrases_share_tokens_with_near_copies_only():
+    rng = np.random.default_rng(6)
+    phrases = [" ".join(f"w{n}" for n in rng.integers(0, 5000, 8)) for _ in range(300)]
+    texts = [" ".join(phrases[p] for p in rng.choice(300, 40, replace=False)) for _ in range(60)]
+    copies = [text.replace(" w", " other", 1) for text in texts]
+    sets = shingle_sets(pa.array(texts + copies), 3)
+    assert all(np.isin(s, np.concatenate(sets[:k] + sets[k + 1:60])).mean() > 0.7 for k, s in enumerate(sets[:60]))
+    tokens = [set(t.tolist()) for t in _tokens(sets, np.zeros(COUNT_SLOTS, np.uint8), 90)]
+    assert all(bool(a & b) == (i == j) for i, a in enumerate(tokens[:60]) for j, b in enumerate(tokens[60:]))
+
+
+@pytest.mark.parametrize("percent", [50, 80, 90, 99])
+def test_similar_sets_of_any_size_share_a_token(percent):
+    rng = np.random.default_rng(percent)
+    levels = rng.integers(0, 3, COUNT_SLOTS).astype(np.uint8)  # many shingles count as frequent
+    pairs = []
+    for size in np.exp(rng.uniform(0, 7, 1500)).astype(int) + 1:
+        whole = rng.integers(0, 2**64, size, dtype=np.uint64)
+        left_out = size * (100 - percent) // 100  # as many as the threshold allows, on one side or on both
+        a = rng.integers(0, left_out + 1)
+        pairs += [np.sort(whole[a:]), np.sort(whole[:size - (left_out - a)])]
+    tokens = [set(t.tolist()) for t in _tokens(pairs, levels, percent)]
+    different = [k for k in range(0, len(pairs), 2) if not np.array_equal(pairs[k], pairs[k + 1])]
+    assert different and all(tokens[k] & tokens[k + 1] for k in different)
